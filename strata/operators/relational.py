@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from strata.session import checkpoint_dir
+
 # A side is broadcast only when its row count, measured at run time, is at or
 # below this bound; past it the join shuffles both sides and adaptive
 # execution handles skewed keys.
@@ -74,6 +76,7 @@ def dense_key(df: DataFrame, order: Sequence[str], name: str, seed: int = 17) ->
     inside it.  Ties left after all columns (whole-row duplicates) are
     numbered in any order.
     """
+    checkpoint_dir(df.sparkSession)
     rest = [c for c in df.columns if c not in order]
     sort_spec = [F.col(c).asc_nulls_last() for c in list(order) + rest] + [F.col("_salt").asc()]
     ranged = (df.withColumn("_salt", F.rand(seed))
