@@ -140,3 +140,147 @@ FROM (
     FROM crm_cust_info
 ) WHERE rn = 1
 """
+
+
+# ---------------------------------------------------------------- cursors
+
+def watermark_sql(table: str) -> str:
+    """The cursor of silver.<table>, 1900-01-01 when there is none."""
+    return (f"coalesce((SELECT max(last_loaded_timestamp) FROM etl_watermark "
+            f"WHERE table_name = 'silver.{table}'), TIMESTAMP '1900-01-01 00:00:00')")
+
+
+BRONZE_TABLES = ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101",
+                 "erp_px_cat_g1v2")
+
+ROWS_SINCE_WATERMARK_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'silver.{t}' AS table_name, {watermark_sql(t)} AS watermark, count(*) AS delta_rows, "
+    f"count(DISTINCT file_source) AS delta_files, max(ingestion_timestamp) AS newest "
+    f"FROM {t} WHERE ingestion_timestamp > {watermark_sql(t)}"
+    for t in BRONZE_TABLES)
+
+LOAD_SILVER_ALL_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'silver.{t}' AS table_name, coalesce(max(ingestion_timestamp), {watermark_sql(t)}) "
+    f"AS last_loaded_timestamp, count(*) AS delta_rows FROM {t} WHERE ingestion_timestamp > {watermark_sql(t)}"
+    for t in BRONZE_TABLES)
+
+WATERMARK_STATUS_SQL = """
+WITH newest AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT 'silver.{t}' AS table_name, max(ingestion_timestamp) AS bronze_newest FROM {t}"
+    for t in BRONZE_TABLES) + """
+)
+SELECT w.table_name, w.last_loaded_timestamp, w.updated_at, n.bronze_newest,
+       CASE WHEN n.bronze_newest IS NULL THEN NULL ELSE w.last_loaded_timestamp >= n.bronze_newest END AS up_to_date
+FROM etl_watermark w LEFT JOIN newest n ON w.table_name = n.table_name
+"""
+
+LAYER_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS bronze_rows, "
+    f"(SELECT count(*) FROM ({initial_sql(t)})) AS silver_rows"
+    for t in BRONZE_TABLES)
+
+
+# ------------------------------------------------------ incremental loads
+
+def _upto(table: str) -> str:
+    return f"(SELECT * FROM {table} WHERE ingestion_timestamp <= {watermark_sql(table)})"
+
+
+def _after(table: str) -> str:
+    return f"(SELECT * FROM {table} WHERE ingestion_timestamp > {watermark_sql(table)})"
+
+
+def _greatest_per_key(rows: str, keys: list[str], order: list[str]) -> str:
+    """One row per key: the greatest under ``order`` (each DESC, NULL lowest)."""
+    by = ", ".join(f"{c} DESC NULLS LAST" for c in order)
+    return (f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(keys)} "
+            f"ORDER BY {by}) AS rn FROM ({rows})) WHERE rn = 1")
+
+
+def _merge(target: str, delta: str, keys: list[str], columns: list[str], updates: list[str]) -> str:
+    """Upsert of one delta row per key into the target; NULL keys never match."""
+    on = " AND ".join(f"t.{k} = d.{k}" for k in keys)
+    matched = ", ".join(
+        f"{RUN_TIME} AS dwh_create_date" if c == "dwh_create_date" else (f"d.{c}" if c in updates else f"t.{c}")
+        for c in columns)
+    cols = ", ".join(columns)
+    return f"""
+SELECT {matched} FROM ({target}) t JOIN ({delta}) d ON {on}
+UNION ALL
+SELECT {', '.join('t.' + c for c in columns)} FROM ({target}) t
+WHERE NOT EXISTS (SELECT 1 FROM ({delta}) d WHERE {on})
+UNION ALL
+SELECT {', '.join('d.' + c for c in columns)} FROM ({delta}) d
+WHERE NOT EXISTS (SELECT 1 FROM ({target}) t WHERE {on})
+""" if cols else ""
+
+
+CUSTOMER_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr",
+                    "cst_create_date", "dwh_create_date"]
+SALES_COLUMNS = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
+                 "sls_sales", "sls_quantity", "sls_price", "dwh_create_date"]
+
+SILVER_CUSTOMERS_INCREMENTAL_SQL = _merge(
+    initial_sql("crm_cust_info", _upto("crm_cust_info")),
+    initial_sql("crm_cust_info", _after("crm_cust_info")),
+    ["cst_id"], CUSTOMER_COLUMNS,
+    ["cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr"])
+
+SILVER_SALES_INCREMENTAL_SQL = _merge(
+    initial_sql("crm_sales_details", _upto("crm_sales_details")),
+    f"SELECT * EXCLUDE (ingestion_timestamp, file_source), {RUN_TIME} AS dwh_create_date FROM (" +
+    _greatest_per_key(SALES_ROWS_SQL.format(src=_after("crm_sales_details")), ["sls_ord_num", "sls_prd_key"],
+                      ["ingestion_timestamp", "file_source", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
+                       "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"]) + ")",
+    ["sls_ord_num", "sls_prd_key"], SALES_COLUMNS, ["sls_cust_id", "sls_sales", "sls_quantity", "sls_price"])
+
+SILVER_DEMOGRAPHICS_INCREMENTAL_SQL = _merge(
+    initial_sql("erp_cust_az12", _upto("erp_cust_az12")),
+    f"SELECT cid, bdate, gen, {RUN_TIME} AS dwh_create_date FROM (" +
+    _greatest_per_key(DEMOGRAPHIC_ROWS_SQL.format(src=_after("erp_cust_az12")), ["cid"],
+                      ["ingestion_timestamp", "file_source", "bdate", "gen"]) + ")",
+    ["cid"], ["cid", "bdate", "gen", "dwh_create_date"], ["bdate", "gen"])
+
+SILVER_LOCATIONS_INCREMENTAL_SQL = _merge(
+    initial_sql("erp_loc_a101", _upto("erp_loc_a101")),
+    f"SELECT cid, cntry, {RUN_TIME} AS dwh_create_date FROM (" +
+    _greatest_per_key(LOCATION_ROWS_SQL.format(src=_after("erp_loc_a101")), ["cid"],
+                      ["ingestion_timestamp", "file_source", "cntry"]) + ")",
+    ["cid"], ["cid", "cntry", "dwh_create_date"], ["cntry"])
+
+SILVER_CATEGORIES_INCREMENTAL_SQL = _merge(
+    initial_sql("erp_px_cat_g1v2", _upto("erp_px_cat_g1v2")),
+    f"SELECT id, cat, subcat, maintainance, {RUN_TIME} AS dwh_create_date FROM (" +
+    _greatest_per_key(f"SELECT * FROM {_after('erp_px_cat_g1v2')}", ["id"],
+                      ["ingestion_timestamp", "file_source", "cat", "subcat", "maintainance"]) + ")",
+    ["id"], ["id", "cat", "subcat", "maintainance", "dwh_create_date"], ["cat", "subcat", "maintainance"])
+
+PRODUCT_DELTA_SQL = (
+    f"SELECT prd_id, cat_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt, CAST(NULL AS DATE) AS prd_end_dt, "
+    f"{RUN_TIME} AS dwh_create_date FROM (" +
+    _greatest_per_key(PRODUCT_ROWS_SQL.format(src=_after("crm_prd_info")), ["prd_id"],
+                      ["ingestion_timestamp", "file_source", "prd_cost", "cat_id", "prd_key", "prd_nm", "prd_line",
+                       "prd_start_dt"]) + ")")
+
+SILVER_PRODUCTS_INCREMENTAL_SQL = with_ctes({
+    "t": initial_sql("crm_prd_info", _upto("crm_prd_info")),
+    "d": PRODUCT_DELTA_SQL,
+    "merged": f"""
+SELECT t.prd_id, t.cat_id, t.prd_key, d.prd_nm, d.prd_cost, d.prd_line, t.prd_start_dt, t.prd_end_dt,
+       {RUN_TIME} AS dwh_create_date, 0 AS is_new, true AS touched
+FROM t JOIN d ON t.prd_id = d.prd_id
+UNION ALL
+SELECT t.*, 0, false FROM t WHERE NOT EXISTS (SELECT 1 FROM d WHERE t.prd_id = d.prd_id)
+UNION ALL
+SELECT d.*, 1, true FROM d WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.prd_id = d.prd_id)
+""",
+}, """
+SELECT prd_id, cat_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt,
+       CASE WHEN bool_or(touched) OVER (PARTITION BY cat_id, prd_key)
+            THEN CAST(lead(prd_start_dt) OVER (PARTITION BY cat_id, prd_key
+                      ORDER BY prd_start_dt ASC NULLS LAST, prd_id ASC NULLS LAST, is_new ASC) - 1 AS DATE)
+            ELSE prd_end_dt END AS prd_end_dt,
+       dwh_create_date
+FROM merged
+""")
