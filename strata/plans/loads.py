@@ -186,9 +186,22 @@ def fact_grain_is_unique(fact: DataFrame) -> bool:
     return dup.limit(1).count() == 0
 
 
+@dataclass
+class GoldRefresh:
+    snapshot: str
+    published: bool
+    counts: DataFrame
+
+    def table(self, spark, name: str) -> DataFrame:
+        return spark.read.parquet(f"{self.snapshot}/{name}")
+
+
 def refresh_gold(wh: Warehouse, tables: gold.SilverTables, at: str = silver.DEFAULT_RUN_TIME,
-                 fail_before_publish: bool = False) -> DataFrame:
-    """Store the three gold tables as one snapshot; publish only a unique fact grain."""
+                 fail_before_publish: bool = False) -> GoldRefresh:
+    """Store the three gold tables as one snapshot; publish only a unique fact grain.
+
+    Readers keep the previous published snapshot when the check fails.
+    """
     model = gold.build_model(tables)
     snapshot = wh.write_gold(model.tables(), new_tag())
     stored = {name: wh.spark.read.parquet(f"{snapshot}/{name}") for name in ("dim_customers", "dim_products",
@@ -198,13 +211,13 @@ def refresh_gold(wh: Warehouse, tables: gold.SilverTables, at: str = silver.DEFA
         raise InjectedFailure("stopped before publishing the gold snapshot")
     wh.publish_gold(snapshot, published, at)
     counts = [(name, df.count(), published) for name, df in stored.items()]
-    return wh.spark.createDataFrame(counts, "table_name string, row_count long, published boolean")
+    return GoldRefresh(snapshot, published,
+                       wh.spark.createDataFrame(counts, "table_name string, row_count long, published boolean"))
 
 
 def run_warehouse(wh: Warehouse, opts: silver.LoadOptions = silver.LoadOptions()) -> DataFrame:
     """Bronze, then silver, then gold; gold only after all six silver tables succeed."""
     load_bronze(wh, opts.run_time)
     load_silver(wh, opts)
-    refresh_gold(wh, silver_tables(wh, opts), opts.run_time)
-    return wh.gold_table("fact_sales")
+    return refresh_gold(wh, silver_tables(wh, opts), opts.run_time).table(wh.spark, "fact_sales")
 

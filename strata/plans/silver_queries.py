@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
 from strata.operators.quality import union_all
-from strata.operators.relational import latest_per_key
+from strata.operators.relational import latest_per_key, next_start_minus_one
 from strata.plans import loads, silver
 from strata.plans.bronze_queries import fresh_warehouse
 from strata.sources import feeds as FD
@@ -145,3 +145,42 @@ def latest_customer_per_key(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col(c).asc_nulls_first() for c in
         ("cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr")]
     return latest_per_key(bronze, ["cst_id"], order)
+
+
+class DuplicateKeyInDelta(RuntimeError):
+    """A delta holds several rows for a key that already exists in the target."""
+
+
+def product_versions_delta_scope(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver products as one silver run per bronze load leaves them, with end
+    dates derived within each load only.
+
+    Computed in closed form instead of replaying the loads: a product id's
+    rows of its first load are inserted, and its latest later load (one row
+    per load, else the run fails) overwrites name, cost, line and end date.
+    Rows with a NULL id never match and are all inserted.
+    """
+    rows = silver.decode_products(TableSet(spark, sf_dir)["crm_prd_info"])
+    end = next_start_minus_one(
+        C.utc_date("_raw_start"), ["ingestion_timestamp", "_raw_key"],
+        [F.col("_raw_start").asc_nulls_last(), F.col("prd_id").asc_nulls_last(),
+         F.col("file_source").asc_nulls_last()])
+    rows = rows.withColumn("prd_end_dt", end).drop("_raw_key", "_raw_start")
+    out = ["prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt"]
+    keyed = rows.where(F.col("prd_id").isNotNull())
+    first = keyed.groupBy("prd_id").agg(F.min("ingestion_timestamp").alias("_first"))
+    tagged = keyed.join(first, "prd_id")
+    later = tagged.where(F.col("ingestion_timestamp") > F.col("_first"))
+    repeated = later.groupBy("prd_id", "ingestion_timestamp").count().where(F.col("count") > 1)
+    if repeated.limit(1).count():
+        raise DuplicateKeyInDelta("a later load repeats an existing prd_id")
+    updates = later.groupBy("prd_id").agg(
+        F.max(F.struct("ingestion_timestamp", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")).alias("_u"))
+    inserted = tagged.where(F.col("ingestion_timestamp") == F.col("_first")).join(updates, "prd_id", "left")
+    hit = F.col("_u").isNotNull()
+    merged = inserted.select(
+        "prd_id", "cat_id", "prd_key",
+        *[F.when(hit, F.col(f"_u.{c}")).otherwise(F.col(c)).alias(c) for c in ("prd_nm", "prd_cost", "prd_line")],
+        "prd_start_dt",
+        F.when(hit, F.col("_u.prd_end_dt")).otherwise(F.col("prd_end_dt")).alias("prd_end_dt"))
+    return merged.unionByName(rows.where(F.col("prd_id").isNull()).select(*out))

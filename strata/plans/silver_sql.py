@@ -183,12 +183,12 @@ LAYER_COUNTS_SQL = "\nUNION ALL\n".join(
 
 # ------------------------------------------------------ incremental loads
 
-def _upto(table: str) -> str:
-    return f"(SELECT * FROM {table} WHERE ingestion_timestamp <= {watermark_sql(table)})"
+def _upto(table: str, src: str) -> str:
+    return f"(SELECT * FROM {src} WHERE ingestion_timestamp <= {watermark_sql(table)})"
 
 
-def _after(table: str) -> str:
-    return f"(SELECT * FROM {table} WHERE ingestion_timestamp > {watermark_sql(table)})"
+def _after(table: str, src: str) -> str:
+    return f"(SELECT * FROM {src} WHERE ingestion_timestamp > {watermark_sql(table)})"
 
 
 def _greatest_per_key(rows: str, keys: list[str], order: list[str]) -> str:
@@ -204,7 +204,6 @@ def _merge(target: str, delta: str, keys: list[str], columns: list[str], updates
     matched = ", ".join(
         f"{RUN_TIME} AS dwh_create_date" if c == "dwh_create_date" else (f"d.{c}" if c in updates else f"t.{c}")
         for c in columns)
-    cols = ", ".join(columns)
     return f"""
 SELECT {matched} FROM ({target}) t JOIN ({delta}) d ON {on}
 UNION ALL
@@ -213,7 +212,7 @@ WHERE NOT EXISTS (SELECT 1 FROM ({delta}) d WHERE {on})
 UNION ALL
 SELECT {', '.join('d.' + c for c in columns)} FROM ({delta}) d
 WHERE NOT EXISTS (SELECT 1 FROM ({target}) t WHERE {on})
-""" if cols else ""
+"""
 
 
 CUSTOMER_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr",
@@ -221,52 +220,60 @@ CUSTOMER_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_m
 SALES_COLUMNS = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
                  "sls_sales", "sls_quantity", "sls_price", "dwh_create_date"]
 
-SILVER_CUSTOMERS_INCREMENTAL_SQL = _merge(
-    initial_sql("crm_cust_info", _upto("crm_cust_info")),
-    initial_sql("crm_cust_info", _after("crm_cust_info")),
-    ["cst_id"], CUSTOMER_COLUMNS,
-    ["cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr"])
-
-SILVER_SALES_INCREMENTAL_SQL = _merge(
-    initial_sql("crm_sales_details", _upto("crm_sales_details")),
-    f"SELECT * EXCLUDE (ingestion_timestamp, file_source), {RUN_TIME} AS dwh_create_date FROM (" +
-    _greatest_per_key(SALES_ROWS_SQL.format(src=_after("crm_sales_details")), ["sls_ord_num", "sls_prd_key"],
-                      ["ingestion_timestamp", "file_source", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
-                       "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"]) + ")",
-    ["sls_ord_num", "sls_prd_key"], SALES_COLUMNS, ["sls_cust_id", "sls_sales", "sls_quantity", "sls_price"])
-
-SILVER_DEMOGRAPHICS_INCREMENTAL_SQL = _merge(
-    initial_sql("erp_cust_az12", _upto("erp_cust_az12")),
-    f"SELECT cid, bdate, gen, {RUN_TIME} AS dwh_create_date FROM (" +
-    _greatest_per_key(DEMOGRAPHIC_ROWS_SQL.format(src=_after("erp_cust_az12")), ["cid"],
-                      ["ingestion_timestamp", "file_source", "bdate", "gen"]) + ")",
-    ["cid"], ["cid", "bdate", "gen", "dwh_create_date"], ["bdate", "gen"])
-
-SILVER_LOCATIONS_INCREMENTAL_SQL = _merge(
-    initial_sql("erp_loc_a101", _upto("erp_loc_a101")),
-    f"SELECT cid, cntry, {RUN_TIME} AS dwh_create_date FROM (" +
-    _greatest_per_key(LOCATION_ROWS_SQL.format(src=_after("erp_loc_a101")), ["cid"],
-                      ["ingestion_timestamp", "file_source", "cntry"]) + ")",
-    ["cid"], ["cid", "cntry", "dwh_create_date"], ["cntry"])
-
-SILVER_CATEGORIES_INCREMENTAL_SQL = _merge(
-    initial_sql("erp_px_cat_g1v2", _upto("erp_px_cat_g1v2")),
-    f"SELECT id, cat, subcat, maintainance, {RUN_TIME} AS dwh_create_date FROM (" +
-    _greatest_per_key(f"SELECT * FROM {_after('erp_px_cat_g1v2')}", ["id"],
-                      ["ingestion_timestamp", "file_source", "cat", "subcat", "maintainance"]) + ")",
-    ["id"], ["id", "cat", "subcat", "maintainance", "dwh_create_date"], ["cat", "subcat", "maintainance"])
-
-PRODUCT_DELTA_SQL = (
-    f"SELECT prd_id, cat_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt, CAST(NULL AS DATE) AS prd_end_dt, "
-    f"{RUN_TIME} AS dwh_create_date FROM (" +
-    _greatest_per_key(PRODUCT_ROWS_SQL.format(src=_after("crm_prd_info")), ["prd_id"],
-                      ["ingestion_timestamp", "file_source", "prd_cost", "cat_id", "prd_key", "prd_nm", "prd_line",
-                       "prd_start_dt"]) + ")")
-
-SILVER_PRODUCTS_INCREMENTAL_SQL = with_ctes({
-    "t": initial_sql("crm_prd_info", _upto("crm_prd_info")),
-    "d": PRODUCT_DELTA_SQL,
-    "merged": f"""
+
+def _customers_incremental(src: str) -> str:
+    t = "crm_cust_info"
+    return _merge(initial_sql(t, _upto(t, src)), initial_sql(t, _after(t, src)), ["cst_id"], CUSTOMER_COLUMNS,
+                  ["cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr"])
+
+
+def _sales_incremental(src: str) -> str:
+    t = "crm_sales_details"
+    delta = (f"SELECT * EXCLUDE (ingestion_timestamp, file_source), {RUN_TIME} AS dwh_create_date FROM (" +
+             _greatest_per_key(SALES_ROWS_SQL.format(src=_after(t, src)), ["sls_ord_num", "sls_prd_key"],
+                               ["ingestion_timestamp", "file_source", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
+                                "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"]) + ")")
+    return _merge(initial_sql(t, _upto(t, src)), delta, ["sls_ord_num", "sls_prd_key"], SALES_COLUMNS,
+                  ["sls_cust_id", "sls_sales", "sls_quantity", "sls_price"])
+
+
+def _demographics_incremental(src: str) -> str:
+    t = "erp_cust_az12"
+    delta = (f"SELECT cid, bdate, gen, {RUN_TIME} AS dwh_create_date FROM (" +
+             _greatest_per_key(DEMOGRAPHIC_ROWS_SQL.format(src=_after(t, src)), ["cid"],
+                               ["ingestion_timestamp", "file_source", "bdate", "gen"]) + ")")
+    return _merge(initial_sql(t, _upto(t, src)), delta, ["cid"], ["cid", "bdate", "gen", "dwh_create_date"],
+                  ["bdate", "gen"])
+
+
+def _locations_incremental(src: str) -> str:
+    t = "erp_loc_a101"
+    delta = (f"SELECT cid, cntry, {RUN_TIME} AS dwh_create_date FROM (" +
+             _greatest_per_key(LOCATION_ROWS_SQL.format(src=_after(t, src)), ["cid"],
+                               ["ingestion_timestamp", "file_source", "cntry"]) + ")")
+    return _merge(initial_sql(t, _upto(t, src)), delta, ["cid"], ["cid", "cntry", "dwh_create_date"], ["cntry"])
+
+
+def _categories_incremental(src: str) -> str:
+    t = "erp_px_cat_g1v2"
+    delta = (f"SELECT id, cat, subcat, maintainance, {RUN_TIME} AS dwh_create_date FROM (" +
+             _greatest_per_key(f"SELECT * FROM {_after(t, src)}", ["id"],
+                               ["ingestion_timestamp", "file_source", "cat", "subcat", "maintainance"]) + ")")
+    return _merge(initial_sql(t, _upto(t, src)), delta, ["id"], ["id", "cat", "subcat", "maintainance",
+                                                                   "dwh_create_date"], ["cat", "subcat", "maintainance"])
+
+
+def _products_incremental(src: str) -> str:
+    t = "crm_prd_info"
+    delta = (f"SELECT prd_id, cat_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt, "
+             f"CAST(NULL AS DATE) AS prd_end_dt, {RUN_TIME} AS dwh_create_date FROM (" +
+             _greatest_per_key(PRODUCT_ROWS_SQL.format(src=_after(t, src)), ["prd_id"],
+                               ["ingestion_timestamp", "file_source", "prd_cost", "cat_id", "prd_key", "prd_nm",
+                                "prd_line", "prd_start_dt"]) + ")")
+    return with_ctes({
+        "t": initial_sql(t, _upto(t, src)),
+        "d": delta,
+        "merged": f"""
 SELECT t.prd_id, t.cat_id, t.prd_key, d.prd_nm, d.prd_cost, d.prd_line, t.prd_start_dt, t.prd_end_dt,
        {RUN_TIME} AS dwh_create_date, 0 AS is_new, true AS touched
 FROM t JOIN d ON t.prd_id = d.prd_id
@@ -275,7 +282,7 @@ SELECT t.*, 0, false FROM t WHERE NOT EXISTS (SELECT 1 FROM d WHERE t.prd_id = d
 UNION ALL
 SELECT d.*, 1, true FROM d WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.prd_id = d.prd_id)
 """,
-}, """
+    }, """
 SELECT prd_id, cat_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt,
        CASE WHEN bool_or(touched) OVER (PARTITION BY cat_id, prd_key)
             THEN CAST(lead(prd_start_dt) OVER (PARTITION BY cat_id, prd_key
@@ -284,3 +291,56 @@ SELECT prd_id, cat_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt,
        dwh_create_date
 FROM merged
 """)
+
+
+_INCREMENTAL = {
+    "crm_cust_info": _customers_incremental,
+    "crm_prd_info": _products_incremental,
+    "crm_sales_details": _sales_incremental,
+    "erp_cust_az12": _demographics_incremental,
+    "erp_loc_a101": _locations_incremental,
+    "erp_px_cat_g1v2": _categories_incremental,
+}
+
+
+def incremental_sql(table: str, src: str | None = None) -> str:
+    """The silver table after upserting the bronze rows past its cursor;
+    ``src`` names the bronze relation (the table itself by default)."""
+    return _INCREMENTAL[table](src or table)
+
+
+SILVER_CUSTOMERS_INCREMENTAL_SQL = incremental_sql("crm_cust_info")
+SILVER_PRODUCTS_INCREMENTAL_SQL = incremental_sql("crm_prd_info")
+SILVER_SALES_INCREMENTAL_SQL = incremental_sql("crm_sales_details")
+SILVER_DEMOGRAPHICS_INCREMENTAL_SQL = incremental_sql("erp_cust_az12")
+SILVER_LOCATIONS_INCREMENTAL_SQL = incremental_sql("erp_loc_a101")
+SILVER_CATEGORIES_INCREMENTAL_SQL = incremental_sql("erp_px_cat_g1v2")
+
+PRODUCT_VERSIONS_DELTA_SCOPE_SQL = with_ctes({
+    "r": f"""
+SELECT prd_id, cat_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt, ingestion_timestamp,
+       CAST(CAST(timezone('UTC', lead(raw_start) OVER (
+           PARTITION BY ingestion_timestamp, raw_key
+           ORDER BY raw_start ASC NULLS LAST, prd_id ASC NULLS LAST, file_source ASC NULLS LAST)) AS DATE) - 1 AS DATE)
+           AS prd_end_dt
+FROM ({PRODUCT_ROWS_SQL.format(src="crm_prd_info")})
+""",
+    "firsts": "SELECT prd_id, min(ingestion_timestamp) AS first_load FROM r WHERE prd_id IS NOT NULL GROUP BY prd_id",
+    "upd": """
+SELECT * FROM (
+    SELECT r.*, row_number() OVER (PARTITION BY r.prd_id ORDER BY r.ingestion_timestamp DESC) AS rn
+    FROM r JOIN firsts f ON r.prd_id = f.prd_id WHERE r.ingestion_timestamp > f.first_load
+) WHERE rn = 1
+""",
+}, """
+SELECT r.prd_id, r.cat_id, r.prd_key,
+       CASE WHEN u.prd_id IS NULL THEN r.prd_nm ELSE u.prd_nm END AS prd_nm,
+       CASE WHEN u.prd_id IS NULL THEN r.prd_cost ELSE u.prd_cost END AS prd_cost,
+       CASE WHEN u.prd_id IS NULL THEN r.prd_line ELSE u.prd_line END AS prd_line,
+       r.prd_start_dt,
+       CASE WHEN u.prd_id IS NULL THEN r.prd_end_dt ELSE u.prd_end_dt END AS prd_end_dt
+FROM r JOIN firsts f ON r.prd_id = f.prd_id AND r.ingestion_timestamp = f.first_load
+LEFT JOIN upd u ON r.prd_id = u.prd_id
+UNION ALL
+SELECT prd_id, cat_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt, prd_end_dt FROM r WHERE prd_id IS NULL
+""")

@@ -30,3 +30,13 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference(spark, sf_mid, query, sql):
     assert_same(query(spark, sf_mid), duckdb_over(sf_mid), sql)
+
+
+def test_delta_scope_versions(spark, sf_mid):
+    assert_same(Q.product_versions_delta_scope(spark, sf_mid), duckdb_over(sf_mid),
+                S.PRODUCT_VERSIONS_DELTA_SCOPE_SQL)
+
+
+def test_delta_scope_versions_on_odd_rows(spark, odd_dir):
+    assert_same(Q.product_versions_delta_scope(spark, odd_dir), duckdb_over(odd_dir),
+                S.PRODUCT_VERSIONS_DELTA_SCOPE_SQL)
