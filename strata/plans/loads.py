@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from strata.functions import cleanse as C
 from strata.plans import gold, silver
 from strata.plans.warehouse import Warehouse, new_tag
+from strata.operators.quality import union_all
 from strata.sources import landing
 from strata.sources.feeds import FEEDS, Feed
 
@@ -55,48 +56,63 @@ def load_bronze(wh: Warehouse, run_time: str = silver.DEFAULT_RUN_TIME, feeds: t
                 fail_before_ledger: str | None = None) -> BronzeRun:
     """Load every new landed file of ``feeds`` once.
 
-    ``fail_before_ledger`` names a bronze table whose run stops after its
-    data is written and before its ledger rows, to exercise recovery.
+    One job counts data and bad lines of every candidate file of every feed;
+    then each table with accepted rows gets one batch directory, the bad
+    lines of rejected files go to the quarantine (once per file and line),
+    and a single ledger append commits all accepted files, empty ones
+    included.  ``fail_before_ledger`` names a bronze table after whose batch
+    the run stops, before any ledger row, to exercise recovery.
     """
     run = BronzeRun(new_tag())
+    spark = wh.spark
     landed, lines = wh.seed["landed_files"], wh.seed["feed_lines"]
-    candidates = landing.candidate_files(landed, wh.ledger(), feeds)
-    listing = candidates.collect()  # one row per new file, like a directory listing
-    next_id = wh.next_log_id()
+    listing = landing.candidate_files(landed, wh.ledger(), feeds).collect()  # one row per new file
+    if not listing:
+        return run
+    files_df = spark.createDataFrame(
+        [(r["file_path"], r["source_system"], r["file_name"], r["table_name"]) for r in listing],
+        "file_path string, source_system string, file_name string, table_name string")
+    per_feed = {f.table: sum(1 for r in listing if r["table_name"] == f.bronze_table_name) for f in feeds}
+    parsed = {f.table: landing.parse_lines(
+        landing.lines_of(lines, landing.feed_candidates(files_df, f), per_feed[f.table]), f) for f in feeds}
+    stats_frames = [landing.file_stats(parsed[f.table], landing.feed_candidates(files_df, f)) for f in feeds]
+    stats = sorted(union_all(stats_frames).collect(), key=lambda r: r["file_name"])
+    started = time.time()
+
+    bad_frames = []
     for feed in feeds:
-        files = [r for r in listing if r["table_name"] == feed.bronze_table_name]
-        if not files:
-            continue
-        started = time.time()
-        files_df = wh.spark.createDataFrame(
-            [(r["file_path"], r["source_system"], r["file_name"], r["table_name"]) for r in files],
-            "file_path string, source_system string, file_name string, table_name string")
-        parsed = landing.parse_lines(landing.lines_of(lines, files_df, len(files)), feed)
-        stats = sorted(landing.file_stats(parsed, files_df).collect(), key=lambda r: r["file_name"])
-        accepted = [s for s in stats if s["bad_lines"] == 0]
-        rejected = [s for s in stats if s["bad_lines"] > 0]
+        mine = [s for s in stats if s["table_name"] == feed.bronze_table_name]
+        rejected = [s for s in mine if s["bad_lines"] > 0]
         if rejected:
-            bad = landing.rejected_lines(parsed, feed)
-            wh.write_quarantine(feed.table, bad, run.tag)
+            bad_frames.append(landing.rejected_lines(parsed[feed.table], feed))
             run.rejected += [(feed.bronze_table_name, s["file_name"]) for s in rejected]
             log.warning("rejected %d file(s) of %s", len(rejected), feed.table)
-        batch_path = None
-        if any(s["rows_loaded"] > 0 for s in accepted):
-            accepted_df = wh.spark.createDataFrame([(s["file_name"],) for s in accepted], "file_name string")
-            rows = landing.bronze_rows(parsed, accepted_df, feed, run_time, len(accepted))
-            batch_path = wh.write_batch(feed.table, rows, run.tag)
-            run.batches[feed.table] = batch_path
+        accepted = [s for s in mine if s["bad_lines"] == 0 and s["rows_loaded"] > 0]
+        if accepted:
+            accepted_df = spark.createDataFrame([(s["file_name"],) for s in accepted], "file_name string")
+            rows = landing.bronze_rows(parsed[feed.table], accepted_df, feed, run_time, len(accepted))
+            run.batches[feed.table] = wh.write_batch(feed.table, rows, run.tag)
         if fail_before_ledger == feed.table:
             raise InjectedFailure(f"stopped before the ledger rows of {feed.table}")
-        if accepted:
-            completed = _ts(run_time) + dt.timedelta(seconds=time.time() - started)
-            ledger_rows = []
-            for s in accepted:
-                ledger_rows.append((next_id, feed.source_system, feed.bronze_table_name, s["file_name"],
-                                    landing.SUCCESS, _ts(run_time), completed, s["rows_loaded"], None))
-                run.log_ids.append(next_id)
-                next_id += 1
-            wh.record_files(ledger_rows, batch_path, run_time)
+    if bad_frames:
+        quarantined = {r[0] for r in wh.quarantine().select("file_name").distinct().collect()}
+        if any(name not in quarantined for _, name in run.rejected):
+            known = wh.quarantine().select("file_name", "line_number")
+            fresh = union_all(bad_frames).join(known, ["file_name", "line_number"], "left_anti")
+            wh.write_quarantine(fresh, run.tag)
+
+    completed = _ts(run_time) + dt.timedelta(seconds=time.time() - started)
+    next_id = wh.next_log_id()
+    ledger_rows = []
+    for feed in feeds:
+        for s in (s for s in stats if s["table_name"] == feed.bronze_table_name and s["bad_lines"] == 0):
+            ledger_rows.append((next_id, feed.source_system, feed.bronze_table_name, s["file_name"],
+                                landing.SUCCESS, _ts(run_time), completed, s["rows_loaded"], None,
+                                run.batches.get(feed.table) if s["rows_loaded"] > 0 else None))
+            run.log_ids.append(next_id)
+            next_id += 1
+    if ledger_rows:
+        wh.record_files(ledger_rows, run_time)
     return run
 
 

@@ -6,7 +6,7 @@ Layout below ``root``::
     bronze/<table>/load-<tag>/       one directory per bronze batch
     silver/<table>/run-<tag>/        one directory per silver snapshot
     gold/run-<tag>/<table>/          one directory per gold snapshot
-    quarantine/<table>/load-<tag>/   rejected lines of a bronze run
+    quarantine/load-<tag>/           rejected lines of a bronze run
     control/file_processing_log/     ledger rows appended by bronze loads
     control/etl_watermark/           cursor rows appended by silver loads
     control/gold_snapshots/          publish rows appended by gold refreshes
@@ -92,14 +92,13 @@ class Warehouse:
         top = self.ledger().agg(F.max("log_id")).first()[0]
         return (top or 0) + 1
 
-    def record_files(self, rows: list[tuple], batch_path: str | None, ingestion_timestamp: str) -> None:
-        """Append ledger rows (already numbered) for one committed batch."""
+    def record_files(self, rows: list[tuple], ingestion_timestamp: str) -> None:
+        """Append numbered ledger rows, each naming the batch that holds its file."""
         df = self.spark.createDataFrame(rows, "log_id long, source_system string, table_name string, "
                                               "file_name string, status string, started_at timestamp_ntz, "
                                               "completed_at timestamp_ntz, rows_loaded long, "
-                                              "error_message string")
-        df = (df.withColumn("batch_path", F.lit(batch_path).cast("string"))
-                .withColumn("ingestion_timestamp", C.timestamp_ntz(ingestion_timestamp)))
+                                              "error_message string, batch_path string")
+        df = df.withColumn("ingestion_timestamp", C.timestamp_ntz(ingestion_timestamp))
         self._append("file_processing_log", df.select(*LEDGER_SCHEMA.fieldNames()))
 
     # ------------------------------------------------------------- bronze
@@ -123,15 +122,15 @@ class Warehouse:
         rows.write.mode("errorifexists").parquet(target)
         return target
 
-    def write_quarantine(self, table: str, rows: DataFrame, tag: str) -> str:
-        target = self.path("quarantine", table, f"load-{tag}")
+    def write_quarantine(self, rows: DataFrame, tag: str) -> str:
+        target = self.path("quarantine", f"load-{tag}")
         rows.write.mode("errorifexists").parquet(target)
         return target
 
     def quarantine(self) -> DataFrame:
         schema = "file_name string, line_number long, table_name string, reason string, line string"
         try:
-            return self.spark.read.schema(schema).parquet(self.path("quarantine", "*", "*"))
+            return self.spark.read.schema(schema).parquet(self.path("quarantine", "*"))
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
