@@ -53,19 +53,22 @@ def _ts(value: str) -> dt.datetime:
 
 
 def load_bronze(wh: Warehouse, run_time: str = silver.DEFAULT_RUN_TIME, feeds: tuple[Feed, ...] = FEEDS,
-                fail_before_ledger: str | None = None) -> BronzeRun:
+                fail_before_ledger: str | None = None, landed: DataFrame | None = None) -> BronzeRun:
     """Load every new landed file of ``feeds`` once.
 
     One job counts data and bad lines of every candidate file of every feed;
     then each table with accepted rows gets one batch directory, the bad
     lines of rejected files go to the quarantine (once per file and line),
     and a single ledger append commits all accepted files, empty ones
-    included.  ``fail_before_ledger`` names a bronze table after whose batch
-    the run stops, before any ledger row, to exercise recovery.
+    included.  ``landed`` restricts the run to some listing rows (by default
+    the whole landing folder).  ``fail_before_ledger`` names a bronze table
+    after whose batch the run stops, before any ledger row, to exercise
+    recovery.
     """
     run = BronzeRun(new_tag())
     spark = wh.spark
-    landed, lines = wh.seed["landed_files"], wh.seed["feed_lines"]
+    landed = wh.seed["landed_files"] if landed is None else landed
+    lines = wh.seed["feed_lines"]
     listing = landing.candidate_files(landed, wh.ledger(), feeds).collect()  # one row per new file
     if not listing:
         return run

@@ -153,6 +153,13 @@ class Warehouse:
         wm = row["last_loaded_timestamp"]
         return (wm.isoformat(sep=" ") if wm is not None else None), row["snapshot_path"]
 
+    def own_cursor(self, table: str):
+        """The newest cursor row this warehouse appended for a table, as
+        (timestamp, snapshot path), ignoring the seed cursors."""
+        row = (self.appended_watermarks().where(F.col("table_name") == f"silver.{table}")
+               .orderBy(F.col("seq").desc()).first())
+        return (None, None) if row is None else (row["last_loaded_timestamp"], row["snapshot_path"])
+
     def next_seq(self, frame: DataFrame) -> int:
         top = frame.agg(F.max("seq")).first()[0]
         return (top or 0) + 1
