@@ -23,6 +23,17 @@ DIM_PRODUCTS_COLUMNS = ["product_key", "product_id", "product_number", "product_
 FACT_SALES_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "shipping_date",
                       "due_date", "sales_amount", "quantity", "price"]
 
+GOLD_DDL = {
+    "dim_customers": "customer_key bigint, customer_id bigint, customer_number string, first_name string, "
+                     "last_name string, country string, marital_status string, gender string, birthdate date, "
+                     "create_date date",
+    "dim_products": "product_key bigint, product_id bigint, product_number string, product_name string, "
+                    "category_id string, category string, subcategory string, maintenance_required string, "
+                    "cost int, product_line string, start_date date",
+    "fact_sales": "order_number string, product_key bigint, customer_key bigint, order_date date, "
+                  "shipping_date date, due_date date, sales_amount int, quantity int, price int",
+}
+
 # The category lookup has a fixed size independent of data volume; it is
 # still broadcast only after its row count is checked.
 LOOKUP_BROADCAST_ROWS = 100_000

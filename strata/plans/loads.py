@@ -131,7 +131,7 @@ def current_silver(wh: Warehouse, table: str, opts: silver.LoadOptions) -> DataF
     """The stored snapshot, or the state the bronze rows up to the cursor imply."""
     watermark, snapshot = wh.watermark_of(table)
     if snapshot:
-        return wh.silver_snapshot(snapshot)
+        return wh.silver_snapshot(snapshot, table)
     wm = C.timestamp_ntz(watermark or silver.NEVER_LOADED)
     return silver.INITIAL_LOADS[table](silver.rows_up_to(wh.bronze(table), wm), opts)
 
@@ -171,7 +171,7 @@ def load_silver_initial(wh: Warehouse, table: str, opts: silver.LoadOptions = si
     result = silver.INITIAL_LOADS[table](bronze, opts)
     path = wh.commit_silver(table, result, newest.isoformat(sep=" ") if newest else silver.NEVER_LOADED,
                             opts.run_time, new_tag())
-    return wh.silver_snapshot(path)
+    return wh.silver_snapshot(path, table)
 
 
 def load_silver(wh: Warehouse, opts: silver.LoadOptions = silver.LoadOptions(),
@@ -212,7 +212,7 @@ class GoldRefresh:
     counts: DataFrame
 
     def table(self, spark, name: str) -> DataFrame:
-        return spark.read.parquet(f"{self.snapshot}/{name}")
+        return spark.read.schema(gold.GOLD_DDL[name]).parquet(f"{self.snapshot}/{name}")
 
 
 def refresh_gold(wh: Warehouse, tables: gold.SilverTables, at: str = silver.DEFAULT_RUN_TIME,
@@ -223,8 +223,7 @@ def refresh_gold(wh: Warehouse, tables: gold.SilverTables, at: str = silver.DEFA
     """
     model = gold.build_model(tables)
     snapshot = wh.write_gold(model.tables(), new_tag())
-    stored = {name: wh.spark.read.parquet(f"{snapshot}/{name}") for name in ("dim_customers", "dim_products",
-                                                                               "fact_sales")}
+    stored = {name: wh.read_gold(snapshot, name) for name in ("dim_customers", "dim_products", "fact_sales")}
     published = fact_grain_is_unique(stored["fact_sales"])
     if fail_before_publish:
         raise InjectedFailure("stopped before publishing the gold snapshot")

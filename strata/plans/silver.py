@@ -37,6 +37,21 @@ SILVER_COLUMNS = {
 }
 
 
+SILVER_DDL = {
+    "crm_cust_info": "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
+                     "cst_material_status string, cst_gndr string, cst_create_date date, "
+                     "dwh_create_date timestamp_ntz",
+    "crm_prd_info": "prd_id bigint, cat_id string, prd_key string, prd_nm string, prd_cost int, prd_line string, "
+                    "prd_start_dt date, prd_end_dt date, dwh_create_date timestamp_ntz",
+    "crm_sales_details": "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, "
+                         "sls_ship_dt date, sls_due_dt date, sls_sales int, sls_quantity int, sls_price int, "
+                         "dwh_create_date timestamp_ntz",
+    "erp_cust_az12": "cid string, bdate date, gen string, dwh_create_date timestamp_ntz",
+    "erp_loc_a101": "cid string, cntry string, dwh_create_date timestamp_ntz",
+    "erp_px_cat_g1v2": "id string, cat string, subcat string, maintainance string, dwh_create_date timestamp_ntz",
+}
+
+
 @dataclass(frozen=True)
 class LoadOptions:
     run_time: str = DEFAULT_RUN_TIME

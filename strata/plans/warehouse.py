@@ -32,6 +32,8 @@ from pyspark.sql import types as T
 
 from strata.functions import cleanse as C
 from strata.operators.relational import latest_per_key
+from strata.plans.gold import GOLD_DDL
+from strata.plans.silver import SILVER_DDL
 from strata.sources.feeds import FEEDS_BY_TABLE
 from strata.sources.tables import TableSet
 
@@ -178,8 +180,8 @@ class Warehouse:
         self._append("etl_watermark", mark)
         return target
 
-    def silver_snapshot(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path)
+    def silver_snapshot(self, path: str, table: str) -> DataFrame:
+        return self.spark.read.schema(SILVER_DDL[table]).parquet(path)
 
     # --------------------------------------------------------------- gold
     def gold_snapshots(self) -> DataFrame:
@@ -207,7 +209,10 @@ class Warehouse:
         current = self.current_gold()
         if current is None:
             raise LookupError("no gold snapshot has been published")
-        return self.spark.read.parquet(f"{current}/{name}")
+        return self.read_gold(current, name)
+
+    def read_gold(self, snapshot: str, name: str) -> DataFrame:
+        return self.spark.read.schema(GOLD_DDL[name]).parquet(f"{snapshot}/{name}")
 
 
 def open_warehouse(spark: SparkSession, root: str, seed_dir: str) -> Warehouse:

@@ -99,7 +99,7 @@ def silver_replay_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
             state = silver.upsert_delta(f.table, state, delta, opts)
             stamp = at.isoformat(sep=" ")
             path = wh.commit_silver(f.table, state, stamp, opts.run_time, new_tag())
-            state = wh.silver_snapshot(path)
+            state = wh.silver_snapshot(path, f.table)
             rows.append((f.silver_table_name, stamp, state.count()))
     df = spark.createDataFrame(rows, "table_name string, load_time string, silver_rows long")
     return df.select("table_name", F.col("load_time").cast("timestamp_ntz").alias("ingestion_timestamp"),

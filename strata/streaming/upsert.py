@@ -38,7 +38,7 @@ def apply_loads(wh: Warehouse, table: str, batch: DataFrame, epoch_id: int,
         if watermark is not None and at <= watermark:
             continue
         if snapshot:
-            target = wh.silver_snapshot(snapshot)
+            target = wh.silver_snapshot(snapshot, table)
         else:
             target = silver.INITIAL_LOADS[table](batch.where(F.lit(False)), opts)
         delta = batch.where(F.col("ingestion_timestamp") == C.timestamp_ntz(at.isoformat(sep=" ")))
@@ -66,4 +66,4 @@ def current(wh: Warehouse, table: str) -> DataFrame:
     if snapshot is None:
         empty = wh.spark.createDataFrame([], FEEDS_BY_TABLE[table].bronze_schema)
         return silver.INITIAL_LOADS[table](empty, silver.LoadOptions())
-    return wh.silver_snapshot(snapshot)
+    return wh.silver_snapshot(snapshot, table)
