@@ -74,7 +74,7 @@ def sales_monthly(fact: DataFrame) -> DataFrame:
 def customer_sales(fact: DataFrame, customers: DataFrame) -> DataFrame:
     joined = fact.join(customers.select("customer_key", "customer_id", "customer_number"), "customer_key")
     return joined.groupBy("customer_id").agg(
-        F.first("customer_number", ignorenulls=True).alias("customer_number"),
+        F.min("customer_number").alias("customer_number"),
         F.count_distinct("order_number").alias("orders"),
         F.sum("sales_amount").cast("long").alias("total_sales"),
         F.sum("quantity").cast("long").alias("total_quantity"),
@@ -88,10 +88,10 @@ def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
     margin = F.when(F.col("sales_amount").isNotNull() & F.col("cost").isNotNull() & F.col("quantity").isNotNull(),
                     F.col("sales_amount").cast("long") - F.col("cost").cast("long") * F.col("quantity"))
     return joined.groupBy("product_number").agg(
-        F.first("product_name", ignorenulls=True).alias("product_name"),
-        F.first("category", ignorenulls=True).alias("category"),
-        F.first("subcategory", ignorenulls=True).alias("subcategory"),
-        F.first("cost", ignorenulls=True).alias("cost"),
+        F.min("product_name").alias("product_name"),
+        F.min("category").alias("category"),
+        F.min("subcategory").alias("subcategory"),
+        F.min("cost").alias("cost"),
         F.count(F.lit(1)).alias("order_lines"),
         F.sum("quantity").cast("long").alias("units"),
         F.sum("sales_amount").cast("long").alias("sales"),
@@ -131,7 +131,7 @@ def top_by_sales(star: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the largest sales and their share of all joined
     sales.  Ranking runs on the per-product totals as a distributed top-k."""
     per_product = star.groupBy("product_number").agg(
-        F.first("product_name", ignorenulls=True).alias("product_name"),
+        F.min("product_name").alias("product_name"),
         F.sum("sales_amount").cast("long").alias("total_sales"))
     grand = star.agg(F.sum("sales_amount").cast("long")).first()[0]
     order = [F.col("total_sales").desc_nulls_last(), F.col("product_number").asc_nulls_last()]

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -53,7 +54,8 @@ def _ts(value: str) -> dt.datetime:
 
 
 def load_bronze(wh: Warehouse, run_time: str = silver.DEFAULT_RUN_TIME, feeds: tuple[Feed, ...] = FEEDS,
-                fail_before_ledger: str | None = None, landed: DataFrame | None = None) -> BronzeRun:
+                fail_before_ledger: str | None = None, landed: DataFrame | None = None,
+                read_lines: Callable[[list[str]], DataFrame] | None = None) -> BronzeRun:
     """Load every new landed file of ``feeds`` once.
 
     One job counts data and bad lines of every candidate file of every feed;
@@ -61,17 +63,20 @@ def load_bronze(wh: Warehouse, run_time: str = silver.DEFAULT_RUN_TIME, feeds: t
     lines of rejected files go to the quarantine (once per file and line),
     and a single ledger append commits all accepted files, empty ones
     included.  ``landed`` restricts the run to some listing rows (by default
-    the whole landing folder).  ``fail_before_ledger`` names a bronze table
+    the seed listing), and ``read_lines`` reads the lines of the given file
+    paths (by default from the seed line table); pass
+    ``sources.files.list_landing`` and ``sources.files.read_lines`` to load a
+    folder of real files.  ``fail_before_ledger`` names a bronze table
     after whose batch the run stops, before any ledger row, to exercise
     recovery.
     """
     run = BronzeRun(new_tag())
     spark = wh.spark
     landed = wh.seed["landed_files"] if landed is None else landed
-    lines = wh.seed["feed_lines"]
     listing = landing.candidate_files(landed, wh.ledger(), feeds).collect()  # one row per new file
     if not listing:
         return run
+    lines = wh.seed["feed_lines"] if read_lines is None else read_lines([r["file_path"] for r in listing])
     files_df = spark.createDataFrame(
         [(r["file_path"], r["source_system"], r["file_name"], r["table_name"]) for r in listing],
         "file_path string, source_system string, file_name string, table_name string")
@@ -154,7 +159,9 @@ def load_silver_table(wh: Warehouse, table: str, opts: silver.LoadOptions = silv
     if summary["n"] == 0:
         return SilverResult(f"silver.{table}", wm, 0, None)
     target = current_silver(wh, table, opts)
-    result = silver.upsert_delta(table, target, delta, opts)
+    # The bronze row count bounds the reduced delta, which is all the merge
+    # strategy needs to know.
+    result = silver.upsert_delta(table, target, delta, opts, delta_rows=summary["n"])
     newest = summary["newest"].isoformat(sep=" ")
     if fail_before_watermark:
         target_path = wh.path("silver", table, f"run-{new_tag()}")

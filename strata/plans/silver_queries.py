@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from strata.functions import cleanse as C
 from strata.operators.quality import union_all
@@ -184,3 +185,28 @@ def product_versions_delta_scope(spark: SparkSession, sf_dir: str) -> DataFrame:
         "prd_start_dt",
         F.when(hit, F.col("_u.prd_end_dt")).otherwise(F.col("prd_end_dt")).alias("prd_end_dt"))
     return merged.unionByName(rows.where(F.col("prd_id").isNull()).select(*out))
+
+
+def _version_issues(versions: DataFrame, scope: str) -> DataFrame:
+    group = ["cat_id", "prd_key"]
+    order = [F.col("prd_start_dt").asc_nulls_last(), F.col("prd_id").asc_nulls_last()]
+    w = Window.partitionBy(*group).orderBy(*order)
+    nxt = (versions.withColumn("next_prd_id", F.lead("prd_id").over(w))
+                   .withColumn("next_start_dt", F.lead("prd_start_dt").over(w))
+                   .where(F.col("next_start_dt").isNotNull()))
+    issue = (F.when(F.col("prd_end_dt").isNull() | (F.col("prd_end_dt") >= F.col("next_start_dt")), F.lit("overlap"))
+              .when(F.col("prd_end_dt") < F.date_sub("next_start_dt", 1), F.lit("gap")))
+    return (nxt.withColumn("issue", issue).where(F.col("issue").isNotNull())
+               .select(F.lit(scope).alias("scope"), *group, "prd_id", "next_prd_id", "prd_start_dt", "prd_end_dt",
+                       "next_start_dt", "issue"))
+
+
+def product_version_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Consecutive product versions whose date ranges overlap or leave a gap,
+    in the silver history after one incremental run and in the per-load
+    replay, so the effect of closing versions across loads is visible."""
+    wh = fresh_warehouse(spark, sf_dir)
+    loads.load_silver_table(wh, "crm_prd_info")
+    history = loads.current_silver(wh, "crm_prd_info", silver.LoadOptions())
+    replay = product_versions_delta_scope(spark, sf_dir)
+    return _version_issues(history, "history").unionByName(_version_issues(replay, "delta"))

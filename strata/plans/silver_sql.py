@@ -344,3 +344,21 @@ LEFT JOIN upd u ON r.prd_id = u.prd_id
 UNION ALL
 SELECT prd_id, cat_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt, prd_end_dt FROM r WHERE prd_id IS NULL
 """)
+
+
+def _version_issues_sql(versions: str, scope: str) -> str:
+    return f"""
+SELECT '{scope}' AS scope, cat_id, prd_key, prd_id, next_prd_id, prd_start_dt, prd_end_dt, next_start_dt,
+       CASE WHEN prd_end_dt IS NULL OR prd_end_dt >= next_start_dt THEN 'overlap' ELSE 'gap' END AS issue
+FROM (
+    SELECT *, lead(prd_id) OVER w AS next_prd_id, lead(prd_start_dt) OVER w AS next_start_dt
+    FROM ({versions})
+    WINDOW w AS (PARTITION BY cat_id, prd_key ORDER BY prd_start_dt ASC NULLS LAST, prd_id ASC NULLS LAST)
+)
+WHERE next_start_dt IS NOT NULL
+  AND (prd_end_dt IS NULL OR prd_end_dt >= next_start_dt OR prd_end_dt < next_start_dt - 1)
+"""
+
+
+PRODUCT_VERSION_OVERLAPS_SQL = (_version_issues_sql(SILVER_PRODUCTS_INCREMENTAL_SQL, "history") + "\nUNION ALL\n"
+                                + _version_issues_sql(PRODUCT_VERSIONS_DELTA_SCOPE_SQL, "delta"))

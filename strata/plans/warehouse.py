@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -64,9 +64,17 @@ def new_tag() -> str:
 
 @dataclass
 class Warehouse:
+    """A warehouse root plus the seed tables it started from.
+
+    The control tables are small (one row per file, load or snapshot), so
+    their current state is collected once and kept until this object appends
+    to them again.
+    """
+
     spark: SparkSession
     root: str
     seed: TableSet
+    _control: dict = field(default_factory=dict, repr=False)
 
     # ------------------------------------------------------------ helpers
     def path(self, *parts: str) -> str:
@@ -80,6 +88,24 @@ class Warehouse:
 
     def _append(self, name: str, rows: DataFrame) -> None:
         rows.coalesce(1).write.mode("append").parquet(self.path("control", name))
+        self._control.clear()
+
+    def _batches_by_table(self) -> dict[str, list[str]]:
+        if "batches" not in self._control:
+            rows = (self.appended_ledger().where(F.col("batch_path").isNotNull())
+                    .select("table_name", "batch_path").distinct().collect())
+            found: dict[str, list[str]] = {}
+            for r in rows:
+                found.setdefault(r["table_name"], []).append(r["batch_path"])
+            self._control["batches"] = {k: sorted(v) for k, v in found.items()}
+        return self._control["batches"]
+
+    def _cursors(self) -> dict[str, tuple]:
+        if "cursors" not in self._control:
+            rows = self.watermarks().collect()
+            self._control["cursors"] = {r["table_name"]: (r["last_loaded_timestamp"], r["snapshot_path"], r["seq"])
+                                        for r in rows}
+        return self._control["cursors"]
 
     # ------------------------------------------------------------- ledger
     def appended_ledger(self) -> DataFrame:
@@ -105,10 +131,7 @@ class Warehouse:
 
     # ------------------------------------------------------------- bronze
     def batch_paths(self, table: str) -> list[str]:
-        rows = (self.appended_ledger()
-                .where((F.col("table_name") == f"bronze.{table}") & F.col("batch_path").isNotNull())
-                .select("batch_path").distinct().collect())
-        return sorted(r[0] for r in rows)
+        return list(self._batches_by_table().get(f"bronze.{table}", []))
 
     def bronze(self, table: str) -> DataFrame:
         """The seed bronze table plus every committed batch."""
@@ -149,11 +172,11 @@ class Warehouse:
         return latest_per_key(every, ["table_name"], [F.col("seq").desc()])
 
     def watermark_of(self, table: str) -> tuple[str | None, str | None]:
-        row = self.watermarks().where(F.col("table_name") == f"silver.{table}").first()
-        if row is None:
+        found = self._cursors().get(f"silver.{table}")
+        if found is None:
             return None, None
-        wm = row["last_loaded_timestamp"]
-        return (wm.isoformat(sep=" ") if wm is not None else None), row["snapshot_path"]
+        wm, snapshot, _ = found
+        return (wm.isoformat(sep=" ") if wm is not None else None), snapshot
 
     def own_cursor(self, table: str):
         """The newest cursor row this warehouse appended for a table, as
@@ -171,7 +194,7 @@ class Warehouse:
         """Write a silver snapshot, then advance the table's cursor to it."""
         target = self.path("silver", table, f"run-{tag}")
         rows.write.mode("errorifexists").parquet(target)
-        seq = self.next_seq(self.appended_watermarks())
+        seq = max((v[2] for v in self._cursors().values()), default=0) + 1
         mark = self.spark.createDataFrame(
             [(f"silver.{table}", last_loaded, updated_at, target, seq)],
             "table_name string, last_loaded_timestamp string, updated_at string, snapshot_path string, seq long")
@@ -218,3 +241,31 @@ class Warehouse:
 def open_warehouse(spark: SparkSession, root: str, seed_dir: str) -> Warehouse:
     return Warehouse(spark, root, TableSet(spark, seed_dir))
 
+
+
+def register_views(wh: Warehouse, opts=None) -> list[str]:
+    """Publish every table of the warehouse as a temporary view.
+
+    Bronze views are named after their tables (``crm_cust_info``), silver
+    views get a ``silver_`` prefix, gold views keep their names
+    (``dim_customers``, ``dim_products``, ``fact_sales``) and read the
+    newest published snapshot; the ledger and the cursors are
+    ``file_processing_log`` and ``etl_watermark``.  Views are lazy, so a
+    query over them is planned against the current files.
+    """
+    from strata.plans import loads, silver
+
+    opts = opts or silver.LoadOptions()
+    names = []
+    for table in FEEDS_BY_TABLE:
+        wh.bronze(table).createOrReplaceTempView(table)
+        loads.current_silver(wh, table, opts).createOrReplaceTempView(f"silver_{table}")
+        names += [table, f"silver_{table}"]
+    wh.ledger().createOrReplaceTempView("file_processing_log")
+    wh.watermarks().drop("seq").createOrReplaceTempView("etl_watermark")
+    names += ["file_processing_log", "etl_watermark"]
+    if wh.current_gold() is not None:
+        for name in GOLD_DDL:
+            wh.gold_table(name).createOrReplaceTempView(name)
+            names.append(name)
+    return names

@@ -188,3 +188,47 @@ def test_crash_before_ledger_then_retry_equals_clean_run(spark):
         assert ledger == {"cust_info_1.csv": 2, "cust_info_3.csv": 0}
         assert [r["reason"] for r in wh.quarantine().collect()] == ["type"]
     assert loads.load_bronze(crashed).log_ids == []
+
+
+def test_views_follow_the_newest_snapshots(spark):
+    from strata.plans.warehouse import register_views
+    folder = seed_folder(spark, {
+        "crm_cust_info": [cust(1, "CU1", "Ana", dt.date(2024, 1, 1), LOAD1)],
+        "etl_watermark": watermarks(crm_cust_info=LOAD1),
+    })
+    wh = warehouse(spark, folder)
+    names = register_views(wh)
+    assert "silver_crm_cust_info" in names and "dim_customers" not in names
+    assert spark.sql("SELECT count(*) FROM silver_crm_cust_info").first()[0] == 1
+    loads.refresh_gold(wh, loads.silver_tables(wh))
+    assert "dim_customers" in register_views(wh)
+    assert spark.sql("SELECT count(*) FROM dim_customers").first()[0] == 1
+
+
+def test_folder_of_real_files_loads_like_the_line_table(spark):
+    from strata.sources import files
+    landing_dir = tempfile.mkdtemp(prefix="strata-landing-", dir="/tmp")
+    header = "cid,cntry\r\n"
+    texts = {
+        "erp/LOC_A101_1.csv": header + "CU-1,DE\r\nCU-2, USA \r\n",
+        "erp/LOC_A101_2.csv": header + "CU-3,Overlong value value value value value value value \r\n",
+        "erp/LOC_A101_3.csv": "",
+        "erp/loc_a101_4.csv": header + "CU-4,DE\r\n",
+    }
+    import os
+    for rel, text in texts.items():
+        os.makedirs(os.path.dirname(os.path.join(landing_dir, rel)), exist_ok=True)
+        with open(os.path.join(landing_dir, rel), "w", newline="") as out:
+            out.write(text)
+    wh = warehouse(spark, seed_folder(spark, {}))
+    landed = files.list_landing(spark, landing_dir)
+    # Spark's file listing leaves zero-byte files out, so the empty drop is not seen.
+    assert sorted(r["file_name"] for r in landed.collect()) == ["LOC_A101_1.csv", "LOC_A101_2.csv",
+                                                                "loc_a101_4.csv"]
+    assert {r["source_system"] for r in landed.collect()} == {"ERP"}
+    run = loads.load_bronze(wh, landed=landed, read_lines=lambda paths: files.read_lines(spark, paths))
+    rows = sorted((r["cid"], r["cntry"], r["file_source"]) for r in wh.bronze("erp_loc_a101").collect())
+    assert rows == [("CU-1", "DE", "LOC_A101_1.csv"), ("CU-2", " USA ", "LOC_A101_1.csv")]
+    ledger = {r["file_name"]: r["rows_loaded"] for r in wh.appended_ledger().collect()}
+    assert ledger == {"LOC_A101_1.csv": 2}
+    assert run.rejected == [("bronze.erp_loc_a101", "LOC_A101_2.csv")]

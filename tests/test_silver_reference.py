@@ -40,3 +40,7 @@ def test_delta_scope_versions(spark, sf_mid):
 def test_delta_scope_versions_on_odd_rows(spark, odd_dir):
     assert_same(Q.product_versions_delta_scope(spark, odd_dir), duckdb_over(odd_dir),
                 S.PRODUCT_VERSIONS_DELTA_SCOPE_SQL)
+
+
+def test_version_overlaps(spark, sf_mid):
+    assert_same(Q.product_version_overlaps(spark, sf_mid), duckdb_over(sf_mid), S.PRODUCT_VERSION_OVERLAPS_SQL)
