@@ -241,8 +241,16 @@ def refresh_gold(wh: Warehouse, tables: gold.SilverTables, at: str = silver.DEFA
 
 
 def run_warehouse(wh: Warehouse, opts: silver.LoadOptions = silver.LoadOptions()) -> DataFrame:
-    """Bronze, then silver, then gold; gold only after all six silver tables succeed."""
+    """Bronze, then silver, then gold; gold only after all six silver tables succeed.
+
+    When no silver table changed and a gold snapshot exists, nothing is
+    rebuilt and the stored fact is returned, so a rerun with nothing new
+    leaves every table as it was.
+    """
     load_bronze(wh, opts.run_time)
-    load_silver(wh, opts)
+    results = load_silver(wh, opts)
+    latest = wh.latest_gold()
+    if latest is not None and not any(r.snapshot for r in results):
+        return wh.read_gold(latest, "fact_sales")
     return refresh_gold(wh, silver_tables(wh, opts), opts.run_time).table(wh.spark, "fact_sales")
 

@@ -223,6 +223,11 @@ class Warehouse:
         self._append("gold_snapshots", row.select("seq", "snapshot_path", "published",
                                                   F.col("at").cast("timestamp_ntz").alias("published_at")))
 
+    def latest_gold(self) -> str | None:
+        """The newest stored gold snapshot, published or not."""
+        row = self.gold_snapshots().orderBy(F.col("seq").desc()).select("snapshot_path").first()
+        return row[0] if row else None
+
     def current_gold(self) -> str | None:
         row = (self.gold_snapshots().where(F.col("published"))
                .orderBy(F.col("seq").desc()).select("snapshot_path").first())

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import loads, silver
+from strata.plans import gold, loads, silver
 from strata.plans.bronze_queries import fresh_warehouse
-from strata.plans.gold_queries import initial_silver
+from strata.plans.gold_queries import initial_model, initial_silver
 from strata.plans.warehouse import new_tag
 from strata.sources import feeds as FD
 
@@ -104,3 +104,34 @@ def silver_replay_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     df = spark.createDataFrame(rows, "table_name string, load_time string, silver_rows long")
     return df.select("table_name", F.col("load_time").cast("timestamp_ntz").alias("ingestion_timestamp"),
                      "silver_rows")
+
+
+def _keys_by_id(model, entity: str) -> DataFrame:
+    dim, id_col, key_col = ((model.dim_customers.df, "customer_id", "customer_key") if entity == "customer"
+                            else (model.dim_products.df, "product_id", "product_key"))
+    return (dim.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("business_id"))
+               .agg(F.min(key_col).alias("key")))
+
+
+def surrogate_key_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Surrogate keys per customer and product id in the gold model of the
+    first silver load against the model after an end-to-end run over the new
+    files: keys are renumbered on every rebuild, so stored facts and later
+    dimensions disagree for every id marked 'moved'."""
+    before = initial_model(spark, sf_dir)
+    wh = fresh_warehouse(spark, sf_dir)
+    loads.load_bronze(wh)
+    loads.load_silver(wh)
+    after = gold.build_model(loads.silver_tables(wh))
+    frames = []
+    for entity in ("customer", "product"):
+        b = _keys_by_id(before, entity).withColumnRenamed("key", "key_before")
+        a = _keys_by_id(after, entity).withColumnRenamed("key", "key_after")
+        joined = b.join(a, "business_id", "full")
+        change = (F.when(F.col("key_before").isNull(), F.lit("new"))
+                   .when(F.col("key_after").isNull(), F.lit("gone"))
+                   .when(F.col("key_before") == F.col("key_after"), F.lit("same"))
+                   .otherwise(F.lit("moved")))
+        frames.append(joined.select(F.lit(entity).alias("entity"), "business_id", "key_before", "key_after",
+                                    change.alias("change")))
+    return frames[0].unionByName(frames[1])

@@ -24,5 +24,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference(spark, sf_mid, query, sql):
+def test_matches_reference_sql(spark, sf_mid, query, sql):
     assert_same(query(spark, sf_mid), duckdb_over(sf_mid), sql)

@@ -35,5 +35,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference(spark, sf_small, query, sql):
+def test_matches_reference_sql(spark, sf_small, query, sql):
     assert_same(query(spark, sf_small), duckdb_over(sf_small), sql)
