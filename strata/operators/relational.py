@@ -125,16 +125,16 @@ def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str], update_cols
         delta_rows = delta.count()
     if delta_rows == 0:
         return target
-    d = delta.select(*[F.col(c).alias(f"_d_{c}") for c in cols]).withColumn("_in_d", F.lit(True))
-    cond = [target[k] == d[f"_d_{k}"] for k in keys]
-
-    if delta_rows <= max_broadcast_rows:
+    small = delta_rows <= max_broadcast_rows
+    if small:
         # The reduced delta feeds three joins; materialize it once in the
         # checkpoint folder instead of recomputing it from bronze each time.
         checkpoint_dir(delta.sparkSession)
         delta = delta.checkpoint(eager=True)
-        d = delta.select(*[F.col(c).alias(f"_d_{c}") for c in cols]).withColumn("_in_d", F.lit(True))
-        cond = [target[k] == d[f"_d_{k}"] for k in keys]
+    d = delta.select(*[F.col(c).alias(f"_d_{c}") for c in cols]).withColumn("_in_d", F.lit(True))
+    cond = [target[k] == d[f"_d_{k}"] for k in keys]
+
+    if small:
         joined = target.join(F.broadcast(d), cond, "left")
         hit = F.coalesce(F.col("_in_d"), F.lit(False))
         updated = joined.select(*[
