@@ -132,7 +132,17 @@ def bronze_batch_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The file ledger, newest first, with each load's duration in seconds."""
     ledger = TableSet(spark, sf_dir)["file_processing_log"]
-    duration = (F.unix_micros(F.col("completed_at").cast("timestamp"))
-                - F.unix_micros(F.col("started_at").cast("timestamp"))) / F.lit(1_000_000.0)
+    # Wall-clock difference of the two NTZ stamps, whatever the session time zone.
+    duration = F.timestamp_diff("MICROSECOND", "started_at", "completed_at") / F.lit(1_000_000.0)
     return (ledger.withColumn("duration_seconds", duration.cast("double"))
                   .orderBy(F.col("started_at").desc_nulls_last(), F.col("log_id").desc_nulls_last()))
+
+
+def quarantine_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the bronze load and summarize its quarantine: per bronze table and
+    first failing rule, the rejected files and bad lines."""
+    wh = fresh_warehouse(spark, sf_dir)
+    loads.load_bronze(wh)
+    return wh.quarantine().groupBy("table_name", "reason").agg(
+        F.count_distinct("file_name").alias("rejected_files"),
+        F.count(F.lit(1)).alias("bad_lines"))

@@ -147,3 +147,9 @@ LOAD_HISTORY_SQL = """
 SELECT *, epoch(completed_at) - epoch(started_at) AS duration_seconds
 FROM file_processing_log ORDER BY started_at DESC, log_id DESC
 """
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT table_name, reason, count(DISTINCT file_name) AS rejected_files, count(*) AS bad_lines
+FROM ({REJECTED_FEED_ROWS_SQL})
+GROUP BY table_name, reason
+"""

@@ -20,6 +20,7 @@ CASES = [
     (B.ingest_px_cat_g1v2, S.INGEST_PX_CAT_G1V2_SQL),
     (B.bronze_batch_counts, S.BRONZE_BATCH_COUNTS_SQL),
     (B.load_history, S.LOAD_HISTORY_SQL),
+    (B.quarantine_summary, S.QUARANTINE_SUMMARY_SQL),
 ]
 
 
