@@ -225,7 +225,7 @@ class UpsertSpec:
     table: str
     keys: tuple[str, ...]
     update_cols: tuple[str, ...]
-    delta_rows: Callable[[DataFrame, LoadOptions], DataFrame]
+    reduce_delta: Callable[[DataFrame, LoadOptions], DataFrame]  # bronze delta to one row per key
 
 
 UPSERT_SPECS = {
@@ -246,10 +246,14 @@ UPSERT_SPECS = {
 
 def upsert_delta(table: str, target: DataFrame, bronze_delta: DataFrame,
                  opts: LoadOptions = LoadOptions(), delta_rows: int | None = None) -> DataFrame:
-    """Apply one bronze delta to a silver table's state."""
+    """Apply one bronze delta to a silver table's state.
+
+    ``delta_rows`` is an upper bound of the reduced delta's size (such as the
+    bronze delta's row count), used to pick the merge strategy.
+    """
     spec = UPSERT_SPECS[table]
     cols = SILVER_COLUMNS[table]
-    delta = spec.delta_rows(bronze_delta, opts).withColumn("dwh_create_date", opts.stamp).select(*cols)
+    delta = spec.reduce_delta(bronze_delta, opts).withColumn("dwh_create_date", opts.stamp).select(*cols)
     if table != "crm_prd_info":
         return upsert(target.select(*cols), delta, spec.keys, spec.update_cols, "dwh_create_date",
                       opts.stamp, delta_rows=delta_rows)

@@ -18,11 +18,18 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings that only take effect when the context starts: remove checkpoint
+# files once the DataFrames that wrote them are garbage-collected.
+STARTUP_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def build_session(master: str = "local[*]", app_name: str = "strata",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**STARTUP_CONF, **RECOMMENDED_CONF}.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -40,5 +40,5 @@ def sf_mid() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(data_root(), "..", "odd") if not os.path.isdir(os.path.join(data_root(), "odd")) \
-        else os.path.join(data_root(), "odd")
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
