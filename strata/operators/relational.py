@@ -115,9 +115,13 @@ def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str], update_cols
     match stay as they are.  Nothing is deleted.  ``delta`` must hold at most
     one row per non-NULL key.
 
-    A small delta (checked by row count) is broadcast: the target is scanned
-    but never shuffled, and the matched keys found in that scan decide the
-    inserts.  A large delta uses one full outer join with presence flags.
+    The plan is a left join of the target to the delta plus an anti join of
+    the delta against the target keys that matched, never a full outer join:
+    adaptive execution can split a hot target key (or the NULL keys) only on
+    the preserved side of an outer join.  A delta whose row count (or the
+    given upper bound ``delta_rows``) is small is materialized once and
+    broadcast, so the target is scanned but never shuffled; a large one
+    shuffles both sides on the keys.
     """
     cols = target.columns
     delta = delta.select(*cols)
@@ -131,34 +135,21 @@ def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str], update_cols
         # checkpoint folder instead of recomputing it from bronze each time.
         checkpoint_dir(delta.sparkSession)
         delta = delta.checkpoint(eager=True)
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     d = delta.select(*[F.col(c).alias(f"_d_{c}") for c in cols]).withColumn("_in_d", F.lit(True))
     cond = [target[k] == d[f"_d_{k}"] for k in keys]
-
-    if small:
-        joined = target.join(F.broadcast(d), cond, "left")
-        hit = F.coalesce(F.col("_in_d"), F.lit(False))
-        updated = joined.select(*[
-            F.when(hit, stamp).otherwise(F.col(c)).alias(c) if c == stamp_col else
-            F.when(hit, F.col(f"_d_{c}")).otherwise(F.col(c)).alias(c) if c in update_cols else
-            F.col(c)
-            for c in cols
-        ])
-        matched = (target.select(*keys)
-                         .join(F.broadcast(delta.select(*keys)), list(keys), "left_semi")
-                         .distinct())
-        inserts = delta.join(F.broadcast(matched), list(keys), "left_anti")
-        return updated.unionByName(inserts.withColumn(stamp_col, stamp).select(*cols))
-
-    t = target.withColumn("_in_t", F.lit(True))
-    joined = t.join(d, cond, "full")
-    in_t = F.coalesce(F.col("_in_t"), F.lit(False))
-    in_d = F.coalesce(F.col("_in_d"), F.lit(False))
-    out = []
-    for c in cols:
-        if c == stamp_col:
-            out.append(F.when(in_d, stamp).otherwise(F.col(c)).alias(c))
-        elif c in update_cols:
-            out.append(F.when(in_d, F.col(f"_d_{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.when(in_t, F.col(c)).otherwise(F.col(f"_d_{c}")).alias(c))
-    return joined.select(*out)
+    joined = target.join(side(d), cond, "left")
+    hit = F.coalesce(F.col("_in_d"), F.lit(False))
+    updated = joined.select(*[
+        F.when(hit, stamp).otherwise(F.col(c)).alias(c) if c == stamp_col else
+        F.when(hit, F.col(f"_d_{c}")).otherwise(F.col(c)).alias(c) if c in update_cols else
+        F.col(c)
+        for c in cols
+    ])
+    # Matched keys are at most one per delta row, so they are as small as the delta.
+    matched = target.select(*keys).join(side(delta.select(*keys)), list(keys), "left_semi").distinct()
+    inserts = delta.join(side(matched), list(keys), "left_anti")
+    return updated.unionByName(inserts.withColumn(stamp_col, stamp).select(*cols))
