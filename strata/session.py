@@ -49,9 +49,9 @@ def apply_conf(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` (or the directory set on the context) and
-    fails when neither is set, because a machine-local fallback would not
-    survive the loss of an executor.
+    Reads ``spark.checkpoint.dir`` (or the directory set on the context).
+    Where neither is set, a folder in the warehouse directory serves, which
+    all executors share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -59,7 +59,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
