@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import packed, utf8
@@ -36,6 +36,7 @@ FIELDS = np.uint64(0x5555555555555555)  # the low bit of each 2-bit field
 MARGIN = 0.15  # four standard errors of the estimate at 0.8
 BLOCK_SHINGLES = 4_000_000  # most shingles that one family task holds, but for a single larger document
 REMEMBERED_WORDS = 1_000_000
+FILTER_BITS = 1 << 24  # of the filter that keeps most documents without a partner out of the shuffle; 2 MB
 
 _draw = np.random.default_rng(7)
 FACTORS = _draw.integers(0, 2**32, MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -117,20 +118,36 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
         sign, "doc_id long, n_shingles long, set_key binary, bits binary, bands array<long>")
 
 
-def with_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Replace ``text`` by its shingle set as bytes."""
-    kept = [c for c in docs.columns if c != "text"]
-    schema = docs.select(*kept, F.lit(b"").alias("shingles")).schema
+def _slot(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """One bit for each hash slot that a document of ``ids`` falls in; its size is fixed."""
+    place = _slot("doc_id") + 1
+    maps = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for row in maps.collect():
+        bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
+def shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """(doc_id, shingles as bytes) of the wanted documents and of few others that share their slots."""
+    flags = docs.sparkSession.sparkContext.broadcast(id_filter(wanted))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
+            slots = batch["slot"].to_numpy()
+            batch = batch.filter(pa.array((flags.value[slots >> 3] >> (slots & 7) & 1).astype(bool)))
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
                 sets = pa.array([shingles(t, size, hashes).tobytes() for t in utf8(part["text"])], pa.binary())
-                yield pa.RecordBatch.from_arrays([*[part[c] for c in kept], sets], [*kept, "shingles"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], sets], ["doc_id", "shingles"])
 
-    return docs.select(*kept, "text").mapInArrow(convert, schema)
+    known = docs.where("doc_id is not null").select("doc_id", "text", _slot("doc_id").alias("slot"))
+    return known.mapInArrow(convert, "doc_id long, shingles binary")
 
 
 def confirmed_links(ids: np.ndarray, bits: np.ndarray, sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
@@ -178,7 +195,8 @@ def linked(representatives: DataFrame, docs: DataFrame, size: int, similarity: f
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("doc_id", F.struct("family", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).alias("task")))
     wanted = dealt.groupBy("doc_id").agg(F.collect_list("task").alias("tasks"))
-    members = with_sets(docs.select("doc_id", "text").join(wanted, "doc_id"), size).join(representatives.select("doc_id", "bits"), "doc_id")
+    wanted = staged(wanted, "family-members")
+    members = shingle_sets(docs, wanted, size).join(wanted, "doc_id").join(representatives.select("doc_id", "bits"), "doc_id")
 
     def link(table: pa.Table) -> pa.Table:
         bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(table), -1)
