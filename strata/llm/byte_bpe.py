@@ -14,6 +14,7 @@ import hashlib
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -35,8 +36,16 @@ class Vocabulary:
 
     def __init__(self, ranks: bytes):
         pairs = (line.split() for line in ranks.splitlines() if line)
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens={},
-                                          mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens={}, mergeable_ranks=self.ranks)
+        self.token = {rank: token for token, rank in self.ranks.items()}
+        self.digits = {rank: str(rank) for rank in self.token}
+
+    def encode(self, text: str | None) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text or "", disallowed_special=()).astype(np.int32)
+
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.token.__getitem__, ids))
 
 
 @cache
@@ -61,11 +70,13 @@ def _encoded(pieces: DataFrame, name: str) -> DataFrame:
     keys = [c for c in pieces.columns if c != "text"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _vocabulary(name).encoding
+        vocabulary = _vocabulary(name)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                ids = pa.array([encoding.encode_ordinary(t or "") for t in part["text"].to_pylist()], pa.list_(pa.int32()))
+                found = [vocabulary.encode(t) for t in part["text"].to_pylist()]
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found) if found else [], pa.int32()))
                 yield pa.RecordBatch.from_arrays([*[part[c] for c in keys], ids], [*keys, "ids"])
 
     return pieces.select(*keys, "text").mapInArrow(encode, pieces.select(*keys, F.array(F.lit(0)).alias("ids")).schema)
@@ -130,28 +141,41 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     keys = [c for c in encoded.columns if c != "ids"]
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _vocabulary(name).encoding
+        vocabulary = _vocabulary(name)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                out = pa.array([encoding.decode_bytes(ids or []) for ids in part["ids"].to_pylist()], pa.binary())
+                out = pa.array([vocabulary.decode(ids) for ids in _lists(part["ids"])], pa.binary())
                 yield pa.RecordBatch.from_arrays([*[part[c] for c in keys], out], [*keys, "bytes"])
 
     return encoded.select(*keys, "ids").mapInArrow(join, encoded.select(*keys, F.lit(b"").alias("bytes")).schema)
 
 
-def digests(encoded: DataFrame) -> DataFrame:
-    """``n_tokens`` and ``ids_sha256`` (of the decimal ids joined by spaces) in place of ``ids``."""
+def _lists(column: pa.ListArray) -> Iterator[list[int]]:
+    """The rows of a list column; nulls are empty."""
+    values, ends = column.values.to_numpy(), column.offsets.to_numpy()
+    for low, high in zip(ends, ends[1:]):
+        yield values[low:high].tolist()
+
+
+def digests(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """Decode and reduce ``ids`` to ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
+
+    The first digest is of the decimal ids joined by spaces, the second of the
+    decoded bytes.
+    """
+    name = share_file(encoded, ranks_path)
     keys = [c for c in encoded.columns if c != "ids"]
-    schema = encoded.select(*keys, "ids", F.lit(0).cast("long").alias("n_tokens"), F.lit("").alias("ids_sha256")).schema
+    names = [*keys, "n_tokens", "ids_sha256", "decoded_sha256"]
+    schema = encoded.select(*keys, F.lit(0).cast("long").alias("n_tokens"), F.lit("").alias("ids_sha256"), F.lit("").alias("decoded_sha256")).schema
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = _vocabulary(name)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                ids = part["ids"].to_pylist()
-                sums = [hashlib.sha256(" ".join(map(str, x)).encode()).hexdigest() for x in ids]
-                yield pa.RecordBatch.from_arrays([*[part[c] for c in keys], part["ids"], pa.array([len(x) for x in ids], pa.int64()), pa.array(sums)],
-                                                 [*keys, "ids", "n_tokens", "ids_sha256"])
+                rows = [(len(ids), hashlib.sha256(" ".join(map(vocabulary.digits.__getitem__, ids)).encode()).hexdigest(),
+                         hashlib.sha256(vocabulary.decode(ids)).hexdigest()) for ids in _lists(part["ids"])]
+                yield pa.RecordBatch.from_arrays([*[part[c] for c in keys], *map(pa.array, zip(*rows))], names)
 
     return encoded.select(*keys, "ids").mapInArrow(digest, schema)

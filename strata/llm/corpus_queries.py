@@ -37,8 +37,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.digests(byte_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks))
-    return byte_bpe.decode(encoded, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
+    return byte_bpe.digests(byte_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks), ranks)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,27 +52,23 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 def similar_keys(firsts: DataFrame, docs: DataFrame, min_similarity: float, min_words: int) -> DataFrame:
     """Confirmed links (key, leader) between distinct lines.
 
-    In each bucket of equal blocks all lines are held against the smallest
-    key; those that do not match it form the bucket of the next round, until
-    no bucket has two lines.  A bucket of near copies thus costs one
-    comparison a line, never all pairs.
+    In each bucket of equal blocks all lines are first held against the
+    smallest key.  Only lines that do not match it are then held against the
+    whole bucket, so a group of near copies costs one comparison a line.
     """
     block = [F.shiftrightunsigned("simhash", at).bitwiseAND(F.lit((1 << n) - 1)) for at, n in BLOCKS]
     tables = [F.xxhash64(F.lit(i), block[a], block[b]) for i, (a, b) in enumerate(combinations(range(len(BLOCKS)), 2))]
     long_enough = firsts.where(F.col("n_words") >= min_words)
     rows = long_enough.select("key", "simhash", F.explode(F.array(*tables)).alias("bucket"))
-    links = None
-    while True:
-        leaders = rows.groupBy("bucket").agg(F.min("key").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-        held = rows.join(leaders, "bucket").where("key != leader")
-        codes = long_enough.select(F.col("key").alias("leader"), F.col("simhash").alias("leader_hash"))
-        held = held.join(codes, "leader").withColumn("near", F.bit_count(F.col("simhash").bitwiseXOR(F.col("leader_hash"))) <= MAX_BITS)
-        held = staged(held, "line-buckets")
-        near = held.where("near").select("key", "leader").distinct()
-        links = near if links is None else links.unionByName(near)
-        rows = held.where("not near").select("key", "simhash", "bucket")
-        if rows.groupBy("bucket").count().where("count > 1").isEmpty():
-            break
+    leaders = rows.groupBy("bucket").agg(F.min(F.struct("key", "simhash")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    apart = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+    held = staged(rows.join(leaders, "bucket").select("bucket", "key", "simhash", F.col("first.key").alias("leader"),
+                                                      (apart("simhash", "first.simhash") <= MAX_BITS).alias("near")), "line-buckets")
+    others = held.select("bucket", F.col("key").alias("leader"), F.col("simhash").alias("other"))
+    rest = held.where("not near").select("bucket", "key", "simhash").join(others, "bucket").where(
+        (F.col("key") != F.col("leader")) & (apart("simhash", "other") <= MAX_BITS))
+    links = held.where("near and key != leader").select("key", "leader").unionByName(
+        rest.select(F.greatest("key", "leader").alias("key"), F.least("key", "leader").alias("leader")))
     links = staged(links.distinct(), "line-candidates")
     named = links.select(F.explode(F.array("key", "leader")).alias("key")).distinct().join(firsts, "key")
     places = named.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "key")).alias("wanted"))

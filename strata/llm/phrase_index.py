@@ -29,10 +29,11 @@ QUERY_BYTES = 16 << 20  # phrases are sent to the index in groups of at most so
 # digits, lower-case letters and everything beyond ASCII belong to words; A-Z are lowered; the rest separates
 LOWERED = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
+# Lists of numbers are stored as the bytes of their arrays, and the terms, which have no spaces, joined by spaces: Spark
+# then moves a few large values instead of millions of list elements.
 SHARD = pa.schema([("shard", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_ends", pa.list_(pa.int64())),
-                   ("terms", pa.list_(pa.binary())), ("term_ends", pa.list_(pa.int64())), ("positions", pa.list_(pa.int32()))])
-SHARD_DDL = ("shard long, doc_ids array<long>, doc_ends array<long>, terms array<binary>, "
-             "term_ends array<long>, positions array<int>")
+                   ("terms", pa.binary()), ("term_ends", pa.binary()), ("positions", pa.binary())])
+SHARD_DDL = "shard long, doc_ids array<long>, doc_ends array<long>, terms binary, term_ends binary, positions binary"
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -45,6 +46,14 @@ class _Numbers(dict):
         return value
 
 
+def by_term(terms: np.ndarray) -> np.ndarray:
+    """Positions in the order of their term numbers; numpy sorts 16-bit numbers in linear time."""
+    order = np.argsort(terms.astype(np.uint16), kind="stable")
+    if len(terms) and terms.max() >= 1 << 16:
+        order = order[np.argsort((terms >> 16).astype(np.uint16)[order], kind="stable")]
+    return order.astype(np.int32)
+
+
 def build_index(docs: DataFrame) -> DataFrame:
     """The stored index of all words of all documents; null texts have no words."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,8 +62,9 @@ def build_index(docs: DataFrame) -> DataFrame:
 
         def flush() -> pa.RecordBatch:
             flat = np.concatenate(parts)
-            positions = np.argsort(flat, kind="stable").astype(np.int32)
-            row = [shard, ids, ends, list(numbers), np.cumsum(np.bincount(flat, minlength=len(numbers))), positions]
+            positions = by_term(flat)
+            term_ends = np.cumsum(np.bincount(flat, minlength=len(numbers)))
+            row = [shard, ids, ends, b" ".join(numbers), term_ends.tobytes(), positions.tobytes()]
             return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, SHARD)], schema=SHARD)
 
         for batch in batches:
@@ -116,10 +126,10 @@ def search(index: DataFrame, items: list[tuple[str | None, bytes]], length: int,
         vocabulary, windows = query.value
         for batch in batches:
             for r in range(len(batch)):
-                own = {c: batch[c][r].values for c in ("doc_ends", "terms", "term_ends", "positions")}
-                doc_ends, positions = own["doc_ends"].to_numpy(), own["positions"].to_numpy()
-                ends = np.concatenate([[0], own["term_ends"].to_numpy()])
-                known = pc.index_in(vocabulary, value_set=own["terms"]).to_pylist()
+                terms, term_ends, places = (batch[c][r].as_py() for c in ("terms", "term_ends", "positions"))
+                doc_ends, positions = batch["doc_ends"][r].values.to_numpy(), np.frombuffer(places, np.int32)
+                ends = np.concatenate([[0], np.frombuffer(term_ends, np.int64)])
+                known = pc.index_in(vocabulary, value_set=pa.array(terms.split(), pa.binary())).to_pylist()
                 lists = [None if k is None else positions[ends[k]:ends[k + 1]] for k in known]
                 found: dict[tuple, list[np.ndarray]] = {}
                 for phrase, names in windows:

@@ -30,6 +30,7 @@ COST = 1.0  # what every further word of a passage has to make up for
 SAMPLE = 10_000  # labelled documents of each class that the model is fitted on, at most
 VOCABULARY = 50_000  # words, and stems, with the highest scores that the model keeps, at most
 STEM_PRIOR, WORD_PRIOR = 10.0, 5.0  # weights of the priors, in words seen
+REMEMBERED = 300_000  # words whose score a task keeps
 SIGNIFICANT = 0.05  # expected number of chance passages of that sum in a text
 
 
@@ -45,7 +46,7 @@ class ToxicityModel:
     def score(self, word: str) -> float:
         found = self.known.get(word)
         if found is None:
-            if len(self.known) > 1_000_000:
+            if len(self.known) > REMEMBERED:
                 self.known.clear()
             found = self.known[word] = self.words.get(word, self.stems.get(word[:STEM], -COST))
         return found
