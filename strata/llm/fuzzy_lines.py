@@ -19,6 +19,7 @@ from strata.llm.staging import staged
 
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]  # first bit, number of bits
 MAX_BITS = 3
+LEADER_ROUNDS = 4
 LANES = 16  # word counts per hash bit are summed in 16-bit lanes, four to a long
 
 
@@ -52,23 +53,32 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 def similar_keys(firsts: DataFrame, docs: DataFrame, min_similarity: float, min_words: int) -> DataFrame:
     """Confirmed links (key, leader) between distinct lines.
 
-    In each bucket of equal blocks all lines are first held against the
-    smallest key.  Only lines that do not match it are then held against the
-    whole bucket, so a group of near copies costs one comparison a line.
+    In each bucket of equal blocks all lines are held against the smallest
+    key, those that do not match it against the smallest of them, and so on
+    for a few rounds.  The leaders found on the way and what no leader matched
+    are then held against the whole bucket.  So a group of near copies costs a
+    few comparisons a line, never all pairs.
     """
     block = [F.shiftrightunsigned("simhash", at).bitwiseAND(F.lit((1 << n) - 1)) for at, n in BLOCKS]
     tables = [F.xxhash64(F.lit(i), block[a], block[b]) for i, (a, b) in enumerate(combinations(range(len(BLOCKS)), 2))]
     long_enough = firsts.where(F.col("n_words") >= min_words)
     rows = long_enough.select("key", "simhash", F.explode(F.array(*tables)).alias("bucket"))
-    leaders = rows.groupBy("bucket").agg(F.min(F.struct("key", "simhash")).alias("first"), F.count("*").alias("n")).where("n > 1")
     apart = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
-    held = staged(rows.join(leaders, "bucket").select("bucket", "key", "simhash", F.col("first.key").alias("leader"),
-                                                      (apart("simhash", "first.simhash") <= MAX_BITS).alias("near")), "line-buckets")
-    others = held.select("bucket", F.col("key").alias("leader"), F.col("simhash").alias("other"))
-    rest = held.where("not near").select("bucket", "key", "simhash").join(others, "bucket").where(
-        (F.col("key") != F.col("leader")) & (apart("simhash", "other") <= MAX_BITS))
-    links = held.where("near and key != leader").select("key", "leader").unionByName(
-        rest.select(F.greatest("key", "leader").alias("key"), F.least("key", "leader").alias("leader")))
+    links, alone, bucket = None, None, None
+    for _ in range(LEADER_ROUNDS):
+        leaders = rows.groupBy("bucket").agg(F.min(F.struct("key", "simhash")).alias("first"), F.count("*").alias("n")).where("n > 1")
+        held = staged(rows.join(leaders, "bucket").select("bucket", "key", "simhash", F.col("first.key").alias("leader"),
+                                                          (apart("simhash", "first.simhash") <= MAX_BITS).alias("near")), "line-buckets")
+        bucket = held if bucket is None else bucket
+        near = held.where("near and key != leader").select("key", "leader")
+        links = near if links is None else links.unionByName(near)
+        if alone is not None:
+            alone = alone.unionByName(held.where("key = leader").select("bucket", "key", "simhash"))
+        rows = held.where("not near").select("bucket", "key", "simhash")
+        alone = rows.limit(0) if alone is None else alone
+    others = bucket.select("bucket", F.col("key").alias("leader"), F.col("simhash").alias("other"))
+    rest = alone.unionByName(rows).join(others, "bucket").where((F.col("key") != F.col("leader")) & (apart("simhash", "other") <= MAX_BITS))
+    links = links.unionByName(rest.select(F.greatest("key", "leader").alias("key"), F.least("key", "leader").alias("leader")))
     links = staged(links.distinct(), "line-candidates")
     named = links.select(F.explode(F.array("key", "leader")).alias("key")).distinct().join(firsts, "key")
     places = named.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "key")).alias("wanted"))
