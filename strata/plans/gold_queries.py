@@ -118,8 +118,8 @@ def fulfilment_times(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_products_by_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = initial_model(spark, sf_dir)
-    joined = gold.star(model, [], ["product_number", "product_name"])
-    return A.top_by_sales(joined, 10)
+    products = model.dim_products.df.select("product_key", "product_number", "product_name")
+    return A.top_by_sales(model.fact_sales.join(products, "product_key"), 10)
 
 
 def approx_customers_per_month(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -154,12 +154,12 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS order
 FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1
 """)
 
-TOP_PRODUCTS_BY_SALES_SQL = over_star("""
+TOP_PRODUCTS_BY_SALES_SQL = over_gold("""
 SELECT CAST(row_number() OVER (ORDER BY total_sales DESC NULLS LAST, product_number ASC NULLS LAST) AS INTEGER)
            AS rank, product_number, product_name, total_sales,
-       total_sales / (SELECT CAST(sum(sales_amount) AS DOUBLE) FROM star) AS share
+       total_sales / (SELECT CAST(sum(sales_amount) AS DOUBLE) FROM fact_sales JOIN dim_products USING (product_key)) AS share
 FROM (SELECT product_number, min(product_name) AS product_name, CAST(sum(sales_amount) AS BIGINT) AS total_sales
-      FROM star GROUP BY product_number)
+      FROM fact_sales JOIN dim_products USING (product_key) GROUP BY product_number)
 ORDER BY rank LIMIT 10
 """)
 

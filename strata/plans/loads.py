@@ -68,10 +68,14 @@ def load_bronze(wh: Warehouse, run_time: str = silver.DEFAULT_RUN_TIME, feeds: t
     ``sources.files.list_landing`` and ``sources.files.read_lines`` to load a
     folder of real files.  ``fail_before_ledger`` names a bronze table
     after whose batch the run stops, before any ledger row, to exercise
-    recovery.
+    recovery.  Silver tells loads apart by their time, so a run whose time is
+    not after that of an earlier load is stamped one second after it.
     """
     run = BronzeRun(new_tag())
     spark = wh.spark
+    newest = wh.appended_ledger().agg(F.max("ingestion_timestamp")).first()[0]
+    if newest is not None and _ts(run_time) <= newest:
+        run_time = (newest + dt.timedelta(seconds=1)).strftime("%Y-%m-%d %H:%M:%S")
     landed = wh.seed["landed_files"] if landed is None else landed
     listing = landing.candidate_files(landed, wh.ledger(), feeds).collect()  # one row per new file
     if not listing:
@@ -228,13 +232,14 @@ def refresh_gold(wh: Warehouse, tables: gold.SilverTables, at: str = silver.DEFA
 
     Readers keep the previous published snapshot when the check fails.
     """
+    silver_seq = wh.silver_seq()
     model = gold.build_model(tables)
     snapshot = wh.write_gold(model.tables(), new_tag())
     stored = {name: wh.read_gold(snapshot, name) for name in ("dim_customers", "dim_products", "fact_sales")}
     published = fact_grain_is_unique(stored["fact_sales"])
     if fail_before_publish:
         raise InjectedFailure("stopped before publishing the gold snapshot")
-    wh.publish_gold(snapshot, published, at)
+    wh.publish_gold(snapshot, published, at, silver_seq)
     counts = [(name, df.count(), published) for name, df in stored.items()]
     return GoldRefresh(snapshot, published,
                        wh.spark.createDataFrame(counts, "table_name string, row_count long, published boolean"))
@@ -243,14 +248,14 @@ def refresh_gold(wh: Warehouse, tables: gold.SilverTables, at: str = silver.DEFA
 def run_warehouse(wh: Warehouse, opts: silver.LoadOptions = silver.LoadOptions()) -> DataFrame:
     """Bronze, then silver, then gold; gold only after all six silver tables succeed.
 
-    When no silver table changed and a gold snapshot exists, nothing is
-    rebuilt and the stored fact is returned, so a rerun with nothing new
-    leaves every table as it was.
+    When the newest gold snapshot was built from the current silver tables,
+    nothing is rebuilt and the stored fact is returned, so a rerun with
+    nothing new leaves every table as it was.  A run that stopped between
+    silver and gold is made up for by the next one.
     """
     load_bronze(wh, opts.run_time)
-    results = load_silver(wh, opts)
-    latest = wh.latest_gold()
-    if latest is not None and not any(r.snapshot for r in results):
-        return wh.read_gold(latest, "fact_sales")
+    load_silver(wh, opts)
+    if wh.gold_is_current():
+        return wh.read_gold(wh.latest_gold(), "fact_sales")
     return refresh_gold(wh, silver_tables(wh, opts), opts.run_time).table(wh.spark, "fact_sales")
 

@@ -26,8 +26,8 @@ def gender_source_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("pairs"))
                   .select("crm_gender", "erp_gender", C.prefer("crm_gender", "erp_gender").alias("resolved"),
                           "pairs",
-                          (F.col("crm_gender").isin(*decoded) & F.col("erp_gender").isin(*decoded)
-                           & (F.col("crm_gender") != F.col("erp_gender"))).alias("conflict")))
+                          F.coalesce(F.col("crm_gender").isin(*decoded) & F.col("erp_gender").isin(*decoded)
+                                     & (F.col("crm_gender") != F.col("erp_gender")), F.lit(False)).alias("conflict")))
 
 
 def products_without_category(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ GENDER_SOURCE_CONFLICTS_SQL = with_ctes(FIRST_LOAD_CTES, """
 SELECT crm_gender, erp_gender,
        CASE WHEN crm_gender <> 'n/a' THEN crm_gender ELSE coalesce(erp_gender, 'n/a') END AS resolved,
        count(*) AS pairs,
-       crm_gender IN ('Female', 'Male') AND erp_gender IN ('Female', 'Male') AND crm_gender <> erp_gender AS conflict
+       coalesce(crm_gender IN ('Female', 'Male') AND erp_gender IN ('Female', 'Male') AND crm_gender <> erp_gender, false)
+           AS conflict
 FROM (SELECT ci.cst_gndr AS crm_gender, ca.gen AS erp_gender FROM ci LEFT JOIN ca ON ci.cst_key = ca.cid)
 GROUP BY crm_gender, erp_gender
 """)

@@ -55,6 +55,7 @@ WATERMARK_SCHEMA = T.StructType([
 GOLD_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("snapshot_path", T.StringType()),
     T.StructField("published", T.BooleanType()), T.StructField("published_at", T.TimestampNTZType()),
+    T.StructField("silver_seq", T.LongType()),
 ])
 
 
@@ -216,12 +217,21 @@ class Warehouse:
             df.write.mode("errorifexists").parquet(f"{target}/{name}")
         return target
 
-    def publish_gold(self, snapshot_path: str, published: bool, at: str) -> None:
+    def silver_seq(self) -> int:
+        """Number of the newest silver commit; 0 if this warehouse has none."""
+        return max((v[2] for v in self._cursors().values()), default=0)
+
+    def gold_is_current(self) -> bool:
+        """Whether the newest gold snapshot was built from the newest silver commit."""
+        row = self.gold_snapshots().orderBy(F.col("seq").desc()).select("silver_seq").first()
+        return row is not None and row[0] == self.silver_seq()
+
+    def publish_gold(self, snapshot_path: str, published: bool, at: str, silver_seq: int) -> None:
         seq = self.next_seq(self.gold_snapshots())
-        row = self.spark.createDataFrame([(seq, snapshot_path, published, at)],
-                                         "seq long, snapshot_path string, published boolean, at string")
+        row = self.spark.createDataFrame([(seq, snapshot_path, published, at, silver_seq)],
+                                         "seq long, snapshot_path string, published boolean, at string, silver_seq long")
         self._append("gold_snapshots", row.select("seq", "snapshot_path", "published",
-                                                  F.col("at").cast("timestamp_ntz").alias("published_at")))
+                                                  F.col("at").cast("timestamp_ntz").alias("published_at"), "silver_seq"))
 
     def latest_gold(self) -> str | None:
         """The newest stored gold snapshot, published or not."""

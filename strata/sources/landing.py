@@ -20,7 +20,7 @@ from strata.operators.relational import join_checked
 from strata.sources.feeds import FEEDS, MAX_STRING_LENGTH, Feed
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-QUOTED_FIELD = r'"([^"]|"")*"'
+QUOTED_FIELD = '"[^"]*"'  # of a line whose doubled quotes are gone
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 SUCCESS = "SUCCESS"
 
@@ -78,7 +78,7 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
     data = lines.where(F.col("line_number") > 1).withColumn("_text", text).where(F.col("_text") != "")
-    n_fields = F.size(F.split(F.regexp_replace(F.col("_text"), QUOTED_FIELD, "x"), ",", -1))
+    n_fields = F.size(F.split(F.regexp_replace(F.replace(F.col("_text"), F.lit('""'), F.lit("")), QUOTED_FIELD, "x"), ",", -1))
     schema = ", ".join(f"`{name}` string" for name in feed.column_names)
     parsed = data.withColumn("_f", F.from_csv(F.col("_text"), schema, CSV_OPTIONS))
     raw = {name: F.col(f"_f.`{name}`") for name in feed.column_names}

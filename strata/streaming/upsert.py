@@ -30,12 +30,17 @@ def bronze_stream(spark: SparkSession, table: str, batch_dir: str, files_per_bat
 
 def apply_loads(wh: Warehouse, table: str, batch: DataFrame, epoch_id: int,
                 opts: silver.LoadOptions = silver.LoadOptions()) -> int:
-    """Upsert each load of one micro-batch, oldest first; returns loads applied."""
+    """Upsert each load of one micro-batch, oldest first; returns loads applied.
+
+    A load may be spread over files that arrive in different micro-batches, so
+    rows of the newest load are applied whenever they come; only rows of older
+    loads are skipped.
+    """
     times = [r[0] for r in batch.select("ingestion_timestamp").distinct().orderBy("ingestion_timestamp").collect()]
     applied = 0
     for at in times:
         watermark, snapshot = wh.own_cursor(table)
-        if watermark is not None and at <= watermark:
+        if watermark is not None and at < watermark:
             continue
         if snapshot:
             target = wh.silver_snapshot(snapshot, table)
