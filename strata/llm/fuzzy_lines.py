@@ -89,8 +89,13 @@ def similar_keys(firsts: DataFrame, docs: DataFrame, min_similarity: float, min_
     longest = F.greatest(F.length("norm"), F.length("other"))
     allowed = F.floor((1 - min_similarity) * longest + 1e-9).cast("int")
     close = F.abs(F.length("norm") - F.length("other")) <= allowed
-    return (pairs.withColumn("allowed", allowed).where(close)
-            .where(F.expr("levenshtein(norm, other, allowed) >= 0")).select("key", "leader"))
+    # replacing words place by place, and adding what one line has more, is one way to edit: where that is cheap enough, no
+    # distance is computed; an added word brings a space with it
+    cost = lambda x, y: F.greatest(F.length(x), F.length(y)) + (x.isNull() | y.isNull()).cast("int")
+    replaced = F.aggregate(F.zip_with(F.split("norm", " "), F.split("other", " "), lambda x, y: F.when(x == y, 0).otherwise(cost(x, y))),
+                           F.lit(0), lambda total, n: total + n)
+    within = (replaced <= F.col("allowed")) | F.expr("levenshtein(norm, other, allowed) >= 0")
+    return pairs.withColumn("allowed", allowed).where(close).where(within).select("key", "leader")
 
 
 def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, min_words: int = 5) -> DataFrame:
