@@ -119,8 +119,7 @@ def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str], update_cols
     the delta against the target keys that matched, never a full outer join:
     adaptive execution can split a hot target key (or the NULL keys) only on
     the preserved side of an outer join.  A delta whose row count (or the
-    given upper bound ``delta_rows``) is small is materialized once and
-    broadcast, so the target is scanned but never shuffled; a large one
+    given upper bound ``delta_rows``) is small is broadcast, so the target is scanned but never shuffled; a large one
     shuffles both sides on the keys.
     """
     cols = target.columns
@@ -130,11 +129,10 @@ def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str], update_cols
     if delta_rows == 0:
         return target
     small = delta_rows <= max_broadcast_rows
-    if small:
-        # The reduced delta feeds three joins; materialize it once in the
-        # checkpoint folder instead of recomputing it from bronze each time.
-        checkpoint_dir(delta.sparkSession)
-        delta = delta.checkpoint(eager=True)
+    # The reduced delta feeds three joins; materialize it once in the
+    # checkpoint folder instead of recomputing it from bronze each time.
+    checkpoint_dir(delta.sparkSession)
+    delta = delta.checkpoint(eager=True)
 
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df

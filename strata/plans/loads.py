@@ -60,7 +60,8 @@ def load_bronze(wh: Warehouse, run_time: str = silver.DEFAULT_RUN_TIME, feeds: t
 
     One job counts data and bad lines of every candidate file of every feed;
     then each table with accepted rows gets one batch directory, the bad
-    lines of rejected files go to the quarantine (once per file and line),
+    lines of rejected files go to the quarantine (again only if their text
+    in a file sent anew differs),
     and a single ledger append commits all accepted files, empty ones
     included.  ``landed`` restricts the run to some listing rows (by default
     the seed listing), and ``read_lines`` reads the lines of the given file
@@ -107,10 +108,9 @@ def load_bronze(wh: Warehouse, run_time: str = silver.DEFAULT_RUN_TIME, feeds: t
         if fail_before_ledger == feed.table:
             raise InjectedFailure(f"stopped before the ledger rows of {feed.table}")
     if bad_frames:
-        quarantined = {r[0] for r in wh.quarantine().select("file_name").distinct().collect()}
-        if any(name not in quarantined for _, name in run.rejected):
-            known = wh.quarantine().select("file_name", "line_number")
-            fresh = union_all(bad_frames).join(known, ["file_name", "line_number"], "left_anti")
+        known = wh.quarantine().select("file_name", "line_number", "line")
+        fresh = union_all(bad_frames).join(known, ["file_name", "line_number", "line"], "left_anti")
+        if not fresh.isEmpty():
             wh.write_quarantine(fresh, run.tag)
 
     completed = _ts(run_time) + dt.timedelta(seconds=time.time() - started)
@@ -130,8 +130,9 @@ def load_bronze(wh: Warehouse, run_time: str = silver.DEFAULT_RUN_TIME, feeds: t
 
 def ledger_rows_of(wh: Warehouse, run: BronzeRun) -> DataFrame:
     appended = wh.appended_ledger()
-    return appended.where(F.col("log_id").isin(run.log_ids) if run.log_ids else F.lit(False)) \
-                   .select(*LOAD_RESULT_COLUMNS)
+    # one run numbers its rows without gaps
+    mine = F.col("log_id").between(run.log_ids[0], run.log_ids[-1]) if run.log_ids else F.lit(False)
+    return appended.where(mine).select(*LOAD_RESULT_COLUMNS)
 
 
 # ------------------------------------------------------------------ silver
@@ -185,6 +186,15 @@ def load_silver_initial(wh: Warehouse, table: str, opts: silver.LoadOptions = si
     return wh.silver_snapshot(path, table)
 
 
+def reset_silver_table(wh: Warehouse, table: str, opts: silver.LoadOptions = silver.LoadOptions()) -> DataFrame:
+    """Rebuild one silver table from all its bronze rows, as if it had never been loaded.
+
+    The cursor moves to the new snapshot and to the newest bronze load, so the
+    next run goes on from there; earlier snapshots stay on disk.
+    """
+    return load_silver_initial(wh, table, opts)
+
+
 def load_silver(wh: Warehouse, opts: silver.LoadOptions = silver.LoadOptions(),
                 tables: tuple[str, ...] = tuple(f.table for f in FEEDS),
                 fail_table: str | None = None) -> list[SilverResult]:

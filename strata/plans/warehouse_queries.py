@@ -26,6 +26,13 @@ def run_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loads.run_warehouse(wh)
 
 
+def reset_silver_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver customers rebuilt from all bronze rows after an incremental load, with the cursor moved along."""
+    wh = fresh_warehouse(spark, sf_dir)
+    loads.load_silver(wh, tables=(FD.CUSTOMERS.table,))
+    return loads.reset_silver_table(wh, FD.CUSTOMERS.table)
+
+
 def _fingerprint(df: DataFrame) -> int:
     """Order-insensitive hash of every row: the sum of per-row 64-bit hashes."""
     return df.agg(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()[0] or 0

@@ -1,52 +1,46 @@
 """Streaming silver: apply every bronze load as an upsert as soon as it lands.
 
-Bronze batches of a table are read as a file stream.  Each micro-batch is
-split into its loads (distinct ingestion times, in time order); every load is
+The stream reads the ledger rows that commit bronze runs.  Each names the
+batch folder of one load, which is read whole, however many files it has,
 upserted into the current snapshot with the table's incremental rule and
-committed as a new snapshot named after the micro-batch, followed by its
-cursor row.  A load at or before the stream's own stored cursor was already
-applied, so a replayed micro-batch after a restart writes nothing.  The
-stream starts from an empty table and ignores cursors it did not write.
+committed as a new snapshot, followed by its cursor row.  Loads have distinct
+times, so one at or before the stream's own stored cursor was already applied
+and a replayed micro-batch after a restart writes nothing.  The stream starts
+from an empty table and ignores cursors it did not write.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.functions import cleanse as C
 from strata.plans import silver
-from strata.plans.warehouse import Warehouse, new_tag
+from strata.plans.warehouse import LEDGER_SCHEMA, Warehouse, new_tag
 from strata.sources.feeds import FEEDS_BY_TABLE
 
 
-def bronze_stream(spark: SparkSession, table: str, batch_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files of a table's bronze batches."""
-    return (spark.readStream.schema(FEEDS_BY_TABLE[table].bronze_schema)
-                 .option("maxFilesPerTrigger", files_per_batch)
-                 .parquet(batch_dir))
+def committed_loads(wh: Warehouse, runs_per_batch: int = 1) -> DataFrame:
+    """A stream over the ledger rows that commit bronze runs, one file per run."""
+    return (wh.spark.readStream.schema(LEDGER_SCHEMA)
+                    .option("maxFilesPerTrigger", runs_per_batch)
+                    .parquet(wh.path("control", "file_processing_log")))
 
 
-def apply_loads(wh: Warehouse, table: str, batch: DataFrame, epoch_id: int,
+def apply_loads(wh: Warehouse, table: str, ledger_rows: DataFrame, epoch_id: int,
                 opts: silver.LoadOptions = silver.LoadOptions()) -> int:
-    """Upsert each load of one micro-batch, oldest first; returns loads applied.
-
-    A load may be spread over files that arrive in different micro-batches, so
-    rows of the newest load are applied whenever they come; only rows of older
-    loads are skipped.
-    """
-    times = [r[0] for r in batch.select("ingestion_timestamp").distinct().orderBy("ingestion_timestamp").collect()]
+    """Upsert each load that the ledger rows name, oldest first; returns loads applied."""
+    schema = FEEDS_BY_TABLE[table].bronze_schema
+    named = (ledger_rows.where((F.col("table_name") == f"bronze.{table}") & F.col("batch_path").isNotNull())
+             .select("ingestion_timestamp", "batch_path").distinct().orderBy("ingestion_timestamp", "batch_path").collect())
     applied = 0
-    for at in times:
+    for at, path in named:  # one row per load
         watermark, snapshot = wh.own_cursor(table)
-        if watermark is not None and at < watermark:
+        if watermark is not None and at <= watermark:
             continue
-        if snapshot:
-            target = wh.silver_snapshot(snapshot, table)
-        else:
-            target = silver.INITIAL_LOADS[table](batch.where(F.lit(False)), opts)
-        delta = batch.where(F.col("ingestion_timestamp") == C.timestamp_ntz(at.isoformat(sep=" ")))
+        delta = wh.spark.read.schema(schema).parquet(path)
+        target = (wh.silver_snapshot(snapshot, table) if snapshot
+                  else silver.INITIAL_LOADS[table](delta.where(F.lit(False)), opts))
         state = silver.upsert_delta(table, target, delta, opts)
         wh.commit_silver(table, state, at.isoformat(sep=" "), opts.run_time, f"stream-{epoch_id}-{new_tag()}")
         applied += 1

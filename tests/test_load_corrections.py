@@ -1,8 +1,11 @@
 """Loads that share a time, stop between layers or hold very long fields."""
 
+import datetime as dt
+
 import pytest
 
-from strata.plans import loads
+from strata.plans import loads, warehouse_queries
+from strata.plans.silver_queries import silver_customers_initial
 from strata.plans.warehouse import open_warehouse
 from strata.session import scratch_path
 from strata.sources import landing
@@ -37,3 +40,26 @@ def test_run_stopped_after_silver_still_refreshes_gold(spark, sf_small):
     snapshot = wh.latest_gold()
     loads.run_warehouse(wh)
     assert wh.latest_gold() == snapshot
+
+
+def test_bad_lines_of_a_file_sent_again_are_kept_too(spark, sf_small):
+    wh = open_warehouse(spark, scratch_path(spark, "sent-again"), sf_small)
+    landed = spark.createDataFrame(
+        [("/in/LOC_A101_x.csv", "ERP", "LOC_A101_x.csv", 9, dt.datetime(2027, 1, 1))],
+        "file_path string, source_system string, file_name string, size_bytes long, modified_at timestamp_ntz")
+
+    def send(*texts):
+        lines = spark.createDataFrame([("LOC_A101_x.csv", n, x) for n, x in enumerate(("cid,cntry", *texts), 1)],
+                                      "file_name string, line_number long, line string")
+        loads.load_bronze(wh, landed=landed, read_lines=lambda paths: lines)
+        return sorted(r["line"] for r in wh.quarantine().collect())
+
+    assert send("a,b,c") == ["a,b,c"]
+    assert send("a,b,c") == ["a,b,c"]
+    assert send("a,b,c,d", "e") == ["a,b,c", "a,b,c,d", "e"]
+
+
+def test_reset_silver_table_equals_a_first_load(spark, sf_small):
+    rebuilt = warehouse_queries.reset_silver_customers(spark, sf_small)
+    first = silver_customers_initial(spark, sf_small)
+    assert rebuilt.exceptAll(first).isEmpty() and first.exceptAll(rebuilt).isEmpty()

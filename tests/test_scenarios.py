@@ -222,13 +222,12 @@ def test_folder_of_real_files_loads_like_the_line_table(spark):
             out.write(text)
     wh = warehouse(spark, seed_folder(spark, {}))
     landed = files.list_landing(spark, landing_dir)
-    # Spark's file listing leaves zero-byte files out, so the empty drop is not seen.
     assert sorted(r["file_name"] for r in landed.collect()) == ["LOC_A101_1.csv", "LOC_A101_2.csv",
-                                                                "loc_a101_4.csv"]
+                                                                "LOC_A101_3.csv", "loc_a101_4.csv"]
     assert {r["source_system"] for r in landed.collect()} == {"ERP"}
     run = loads.load_bronze(wh, landed=landed, read_lines=lambda paths: files.read_lines(spark, paths))
     rows = sorted((r["cid"], r["cntry"], r["file_source"]) for r in wh.bronze("erp_loc_a101").collect())
     assert rows == [("CU-1", "DE", "LOC_A101_1.csv"), ("CU-2", " USA ", "LOC_A101_1.csv")]
     ledger = {r["file_name"]: r["rows_loaded"] for r in wh.appended_ledger().collect()}
-    assert ledger == {"LOC_A101_1.csv": 2}
+    assert ledger == {"LOC_A101_1.csv": 2, "LOC_A101_3.csv": 0}
     assert run.rejected == [("bronze.erp_loc_a101", "LOC_A101_2.csv")]
