@@ -71,10 +71,9 @@ def sales_monthly(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_lines"))
 
 
-def customer_sales(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    joined = fact.join(customers.select("customer_key", "customer_id", "customer_number"), "customer_key")
-    return joined.groupBy("customer_id").agg(
-        F.min("customer_number").alias("customer_number"),
+def customer_sales(star: DataFrame) -> DataFrame:
+    """Totals per customer; an id has one customer number."""
+    return star.groupBy("customer_id", "customer_number").agg(
         F.count_distinct("order_number").alias("orders"),
         F.sum("sales_amount").cast("long").alias("total_sales"),
         F.sum("quantity").cast("long").alias("total_quantity"),
@@ -82,20 +81,23 @@ def customer_sales(fact: DataFrame, customers: DataFrame) -> DataFrame:
         F.max("order_date").alias("last_order_date"))
 
 
-def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
-    dims = products.select("product_key", "product_number", "product_name", "category", "subcategory", "cost")
-    joined = fact.join(dims, "product_key")
+def product_performance(star: DataFrame) -> DataFrame:
+    """Totals per product number.
+
+    A number can have several names or costs.  Numbers are summed per
+    combination first, so that the least texts are picked from a small table.
+    """
     margin = F.when(F.col("sales_amount").isNotNull() & F.col("cost").isNotNull() & F.col("quantity").isNotNull(),
                     F.col("sales_amount").cast("long") - F.col("cost").cast("long") * F.col("quantity"))
-    return joined.groupBy("product_number").agg(
-        F.min("product_name").alias("product_name"),
-        F.min("category").alias("category"),
-        F.min("subcategory").alias("subcategory"),
-        F.min("cost").alias("cost"),
+    texts = ["product_name", "category", "subcategory", "cost"]
+    summed = star.groupBy("product_number", *texts).agg(
         F.count(F.lit(1)).alias("order_lines"),
         F.sum("quantity").cast("long").alias("units"),
         F.sum("sales_amount").cast("long").alias("sales"),
         F.sum(margin).cast("long").alias("margin"))
+    return summed.groupBy("product_number").agg(
+        *[F.min(c).alias(c) for c in texts],
+        *[F.sum(c).cast("long").alias(c) for c in ("order_lines", "units", "sales", "margin")])
 
 
 def sales_rollup(star: DataFrame, levels: Sequence[str]) -> DataFrame:
@@ -130,9 +132,10 @@ def fulfilment(fact: DataFrame) -> DataFrame:
 def top_by_sales(star: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the largest sales and their share of all joined
     sales.  Ranking runs on the per-product totals as a distributed top-k."""
-    per_product = star.groupBy("product_number").agg(
+    named = star.groupBy("product_number", "product_name").agg(F.sum("sales_amount").alias("sales"))
+    per_product = named.groupBy("product_number").agg(
         F.min("product_name").alias("product_name"),
-        F.sum("sales_amount").cast("long").alias("total_sales"))
+        F.sum("sales").cast("long").alias("total_sales"))
     grand = star.agg(F.sum("sales_amount").cast("long")).first()[0]
     order = [F.col("total_sales").desc_nulls_last(), F.col("product_number").asc_nulls_last()]
     top = per_product.orderBy(*order).limit(n)

@@ -7,9 +7,10 @@ each dimension is computed once per model even when a query uses it twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
@@ -60,7 +61,7 @@ class GoldModel:
                 "fact_sales": self.fact_sales}
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> Numbered:
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """CRM customers left-joined to ERP demographics and locations on the
     customer key, gender resolved across the two systems."""
     ci = customers.alias("ci")
@@ -69,7 +70,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     la = locations.select(F.col("cid").alias("la_cid"), F.col("cntry").alias("la_cntry"))
     joined = (ci.join(ca, F.col("cst_key") == F.col("ca_cid"), "left")
                 .join(la, F.col("cst_key") == F.col("la_cid"), "left"))
-    rows = joined.select(
+    return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -79,16 +80,19 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         C.prefer("cst_gndr", "ca_gen").alias("gender"),
         F.col("ca_bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"))
-    return dense_key(rows, ["customer_id"], "customer_key")
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> Numbered:
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> Numbered:
+    return dense_key(customer_rows(customers, demographics, locations), ["customer_id"], "customer_key")
+
+
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with their category attributes."""
     current = products.where(F.col("prd_end_dt").isNull())
     pc = categories.select(F.col("id").alias("pc_id"), "cat", "subcat", "maintainance")
     joined = join_checked(current, pc, current["cat_id"] == pc["pc_id"], "left",
                           right_rows=pc.count(), max_rows=LOOKUP_BROADCAST_ROWS)
-    rows = joined.select(
+    return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -99,7 +103,16 @@ def dim_products(products: DataFrame, categories: DataFrame) -> Numbered:
         F.col("prd_cost").alias("cost"),
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"))
-    return dense_key(rows, ["start_date", "product_number", "product_id"], "product_key")
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> Numbered:
+    return dense_key(product_rows(products, categories), ["start_date", "product_number", "product_id"], "product_key")
+
+
+def _measures() -> list[Column]:
+    names = {"sls_ord_num": "order_number", "sls_order_dt": "order_date", "sls_ship_dt": "shipping_date", "sls_due_dt": "due_date",
+             "sls_sales": "sales_amount", "sls_quantity": "quantity", "sls_price": "price"}
+    return [F.col(old).alias(new) for old, new in names.items()]
 
 
 def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered) -> DataFrame:
@@ -114,15 +127,7 @@ def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered) -> Dat
     with_product = join_checked(sales, pk, sales["sls_prd_key"] == pk["_pn"], "left", products.rows)
     with_both = join_checked(with_product, ck, with_product["sls_cust_id"] == ck["_cid"], "left",
                              customers.rows)
-    return with_both.select(
-        F.col("sls_ord_num").alias("order_number"),
-        "product_key", "customer_key",
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"))
+    return with_both.select("product_key", "customer_key", *_measures()).select(*FACT_SALES_COLUMNS)
 
 
 def build_model(silver: SilverTables) -> GoldModel:
@@ -131,10 +136,19 @@ def build_model(silver: SilverTables) -> GoldModel:
     return GoldModel(customers, products, fact_sales(silver.sales, products, customers))
 
 
-def star(model: GoldModel, customer_cols: list[str], product_cols: list[str]) -> DataFrame:
-    """Fact lines inner-joined to both dimensions; lines with a NULL or
-    unmatched key drop out."""
-    c = model.dim_customers.df.select("customer_key", *customer_cols)
-    p = model.dim_products.df.select("product_key", *product_cols)
-    f = join_checked(model.fact_sales, c, "customer_key", "inner", model.dim_customers.rows)
-    return join_checked(f, p, "product_key", "inner", model.dim_products.rows)
+def enriched_sales(silver: SilverTables, customer_cols: Sequence[str] = (), product_cols: Sequence[str] = (),
+                   customers: str = "inner", products: str = "inner") -> DataFrame:
+    """Order lines with attributes of their customers and products.
+
+    Gives the rows of the fact joined to the dimensions, but joins once per
+    dimension and on the business keys, so nothing has to be numbered first.
+    ``customers`` and ``products`` say whether lines without a match drop out
+    (``inner``) or stay (``left``).  Spark broadcasts a dimension if it turns
+    out small at run time.
+    """
+    c = customer_rows(silver.customers, silver.demographics, silver.locations).select(
+        F.col("customer_id").alias("_cid"), *customer_cols)
+    p = product_rows(silver.products, silver.categories).select(F.col("product_number").alias("_pn"), *product_cols)
+    lines = silver.sales.join(p, F.col("sls_prd_key") == F.col("_pn"), products)
+    lines = lines.join(c, F.col("sls_cust_id") == F.col("_cid"), customers)
+    return lines.select(*_measures(), *customer_cols, *product_cols)

@@ -46,22 +46,31 @@ def fact_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     return initial_model(spark, sf_dir).fact_sales
 
 
+def _sales(spark: SparkSession, sf_dir: str, customer_cols=(), product_cols=(), **joins: str) -> DataFrame:
+    return gold.enriched_sales(initial_silver(TableSet(spark, sf_dir)), customer_cols, product_cols, **joins)
+
+
+def _all_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines of the fact without their keys."""
+    return _sales(spark, sf_dir, customers="left", products="left")
+
+
 # ------------------------------------------------------------------- KPIs
 
 def total_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return A.total_sales(fact_sales(spark, sf_dir))
+    return A.total_sales(_all_lines(spark, sf_dir))
 
 
 def total_units_sold(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return A.total_units_sold(fact_sales(spark, sf_dir))
+    return A.total_units_sold(_all_lines(spark, sf_dir))
 
 
 def average_price(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return A.average_price(fact_sales(spark, sf_dir))
+    return A.average_price(_all_lines(spark, sf_dir))
 
 
 def weighted_average_price(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return A.weighted_average_price(fact_sales(spark, sf_dir))
+    return A.weighted_average_price(_all_lines(spark, sf_dir))
 
 
 def sales_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,28 +82,24 @@ def sales_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sales_by_country_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Total sales and units by customer country, product category and
     subcategory over the star join, largest sales first."""
-    model = initial_model(spark, sf_dir)
-    joined = gold.star(model, ["country"], ["category", "subcategory"])
+    joined = _sales(spark, sf_dir, ["country"], ["category", "subcategory"])
     return (A.sales_by(joined, ["country", "category", "subcategory"])
               .orderBy(F.col("total_sales").desc_nulls_first()))
 
 
 def sales_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    model = initial_model(spark, sf_dir)
-    joined = gold.star(model, ["country", "gender", "marital_status", "customer_id"], [])
+    joined = _sales(spark, sf_dir, ["country", "gender", "marital_status", "customer_id"], [])
     return A.sales_by(joined, ["country", "gender", "marital_status"],
                       [F.count_distinct("customer_id").alias("customers")])
 
 
 def sales_by_hierarchy(spark: SparkSession, sf_dir: str) -> DataFrame:
-    model = initial_model(spark, sf_dir)
-    joined = gold.star(model, [], ["category", "subcategory", "product_line"])
+    joined = _sales(spark, sf_dir, [], ["category", "subcategory", "product_line"])
     return A.sales_rollup(joined, ["category", "subcategory", "product_line"])
 
 
 def sales_by_maintenance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    model = initial_model(spark, sf_dir)
-    joined = gold.star(model, [], ["maintenance_required"])
+    joined = _sales(spark, sf_dir, [], ["maintenance_required"])
     return A.sales_by(joined, ["maintenance_required"], [F.count(F.lit(1)).alias("order_lines")])
 
 
@@ -103,23 +108,20 @@ def report_sales_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def report_customer_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
-    model = initial_model(spark, sf_dir)
-    return A.customer_sales(model.fact_sales, model.dim_customers.df)
+    return A.customer_sales(_sales(spark, sf_dir, ["customer_id", "customer_number"], products="left"))
 
 
 def report_product_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    model = initial_model(spark, sf_dir)
-    return A.product_performance(model.fact_sales, model.dim_products.df)
+    cols = ["product_number", "product_name", "category", "subcategory", "cost"]
+    return A.product_performance(_sales(spark, sf_dir, product_cols=cols, customers="left"))
 
 
 def fulfilment_times(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return A.fulfilment(fact_sales(spark, sf_dir))
+    return A.fulfilment(_all_lines(spark, sf_dir))
 
 
 def top_products_by_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
-    model = initial_model(spark, sf_dir)
-    products = model.dim_products.df.select("product_key", "product_number", "product_name")
-    return A.top_by_sales(model.fact_sales.join(products, "product_key"), 10)
+    return A.top_by_sales(_sales(spark, sf_dir, product_cols=["product_number", "product_name"], customers="left"), 10)
 
 
 def approx_customers_per_month(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -127,7 +129,7 @@ def approx_customers_per_month(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return A.approx_order_value_quantiles(fact_sales(spark, sf_dir))
+    return A.approx_order_value_quantiles(_all_lines(spark, sf_dir))
 
 
 # -------------------------------------------------------- quality checks

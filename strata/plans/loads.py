@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -29,7 +29,8 @@ from strata.functions import cleanse as C
 from strata.plans import gold, silver
 from strata.plans.warehouse import Warehouse, new_tag
 from strata.operators.quality import union_all
-from strata.sources import landing
+from strata.operators.relational import Numbered
+from strata.sources import files, landing
 from strata.sources.feeds import FEEDS, Feed
 
 log = logging.getLogger(__name__)
@@ -128,6 +129,24 @@ def load_bronze(wh: Warehouse, run_time: str = silver.DEFAULT_RUN_TIME, feeds: t
     return run
 
 
+def load_folder(wh: Warehouse, landing_dir: str, run_time: str = silver.DEFAULT_RUN_TIME) -> DataFrame:
+    """Load the new files of a landing folder, one subfolder per source system, and report every feed file in it.
+
+    ``outcome`` is ``skipped`` for files loaded before, ``rejected`` for
+    files with a bad line, else ``loaded``.
+    """
+    spark = wh.spark
+    landed = files.list_landing(spark, landing_dir)
+    listed = landing.candidate_files(landed, wh.ledger().limit(0))
+    run = load_bronze(wh, run_time, landed=landed, read_lines=lambda paths: files.read_lines(spark, paths))
+    rejected = spark.createDataFrame(run.rejected, "table_name string, file_name string").withColumn("rejected", F.lit(True))
+    names = ["table_name", "file_name"]
+    joined = listed.join(ledger_rows_of(wh, run).select(*names, "rows_loaded"), names, "left").join(rejected, names, "left")
+    outcome = (F.when(F.col("rejected"), F.lit("rejected")).when(F.col("rows_loaded").isNotNull(), F.lit("loaded"))
+               .otherwise(F.lit("skipped")))
+    return joined.select("source_system", *names, outcome.alias("outcome"), "rows_loaded")
+
+
 def ledger_rows_of(wh: Warehouse, run: BronzeRun) -> DataFrame:
     appended = wh.appended_ledger()
     # one run numbers its rows without gaps
@@ -195,6 +214,42 @@ def reset_silver_table(wh: Warehouse, table: str, opts: silver.LoadOptions = sil
     return load_silver_initial(wh, table, opts)
 
 
+def reset_silver(wh: Warehouse, tables: Sequence[str] = tuple(f.table for f in FEEDS),
+                 opts: silver.LoadOptions = silver.LoadOptions()) -> DataFrame:
+    """Rebuild silver tables from all of bronze and report what changed.
+
+    A table and its cursor change together, once the rebuilt table is stored;
+    a rebuild that fails leaves both as they were.  Rows are compared with
+    their repeats and without the load stamp.
+    """
+    reports = []
+    for table in tables:
+        before = current_silver(wh, table, opts)
+        after = reset_silver_table(wh, table, opts)
+        cols = [c for c in after.columns if c != "dwh_create_date"]
+        both = before.select(*cols, F.lit(-1).alias("_side")).unionByName(after.select(*cols, F.lit(1).alias("_side")))
+        rows = both.groupBy(*cols).agg(F.count_if(F.col("_side") < 0).alias("before"), F.count_if(F.col("_side") > 0).alias("after"))
+        total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("long")
+        reports.append(rows.agg(total(F.col("before")).alias("rows_before"), total(F.col("after")).alias("rows_after"),
+                                total(F.greatest(F.col("before") - F.col("after"), F.lit(0))).alias("removed_rows"),
+                                total(F.greatest(F.col("after") - F.col("before"), F.lit(0))).alias("added_rows"))
+                       .select(F.lit(f"silver.{table}").alias("table_name"), "*",
+                               C.timestamp_ntz(wh.watermark_of(table)[0]).alias("last_loaded_timestamp")))
+    return union_all(reports)
+
+
+def replay_silver(wh: Warehouse, table: str, up_to: str | None = None,
+                  opts: silver.LoadOptions = silver.LoadOptions()) -> DataFrame:
+    """Store the silver table that one run per bronze load, up to a time, leaves; its cursor is the last of these loads."""
+    bronze = wh.bronze(table)
+    if up_to is not None:
+        bronze = silver.rows_up_to(bronze, C.timestamp_ntz(up_to))
+    newest = bronze.agg(F.max("ingestion_timestamp")).first()[0]
+    rows = silver.replayed_state(table, bronze, opts)
+    path = wh.commit_silver(table, rows, newest.isoformat(sep=" ") if newest else silver.NEVER_LOADED, opts.run_time, new_tag())
+    return wh.silver_snapshot(path, table)
+
+
 def load_silver(wh: Warehouse, opts: silver.LoadOptions = silver.LoadOptions(),
                 tables: tuple[str, ...] = tuple(f.table for f in FEEDS),
                 fail_table: str | None = None) -> list[SilverResult]:
@@ -255,6 +310,27 @@ def refresh_gold(wh: Warehouse, tables: gold.SilverTables, at: str = silver.DEFA
                        wh.spark.createDataFrame(counts, "table_name string, row_count long, published boolean"))
 
 
+def refresh_touched_sales(wh: Warehouse, opts: silver.LoadOptions = silver.LoadOptions()) -> DataFrame:
+    """Run silver, refresh gold, and return the fact rows of the order lines that the run touched.
+
+    The whole fact is stored, since new dimension rows can change lines that
+    the run did not touch.  Touched lines are known by the run's stamp, so
+    the sales table is first stored with the stamp of its own last load.
+    """
+    table = "crm_sales_details"
+    watermark, snapshot = wh.watermark_of(table)
+    if snapshot is None:
+        loaded = watermark or silver.NEVER_LOADED
+        earlier = silver.LoadOptions(run_time=loaded, as_of=opts.as_of)
+        wh.commit_silver(table, current_silver(wh, table, earlier), loaded, loaded, new_tag())
+    load_silver(wh, opts)
+    refreshed = refresh_gold(wh, silver_tables(wh, opts), opts.run_time)
+    rows = {r["table_name"]: r["row_count"] for r in refreshed.counts.collect()}
+    products, customers = (Numbered(refreshed.table(wh.spark, name), rows[name]) for name in ("dim_products", "dim_customers"))
+    touched = current_silver(wh, table, opts).where(F.col("dwh_create_date") == opts.stamp)
+    return gold.fact_sales(touched, products, customers)
+
+
 def run_warehouse(wh: Warehouse, opts: silver.LoadOptions = silver.LoadOptions()) -> DataFrame:
     """Bronze, then silver, then gold; gold only after all six silver tables succeed.
 

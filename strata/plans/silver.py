@@ -9,7 +9,7 @@ to the watermark produce.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -64,8 +64,8 @@ class LoadOptions:
 
 # ---------------------------------------------------------------- cleaners
 
-def clean_customers(bronze: DataFrame) -> DataFrame:
-    """Newest row per customer id, names trimmed, codes decoded.
+def clean_customers(bronze: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Newest row per customer id (and value of the ``within`` columns), names trimmed, codes decoded.
 
     Newest means latest ``cst_create_date`` with undated rows first, then the
     latest load, the greatest file name and the least remaining raw row.
@@ -74,7 +74,7 @@ def clean_customers(bronze: DataFrame) -> DataFrame:
              F.col("file_source").desc()] + [
         F.col(c).asc_nulls_first() for c in
         ("cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr")]
-    newest = latest_per_key(bronze, ["cst_id"], order)
+    newest = latest_per_key(bronze, [*within, "cst_id"], order)
     return newest.select(
         "cst_id", "cst_key",
         C.trim_spaces("cst_firstname").alias("cst_firstname"),
@@ -103,8 +103,8 @@ def decode_products(bronze: DataFrame) -> DataFrame:
         *LINEAGE)
 
 
-def clean_products(bronze: DataFrame) -> DataFrame:
-    """Product versions with end dates derived within the given rows.
+def clean_products(bronze: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Product versions with end dates derived within the given rows (and value of the ``within`` columns).
 
     The file's own end date is discarded: among rows of one raw product key
     ordered by start (NULL last), id and lineage, a version ends the day
@@ -112,7 +112,7 @@ def clean_products(bronze: DataFrame) -> DataFrame:
     """
     rows = decode_products(bronze)
     end = next_start_minus_one(
-        C.utc_date("_raw_start"), ["_raw_key"],
+        C.utc_date("_raw_start"), [*within, "_raw_key"],
         [F.col("_raw_start").asc_nulls_last(), F.col("prd_id").asc_nulls_last(),
          F.col("ingestion_timestamp").asc_nulls_last(), F.col("file_source").asc_nulls_last()])
     return rows.withColumn("prd_end_dt", end).drop("_raw_key", "_raw_start")
@@ -300,3 +300,53 @@ def incremental(table: str, bronze: DataFrame, watermark: str | None,
         target = INITIAL_LOADS[table](rows_up_to(bronze, wm), opts)
     return upsert_delta(table, target, rows_after(bronze, wm), opts)
 
+
+# ------------------------------------------------- one silver run per load
+
+def cleaned_loads(table: str, bronze: DataFrame, opts: LoadOptions = LoadOptions()) -> DataFrame:
+    """The rows of every bronze load, each cleaned like a first load of its own; keeps load time and file."""
+    if table == "crm_cust_info":
+        return clean_customers(bronze, within=["ingestion_timestamp"])
+    if table == "crm_prd_info":
+        return clean_products(bronze, within=["ingestion_timestamp"])
+    if table == "erp_cust_az12":
+        rows = clean_demographics(bronze, opts.as_of)
+        return rows.groupBy("cid", "bdate", "gen", "ingestion_timestamp").agg(F.max("file_source").alias("file_source"))
+    return {"crm_sales_details": clean_sales, "erp_loc_a101": clean_locations, "erp_px_cat_g1v2": clean_categories}[table](bronze)
+
+
+def replayed_state(table: str, bronze: DataFrame, opts: LoadOptions = LoadOptions()) -> DataFrame:
+    """The silver table after one run per bronze load, in load order.
+
+    The runs need not be made one by one: a key's rows come from the first
+    load that has it, repeats included, and their updated columns from the
+    greatest row of the last load that has it.  Rows with a NULL in their key
+    match nothing and are all stored.
+    """
+    keys = UPSERT_SPECS[table].keys
+    updated = UPSERT_SPECS[table].update_cols + (("prd_end_dt",) if table == "crm_prd_info" else ())
+    rows = cleaned_loads(table, bronze, opts)
+    order = LINEAGE + (["prd_cost"] if table == "crm_prd_info" else [])
+    order += [c for c in SILVER_COLUMNS[table] if c in rows.columns and c not in order and c not in keys]
+    spans = (rows.dropna(subset=list(keys)).groupBy(*[F.col(k).alias(f"_{k}") for k in keys])
+             .agg(F.min("ingestion_timestamp").alias("_first"), F.max(F.struct(*order)).alias("_last")))
+    stored = (rows.join(spans, [F.col(k) == F.col(f"_{k}") for k in keys], "left")
+              .where("_first is null or ingestion_timestamp = _first"))
+    again = F.col("_last.ingestion_timestamp") > F.col("_first")
+    values = [F.when(again, F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c) if c in updated else F.col(c)
+              for c in SILVER_COLUMNS[table] if c in rows.columns]
+    return _stamped(stored.select(*values), table, opts)
+
+
+def replay_counts(table: str, bronze: DataFrame, opts: LoadOptions = LoadOptions()) -> DataFrame:
+    """Per load of such a replay: rows inserted, stored rows updated, and rows stored afterwards."""
+    keys = list(UPSERT_SPECS[table].keys)
+    sizes = cleaned_loads(table, bronze, opts).groupBy(*keys, "ingestion_timestamp").agg(F.count("*").alias("n"))
+    first = (sizes.dropna(subset=keys).groupBy(*keys)
+             .agg(F.min(F.struct(F.col("ingestion_timestamp").alias("at"), "n")).alias("first")))
+    later = F.col("ingestion_timestamp") > F.col("first.at")
+    loads = sizes.join(first, keys, "left").groupBy("ingestion_timestamp").agg(
+        F.sum(F.when(later, 0).otherwise(F.col("n"))).alias("inserted_rows"),
+        F.sum(F.when(later, F.col("first.n")).otherwise(0)).alias("updated_rows"))
+    so_far = Window.orderBy("ingestion_timestamp")  # one row per load
+    return loads.withColumn("stored_rows", F.sum("inserted_rows").over(so_far))

@@ -207,6 +207,15 @@ class Warehouse:
     def silver_snapshot(self, path: str, table: str) -> DataFrame:
         return self.spark.read.schema(SILVER_DDL[table]).parquet(path)
 
+    def silver_as_of(self, table: str, as_of: str) -> DataFrame:
+        """The stored snapshot of a table's last load at or before a time; no rows if there was none."""
+        row = (self.appended_watermarks()
+               .where((F.col("table_name") == f"silver.{table}") & (F.col("last_loaded_timestamp") <= C.timestamp_ntz(as_of)))
+               .orderBy(F.col("last_loaded_timestamp").desc(), F.col("seq").desc()).first())
+        if row is None:
+            return self.spark.createDataFrame([], SILVER_DDL[table])
+        return self.silver_snapshot(row["snapshot_path"], table)
+
     # --------------------------------------------------------------- gold
     def gold_snapshots(self) -> DataFrame:
         return self._read_appended("gold_snapshots", GOLD_SCHEMA)

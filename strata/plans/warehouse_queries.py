@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.quality import union_all
 from strata.plans import gold, loads, silver
 from strata.plans.bronze_queries import fresh_warehouse
 from strata.plans.gold_queries import initial_model, initial_silver
-from strata.plans.warehouse import new_tag
 from strata.sources import feeds as FD
 
 
@@ -82,35 +82,38 @@ def restart_after_failure(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def silver_replay_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rebuild every silver table by replaying each bronze load, in load order,
-    as its own silver run, committing one snapshot per load.
-
-    Loads are the distinct ingestion times of a table (one per weekly drop),
-    so the loop runs once per load while each run is a distributed upsert.
-    Each run applies the incremental rules, so a key repeated within one load
-    is reduced to its latest row where a plain MERGE would fail.
-    Output: one row per table and load with the stored row count.
-    """
+    """Rebuild every silver table as one silver run per bronze load would
+    have, and report the rows that each load inserted and updated."""
     wh = fresh_warehouse(spark, sf_dir)
-    rows = []
+    reports = []
     for f in FD.FEEDS:
-        bronze = wh.bronze(f.table)
-        times = [r[0] for r in bronze.select("ingestion_timestamp").distinct()
-                 .orderBy("ingestion_timestamp").collect()]
-        state = None
-        for at in times:
-            delta = bronze.where(F.col("ingestion_timestamp") == F.lit(at))
-            opts = silver.LoadOptions()
-            if state is None:
-                state = silver.INITIAL_LOADS[f.table](bronze.where(F.lit(False)), opts)
-            state = silver.upsert_delta(f.table, state, delta, opts)
-            stamp = at.isoformat(sep=" ")
-            path = wh.commit_silver(f.table, state, stamp, opts.run_time, new_tag())
-            state = wh.silver_snapshot(path, f.table)
-            rows.append((f.silver_table_name, stamp, state.count()))
-    df = spark.createDataFrame(rows, "table_name string, load_time string, silver_rows long")
-    return df.select("table_name", F.col("load_time").cast("timestamp_ntz").alias("ingestion_timestamp"),
-                     "silver_rows")
+        loads.replay_silver(wh, f.table)
+        reports.append(silver.replay_counts(f.table, wh.bronze(f.table)).select(F.lit(f.silver_table_name).alias("table_name"), "*"))
+    return union_all(reports)
+
+
+def silver_state_as_of(spark: SparkSession, sf_dir: str, table_name: str = "silver.crm_sales_details",
+                       as_of: str = "2026-07-01 00:00:00") -> DataFrame:
+    """A silver table as it stood after its last load at or before a time.
+
+    Silver is stored as of that time and again after all loads; the earlier
+    state is read back through its cursor.
+    """
+    wh = fresh_warehouse(spark, sf_dir)
+    table = table_name.removeprefix("silver.")
+    for up_to in (as_of, None):
+        loads.replay_silver(wh, table, up_to)
+    return wh.silver_as_of(table, as_of)
+
+
+def reset_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rebuild all silver tables from bronze and report which rows changed."""
+    return loads.reset_silver(fresh_warehouse(spark, sf_dir))
+
+
+def fact_sales_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Refresh the sales fact after a silver run; the fact rows of the order lines that the run touched."""
+    return loads.refresh_touched_sales(fresh_warehouse(spark, sf_dir))
 
 
 def _keys_by_id(model, entity: str) -> DataFrame:
