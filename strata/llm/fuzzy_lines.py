@@ -20,37 +20,44 @@ from strata.llm.staging import staged
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]  # first bit, number of bits
 MAX_BITS = 3
 LEADER_ROUNDS = 4
-LANES = 16  # word counts per hash bit are summed in 16-bit lanes, four to a long
+LANE_BITS = 32  # word counts per hash bit are summed in 32-bit lanes, two to a long
 
 
 def normalised(line):
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, key, simhash, n_words) of every line that has a letter or digit.
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """(raw, key, norm) of every different line that has a letter or digit.
 
-    ``key`` identifies the normalised line.  Words are exploded and summed per
-    line in generated code; bit i of the SimHash is set if more than half of
-    the line's words have it in their hash.
+    ``raw`` identifies the line as written and ``key`` its normalised text, so
+    a line that the corpus repeats is normalised and hashed only once.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    keyed = lines.select("doc_id", "line_no", normalised(F.col("line")).alias("norm")).where("norm != ''")
-    words = keyed.select("doc_id", "line_no", F.xxhash64("norm").alias("key"),
-                         F.explode(F.split("norm", " ")).alias("word")).withColumn("h", F.xxhash64("word"))
-    lane = F.lit(0x0001000100010001)
-    sums = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(lane)).alias(f"s{k}") for k in range(LANES)]
-    counted = words.groupBy("doc_id", "line_no", "key").agg(F.count("*").alias("n_words"), *sums)
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).distinct()
+    named = lines.select(F.xxhash64("line").alias("raw"), normalised(F.col("line")).alias("norm")).where("norm != ''")
+    return named.select("raw", F.xxhash64("norm").alias("key"), "norm")
+
+
+def fingerprints(texts: DataFrame) -> DataFrame:
+    """(raw, key, simhash, n_words) of distinct lines.
+
+    Words are exploded and summed per line in generated code; bit i of the
+    SimHash is set if more than half of the line's words have it in their hash.
+    """
+    words = texts.select("raw", "key", F.explode(F.split("norm", " ")).alias("word")).withColumn("h", F.xxhash64("word"))
+    lane = F.lit(0x0000000100000001)
+    sums = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(lane)).alias(f"s{k}") for k in range(LANE_BITS)]
+    counted = words.groupBy("raw", "key").agg(F.count("*").alias("n_words"), *sums)
     bits = F.lit(0).cast("long")
-    for k in range(LANES):
-        for place in range(4):
-            votes = F.shiftrightunsigned(f"s{k}", 16 * place).bitwiseAND(F.lit(0xFFFF))
-            bits = bits.bitwiseOR(F.when(2 * votes > F.col("n_words"), F.shiftleft(F.lit(1).cast("long"), k + 16 * place))
+    for k in range(LANE_BITS):
+        for place in range(0, 64, LANE_BITS):
+            votes = F.shiftrightunsigned(f"s{k}", place).bitwiseAND(F.lit(0xFFFFFFFF))
+            bits = bits.bitwiseOR(F.when(2 * votes > F.col("n_words"), F.shiftleft(F.lit(1).cast("long"), k + place))
                                   .otherwise(F.lit(0).cast("long")))
-    return counted.select("doc_id", "line_no", "key", bits.alias("simhash"), "n_words")
+    return counted.select("raw", "key", bits.alias("simhash"), "n_words")
 
 
-def similar_keys(firsts: DataFrame, docs: DataFrame, min_similarity: float, min_words: int) -> DataFrame:
+def similar_keys(firsts: DataFrame, texts: DataFrame, min_similarity: float, min_words: int) -> DataFrame:
     """Confirmed links (key, leader) between distinct lines.
 
     In each bucket of equal blocks all lines are held against the smallest
@@ -80,11 +87,8 @@ def similar_keys(firsts: DataFrame, docs: DataFrame, min_similarity: float, min_
     rest = alone.unionByName(rows).join(others, "bucket").where((F.col("key") != F.col("leader")) & (apart("simhash", "other") <= MAX_BITS))
     links = links.unionByName(rest.select(F.greatest("key", "leader").alias("key"), F.least("key", "leader").alias("leader")))
     links = staged(links.distinct(), "line-candidates")
-    named = links.select(F.explode(F.array("key", "leader")).alias("key")).distinct().join(firsts, "key")
-    places = named.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "key")).alias("wanted"))
-    texts = (docs.join(places, "doc_id").select(F.explode("wanted").alias("w"), F.split("text", "\n").alias("lines"))
-             .select("w.key", normalised(F.get("lines", "w.line_no")).alias("norm")).dropDuplicates(["key"]))
-    texts = staged(texts, "line-texts")
+    named = links.select(F.explode(F.array("key", "leader")).alias("key")).distinct()
+    texts = staged(texts.select("key", "norm").join(named, "key", "left_semi").dropDuplicates(["key"]), "linked-lines")
     pairs = links.join(texts, "key").join(texts.select(F.col("key").alias("leader"), F.col("norm").alias("other")), "leader")
     longest = F.greatest(F.length("norm"), F.length("other"))
     allowed = F.floor((1 - min_similarity) * longest + 1e-9).cast("int")
@@ -105,16 +109,21 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, min_words: int
     of fewer than ``min_words`` words are only matched if equal after
     normalising; lines without letters and digits are never removed.
     """
-    lines = staged(fingerprints(docs), "lines")
-    firsts = staged(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"),
-                                             F.min("simhash").alias("simhash"), F.min("n_words").alias("n_words"))
+    lines = staged(docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+                   .select("doc_id", "line_no", F.xxhash64("line").alias("raw")), "lines")
+    texts = staged(distinct_texts(docs), "line-texts")
+    places = lines.groupBy("raw").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"))
+    firsts = staged(fingerprints(texts).join(places, "raw").groupBy("key")
+                    .agg(F.min("first").alias("first"), F.sum("copies").alias("copies"), F.min("simhash").alias("simhash"),
+                         F.min("n_words").alias("n_words"))
                     .select("key", "first.*", "copies", "simhash", "n_words"), "distinct-lines")
-    groups = connected_components(similar_keys(firsts, docs, min_similarity, min_words), "key", "leader")
+    groups = connected_components(similar_keys(firsts, texts, min_similarity, min_words), "key", "leader")
     grouped = firsts.join(groups.withColumnRenamed("node", "key"), "key")
     kept = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("keep"))
     near = grouped.join(kept, "component").select("key", "keep")
     again = firsts.where("copies > 1").join(near, "key", "left_anti").select("key", F.struct("doc_id", "line_no").alias("keep"))
-    extra = lines.join(near.unionByName(again), "key").where(F.struct("doc_id", "line_no") != F.col("keep"))
+    keep = texts.select("raw", "key").join(near.unionByName(again), "key").select("raw", "keep")
+    extra = lines.join(keep, "raw").where(F.struct("doc_id", "line_no") != F.col("keep"))
     return extra.groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
 
 
