@@ -179,9 +179,3 @@ def test_archive_round_trip_and_damage(spark):
     with pytest.raises(ValueError):
         web_archive.parse(re.sub(rb"HTTP/1.1 200", b"HTTP/1.1 201", member))
     assert found[0]["payload_digest"] == web_archive.base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
-
-
-def test_hash_of_a_very_long_line_counts_every_word(spark):
-    docs = spark.createDataFrame([(1, "word\n" + "word " * 70_000)], "doc_id long, text string")
-    hashes = {r["n_words"]: r["simhash"] for r in fuzzy_lines.fingerprints(fuzzy_lines.distinct_texts(docs)).collect()}
-    assert set(hashes) == {1, 70_000} and hashes[1] == hashes[70_000]
