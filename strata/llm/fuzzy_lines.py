@@ -1,26 +1,28 @@
 """Removal of repeated and nearly repeated lines across a corpus.
 
 Lines are compared after lower-casing and dropping punctuation.  Each distinct
-line gets a 64-bit SimHash of its words.  Cut into five blocks, two hashes that
-differ in at most three bits agree on at least two blocks, so lines that share
-a pair of blocks are candidates.  Candidates are confirmed by edit similarity,
-links are closed into groups, and the first line of each group stays.
+line draws 36 of its words by MinHash, long words more often than short ones,
+so that common short words bring few lines together.  Lines that draw the same
+words three times in a row meet in a bucket.  Within a bucket, lines are
+compared by edit similarity until every two of them are either in one group
+or known to differ.  The first line of each group stays.
+
+A pair is missed if it shares none of its 12 buckets.  That is rare where the
+edits change whole words, and more frequent where they are spread over most
+words of a line.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.staging import staged
 
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]  # first bit, number of bits
-MAX_BITS = 3
-LEADER_ROUNDS = 4
-LANES = 16  # word counts per hash bit are summed in 16-bit lanes, four to a long
+BANDS, ROWS = 12, 3  # buckets a line, and drawn words that two lines must share to meet in one
+CROWDED = 16  # lines in a bucket from which on groups are formed around leaders first
+LEADER_ROUNDS = 3
 
 
 def normalised(line):
@@ -28,74 +30,79 @@ def normalised(line):
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, key, simhash, n_words) of every line that has a letter or digit.
+    """(doc_id, line_no, key, n_words, n_chars, b0, b1, ...) of every line that has a letter or digit.
 
-    ``key`` identifies the normalised line.  Words are exploded and summed per
-    line in generated code; bit i of the SimHash is set if more than half of
-    the line's words have it in their hash.
+    ``key`` identifies the normalised line, and the b columns its buckets.
+    Documents are dealt out by their id first, so the drawn words of a line
+    are found where the line is and never shuffled.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = docs.select("doc_id", "text").repartition("doc_id").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     keyed = lines.select("doc_id", "line_no", normalised(F.col("line")).alias("norm")).where("norm != ''")
-    words = keyed.select("doc_id", "line_no", F.xxhash64("norm").alias("key"),
-                         F.explode(F.split("norm", " ")).alias("word")).withColumn("h", F.xxhash64("word"))
-    lane = F.lit(0x0001000100010001)
-    sums = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(lane)).alias(f"s{k}") for k in range(LANES)]
-    counted = words.groupBy("doc_id", "line_no", "key").agg(F.count("*").alias("n_words"), *sums)
-    bits = F.lit(0).cast("long")
-    for k in range(LANES):
-        for place in range(4):
-            votes = F.shiftrightunsigned(f"s{k}", 16 * place).bitwiseAND(F.lit(0xFFFF))
-            bits = bits.bitwiseOR(F.when(2 * votes > F.col("n_words"), F.shiftleft(F.lit(1).cast("long"), k + 16 * place))
-                                  .otherwise(F.lit(0).cast("long")))
-    return counted.select("doc_id", "line_no", "key", bits.alias("simhash"), "n_words")
+    words = (keyed.select("doc_id", "line_no", F.xxhash64("norm").alias("key"), F.explode(F.split("norm", " ")).alias("word"))
+             .select("doc_id", "line_no", "key", F.xxhash64("word").alias("h"), F.length("word").alias("size")))
+    draws = [F.min(F.shiftrightunsigned(F.xxhash64("h", F.lit(i)), 1) / (F.col("size") * F.col("size"))).alias(f"m{i}") for i in range(BANDS * ROWS)]
+    drawn = words.groupBy("doc_id", "line_no", "key").agg(F.count("*").alias("n_words"), F.sum("size").alias("n_letters"), *draws)
+    buckets = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + i}" for i in range(ROWS))).alias(f"b{b}") for b in range(BANDS)]
+    # a line's characters are its letters and the spaces between its words
+    return drawn.select("doc_id", "line_no", "key", "n_words", (F.col("n_letters") + F.col("n_words") - 1).alias("n_chars"), *buckets)
+
+
+def line_texts(keys: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
+    """(key, norm) of the given distinct lines, read from the documents where they come first."""
+    places = keys.join(firsts.select("key", "doc_id", "line_no"), "key").groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "key")).alias("wanted"))
+    return (docs.join(places, "doc_id").select(F.explode("wanted").alias("w"), F.split("text", "\n").alias("lines"))
+            .select("w.key", normalised(F.get("lines", "w.line_no")).alias("norm")).dropDuplicates(["key"]))
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs (key, other) whose edit similarity reaches the threshold."""
+    pairs = pairs.join(texts, "key").join(texts.select(F.col("key").alias("other"), F.col("norm").alias("other_norm")), "other")
+    longest = F.greatest(F.length("norm"), F.length("other_norm"))
+    allowed = F.floor((1 - min_similarity) * longest + 1e-9).cast("int")
+    close = F.abs(F.length("norm") - F.length("other_norm")) <= allowed
+    # replacing words place by place, and adding what one line has more, is one way to edit: where that is cheap enough, no
+    # distance is computed; an added word brings a space with it
+    cost = lambda x, y: F.greatest(F.length(x), F.length(y)) + (x.isNull() | y.isNull()).cast("int")
+    replaced = F.aggregate(F.zip_with(F.split("norm", " "), F.split("other_norm", " "), lambda x, y: F.when(x == y, 0).otherwise(cost(x, y))),
+                           F.lit(0), lambda total, n: total + n)
+    within = (replaced <= F.col("allowed")) | F.expr("levenshtein(norm, other_norm, allowed) >= 0")
+    return pairs.withColumn("allowed", allowed).where(close).where(within).select("key", "other")
 
 
 def similar_keys(firsts: DataFrame, docs: DataFrame, min_similarity: float, min_words: int) -> DataFrame:
-    """Confirmed links (key, leader) between distinct lines.
+    """Confirmed links (key, other) that connect all similar lines of each bucket.
 
-    In each bucket of equal blocks all lines are held against the smallest
-    key, those that do not match it against the smallest of them, and so on
-    for a few rounds.  The leaders found on the way and what no leader matched
-    are then held against the whole bucket.  So a group of near copies costs a
-    few comparisons a line, never all pairs.
+    In crowded buckets the lines are first held against the smallest key, those
+    that are not similar to it against the smallest of them, and so on for a
+    few rounds.  Then all pairs of a bucket that the links found so far leave
+    in different groups are compared.  So near copies of one line cost a few
+    comparisons each, and no similar pair of a bucket is left out.
     """
-    block = [F.shiftrightunsigned("simhash", at).bitwiseAND(F.lit((1 << n) - 1)) for at, n in BLOCKS]
-    tables = [F.xxhash64(F.lit(i), block[a], block[b]) for i, (a, b) in enumerate(combinations(range(len(BLOCKS)), 2))]
-    long_enough = firsts.where(F.col("n_words") >= min_words)
-    rows = long_enough.select("key", "simhash", F.explode(F.array(*tables)).alias("bucket"))
-    apart = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
-    links, alone, bucket = None, None, None
+    rows = (firsts.where(F.col("n_words") >= min_words)
+            .select("key", "n_chars", F.explode(F.array(*(f"b{b}" for b in range(BANDS)))).alias("bucket")))
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    rows = staged(rows.join(sizes, "bucket"), "line-buckets")
+    texts = staged(line_texts(rows.select("key").distinct(), firsts, docs), "line-texts")
+    # a difference in length is a lower bound of the edits
+    fits = lambda a, b: F.abs(F.col(a) - F.col(b)) <= (1 - min_similarity) * F.greatest(a, b) + 1e-9
+    links = None
+    left = rows.where(F.col("n") > CROWDED).select("bucket", "key", "n_chars")
     for _ in range(LEADER_ROUNDS):
-        leaders = rows.groupBy("bucket").agg(F.min(F.struct("key", "simhash")).alias("first"), F.count("*").alias("n")).where("n > 1")
-        held = staged(rows.join(leaders, "bucket").select("bucket", "key", "simhash", F.col("first.key").alias("leader"),
-                                                          (apart("simhash", "first.simhash") <= MAX_BITS).alias("near")), "line-buckets")
-        bucket = held if bucket is None else bucket
-        near = held.where("near and key != leader").select("key", "leader")
-        links = near if links is None else links.unionByName(near)
-        if alone is not None:
-            alone = alone.unionByName(held.where("key = leader").select("bucket", "key", "simhash"))
-        rows = held.where("not near").select("bucket", "key", "simhash")
-        alone = rows.limit(0) if alone is None else alone
-    others = bucket.select("bucket", F.col("key").alias("leader"), F.col("simhash").alias("other"))
-    rest = alone.unionByName(rows).join(others, "bucket").where((F.col("key") != F.col("leader")) & (apart("simhash", "other") <= MAX_BITS))
-    links = links.unionByName(rest.select(F.greatest("key", "leader").alias("key"), F.least("key", "leader").alias("leader")))
-    links = staged(links.distinct(), "line-candidates")
-    named = links.select(F.explode(F.array("key", "leader")).alias("key")).distinct().join(firsts, "key")
-    places = named.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "key")).alias("wanted"))
-    texts = (docs.join(places, "doc_id").select(F.explode("wanted").alias("w"), F.split("text", "\n").alias("lines"))
-             .select("w.key", normalised(F.get("lines", "w.line_no")).alias("norm")).dropDuplicates(["key"]))
-    texts = staged(texts, "line-texts")
-    pairs = links.join(texts, "key").join(texts.select(F.col("key").alias("leader"), F.col("norm").alias("other")), "leader")
-    longest = F.greatest(F.length("norm"), F.length("other"))
-    allowed = F.floor((1 - min_similarity) * longest + 1e-9).cast("int")
-    close = F.abs(F.length("norm") - F.length("other")) <= allowed
-    # replacing words place by place, and adding what one line has more, is one way to edit: where that is cheap enough, no
-    # distance is computed; an added word brings a space with it
-    cost = lambda x, y: F.greatest(F.length(x), F.length(y)) + (x.isNull() | y.isNull()).cast("int")
-    replaced = F.aggregate(F.zip_with(F.split("norm", " "), F.split("other", " "), lambda x, y: F.when(x == y, 0).otherwise(cost(x, y))),
-                           F.lit(0), lambda total, n: total + n)
-    within = (replaced <= F.col("allowed")) | F.expr("levenshtein(norm, other, allowed) >= 0")
-    return pairs.withColumn("allowed", allowed).where(close).where(within).select("key", "leader")
+        leaders = left.groupBy("bucket").agg(F.min(F.struct("key", "n_chars")).alias("first"))
+        held = left.join(leaders, "bucket").where("key != first.key").select(
+            "bucket", "key", "n_chars", F.col("first.key").alias("other"), F.col("first.n_chars").alias("other_chars"))
+        found = staged(confirmed(held.where(fits("n_chars", "other_chars")).select("key", "other").distinct(), texts, min_similarity), "line-links")
+        links = found if links is None else links.unionByName(found)
+        left = staged(held.join(found, ["key", "other"], "left_anti").select("bucket", "key", "n_chars"), "lines-left")
+    groups = connected_components(links, "key", "other")
+    grouped = staged(rows.join(groups.withColumnRenamed("node", "key"), "key", "left")
+                     .select("bucket", "key", "n_chars", F.coalesce("component", "key").alias("part")), "line-groups")
+    parts = grouped.select("bucket", "part").distinct()
+    apart = parts.join(parts.withColumnRenamed("part", "other_part"), "bucket").where("part < other_part")
+    others = grouped.select("bucket", F.col("key").alias("other"), F.col("n_chars").alias("other_chars"), F.col("part").alias("other_part"))
+    pairs = grouped.join(apart, ["bucket", "part"]).join(others, ["bucket", "other_part"]).where(fits("n_chars", "other_chars"))
+    pairs = pairs.select(F.greatest("key", "other").alias("key"), F.least("key", "other").alias("other")).distinct()
+    return links.unionByName(confirmed(pairs, texts, min_similarity))
 
 
 def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, min_words: int = 5) -> DataFrame:
@@ -106,10 +113,11 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, min_words: int
     normalising; lines without letters and digits are never removed.
     """
     lines = staged(fingerprints(docs), "lines")
+    buckets = [F.min(f"b{b}").alias(f"b{b}") for b in range(BANDS)]
     firsts = staged(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"),
-                                             F.min("simhash").alias("simhash"), F.min("n_words").alias("n_words"))
-                    .select("key", "first.*", "copies", "simhash", "n_words"), "distinct-lines")
-    groups = connected_components(similar_keys(firsts, docs, min_similarity, min_words), "key", "leader")
+                                             F.min("n_words").alias("n_words"), F.min("n_chars").alias("n_chars"), *buckets)
+                    .select("key", "first.*", "copies", "n_words", "n_chars", *(f"b{b}" for b in range(BANDS))), "distinct-lines")
+    groups = connected_components(similar_keys(firsts, docs, min_similarity, min_words), "key", "other")
     grouped = firsts.join(groups.withColumnRenamed("node", "key"), "key")
     kept = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("keep"))
     near = grouped.join(kept, "component").select("key", "keep")

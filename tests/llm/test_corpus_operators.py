@@ -111,6 +111,39 @@ def test_fuzzy_lines(spark):
     assert fuzzy_lines.dedupe_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def similar_groups(lines: list[str]) -> set[frozenset]:
+    """Groups of lines that chains of pairs with an edit similarity of 0.8 connect, by comparing all pairs."""
+    group = {x: x for x in lines}
+    for a, b in combinations(lines, 2):
+        if group[a] != group[b] and edits(a, b) <= max(len(a), len(b)) // 5:
+            old, new = group[a], group[b]
+            group = {x: new if g == old else g for x, g in group.items()}
+    return {frozenset(x for x in lines if group[x] == g) for g in group.values()}
+
+
+def test_short_lines_with_replaced_words_are_found(spark):
+    draw = random.Random(11)
+    lines = []
+    for i in range(40):
+        words = prose(i, draw.choice([8, 10, 14])).split()
+        lines.append(" ".join(words))
+        words[draw.randrange(len(words))] = f"other{i}"
+        lines.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = fuzzy_lines.dedupe_lines(docs).where("n_dropped = 0").count()
+    want = len(similar_groups(lines))
+    assert want <= kept <= want + 3  # of 80 lines; a pair at the limit may share no bucket
+
+
 def test_quality_statistics_and_votes(spark, docs):
     rows = [(100 + i, prose(i, 100), 0, "") for i in range(60)] + [(200 + i, prose(i, 60).replace(" ", "%%% "), 0, "") for i in range(8)]
     found = {r["doc_id"]: r for r in quality_votes.judge_documents(docs.unionByName(spark.createDataFrame(rows, DOCS))).collect()}
