@@ -144,6 +144,29 @@ def test_short_lines_with_replaced_words_are_found(spark):
     assert want <= kept <= want + 3  # of 80 lines; a pair at the limit may share no bucket
 
 
+def groups_of_one_bucket(spark, lines: list[str]) -> set[frozenset]:
+    """The groups found among lines that all share one bucket."""
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    firsts = fuzzy_lines.fingerprints(docs).withColumns({f"b{b}": F.lit(b).cast("long") for b in range(fuzzy_lines.BANDS)})
+    links = fuzzy_lines.similar_keys(firsts, docs, 0.8, 5)
+    text = {r["key"]: lines[r["doc_id"]] for r in firsts.select("key", "doc_id").collect()}
+    found = {}
+    for node, component in connected_components(links, "key", "other").collect():
+        found.setdefault(component, set()).add(text[node])
+    alone = set(lines).difference(*found.values())
+    return {frozenset(x) for x in found.values()} | {frozenset([x]) for x in alone}
+
+
+def test_chains_of_edited_lines_stay_together(spark):
+    lines = []
+    for i in range(8):
+        words = prose(40 + i, 10).split()
+        for k in range(6):
+            lines.append(" ".join(words))
+            words[k] = f"next{i}{k}"
+    assert groups_of_one_bucket(spark, lines) == similar_groups(lines)
+
+
 def test_quality_statistics_and_votes(spark, docs):
     rows = [(100 + i, prose(i, 100), 0, "") for i in range(60)] + [(200 + i, prose(i, 60).replace(" ", "%%% "), 0, "") for i in range(8)]
     found = {r["doc_id"]: r for r in quality_votes.judge_documents(docs.unionByName(spark.createDataFrame(rows, DOCS))).collect()}
