@@ -167,6 +167,15 @@ def test_chains_of_edited_lines_stay_together(spark):
     assert groups_of_one_bucket(spark, lines) == similar_groups(lines)
 
 
+def test_copies_near_a_reordered_line_are_compared(spark):
+    lines = []
+    for i in range(12):
+        words = prose(80 + i, 12).split()
+        lines += [" ".join(words), " ".join([*words[:-1], "end"]), " ".join(reversed(words))]
+    found = groups_of_one_bucket(spark, lines)
+    assert found == similar_groups(lines) and sorted(map(len, found)) == [1] * 12 + [2] * 12
+
+
 def test_quality_statistics_and_votes(spark, docs):
     rows = [(100 + i, prose(i, 100), 0, "") for i in range(60)] + [(200 + i, prose(i, 60).replace(" ", "%%% "), 0, "") for i in range(8)]
     found = {r["doc_id"]: r for r in quality_votes.judge_documents(docs.unionByName(spark.createDataFrame(rows, DOCS))).collect()}
