@@ -176,6 +176,12 @@ def test_copies_near_a_reordered_line_are_compared(spark):
     assert found == similar_groups(lines) and sorted(map(len, found)) == [1] * 12 + [2] * 12
 
 
+def test_hash_of_a_very_long_line_counts_every_word(spark):
+    docs = spark.createDataFrame([(1, "word\n" + "word " * 70_000)], "doc_id long, text string")
+    found = {r["n_words"]: [r[f"b{b}"] for b in range(fuzzy_lines.BANDS)] for r in fuzzy_lines.fingerprints(docs).collect()}
+    assert set(found) == {1, 70_000} and found[1] == found[70_000]
+
+
 def test_quality_statistics_and_votes(spark, docs):
     rows = [(100 + i, prose(i, 100), 0, "") for i in range(60)] + [(200 + i, prose(i, 60).replace(" ", "%%% "), 0, "") for i in range(8)]
     found = {r["doc_id"]: r for r in quality_votes.judge_documents(docs.unionByName(spark.createDataFrame(rows, DOCS))).collect()}
