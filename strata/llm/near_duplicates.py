@@ -7,7 +7,8 @@
    any two documents of a bucket share a family.
 3. Inside a family the low two bits of the minima, packed into words, estimate
    the similarity by counting equal fields, corrected for chance collisions.
-   What may reach the threshold is confirmed on the full sets.
+   What may reach the threshold, and every pair with a small set, is confirmed
+   on the full sets.
 4. The confirmed links are closed into connected components.
 
 With 32 bands of 6 minima a pair at a similarity of 0.8 is missed with a
@@ -34,6 +35,7 @@ MINIMA = BANDS * ROWS
 BITS = 2
 FIELDS = np.uint64(0x5555555555555555)  # the low bit of each 2-bit field
 MARGIN = 0.15  # four standard errors of the estimate at 0.8
+FEW_SHINGLES = 50  # in smaller sets chance collisions depend on each other, so the estimate is not used
 BLOCK_SHINGLES = 4_000_000  # most shingles that one family task holds, but for a single larger document
 REMEMBERED_WORDS = 1_000_000
 FILTER_BITS = 1 << 24  # of the filter that keeps most documents without a partner out of the shuffle; 2 MB
@@ -168,7 +170,8 @@ def confirmed_links(ids: np.ndarray, bits: np.ndarray, sets: list[np.ndarray], s
         others = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
         fits = (sizes[others] >= similarity * sizes[i]) & (sizes[i] >= similarity * sizes[others])
         others = others[fits]
-        others = others[estimate(bits[i], bits[others]) >= similarity - MARGIN] if len(others) else others
+        few = np.minimum(sizes[i], sizes[others]) < FEW_SHINGLES
+        others = others[few | (estimate(bits[i], bits[others]) >= similarity - MARGIN)] if len(others) else others
         if not len(others):
             continue
         own = flat[ends[i] - sizes[i]:ends[i]]

@@ -54,6 +54,12 @@ def test_near_duplicates_match_all_pairs(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_small_sets_are_compared_whatever_their_estimate():
+    bits = np.array([[0] * 6, [2**64 - 1] * 6], np.uint64)  # no field is equal
+    sets = [np.arange(5, dtype=np.uint64), np.arange(4, dtype=np.uint64)]
+    assert near_duplicates.confirmed_links(np.array([1, 2]), bits, sets, 0.8) == [(2, 1)]
+
+
 def test_phrases_and_proximity(spark, docs):
     seventh = docs.where("doc_id = 7").first()["text"].split()
     items = [("a", " ".join(seventh[10:30]).upper()), ("b", None), ("c", ""), ("d", "one, TWO"), (None, " ".join(seventh[40:53]))]
