@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, fuzzy_lines, near_duplicates, personal_data, phrase_index, quality_votes, token_files, toxic_passages, url_filter, web_archive
+from strata.llm import (byte_bpe, fuzzy_lines, heap_clusters, near_duplicates, personal_data, phrase_index, quality_votes, ranked_search,
+                        source_mix, token_files, toxic_passages, url_filter, web_archive)
 from strata.llm.staging import scratch_folder
 
 # host, path and verdict of the standing crawl rules
@@ -84,3 +85,19 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     manifest = token_files.write_files(_table(spark, folder, "documents"), scratch_folder(spark, "token-ids"),
                                        tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return token_files.read_files(manifest, with_ids=False)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten training documents that resemble each benchmark item most by their words."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """What one and a half passes over the corpus take of each document if sources weigh 3, 1 and 2 in turn."""
+    in_turn = F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (F.col("rank") % 3 + 1).cast("int"))
+    return source_mix.mix_sources(_table(spark, folder, "documents"), in_turn, share=1.5)
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings in 40 clusters, with each vector's squared distance to its centroid."""
+    return heap_clusters.cluster_vectors(_table(spark, folder, "embeddings"), clusters=40, rounds=5, dim=64, seed=2)

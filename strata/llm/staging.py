@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import scratch_path
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables that ``staged`` wrote
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """The file system and the path object of a folder."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder on shared storage that Hadoop removes when the session's JVM ends."""
     path = scratch_path(spark, label)
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    files, hadoop_path = _hadoop(spark, path)
+    files.deleteOnExit(hadoop_path)
     return path
 
 
@@ -23,4 +33,13 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_folder(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``staged`` returned, once nothing that reads them is left to run."""
+    for table in tables:
+        files, hadoop_path = _hadoop(table.sparkSession, _folders.pop(table))
+        files.delete(hadoop_path, True)
