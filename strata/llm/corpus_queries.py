@@ -43,7 +43,7 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
-    return fuzzy_lines.dedupe_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return fuzzy_lines.dedupe_lines(_table(spark, folder, "documents")).select("doc.doc_id", "text", "n_lines", "n_dropped")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,56 +1,82 @@
 """Removal of repeated and nearly repeated lines across a corpus.
 
 Lines are compared after lower-casing and dropping punctuation.  Each distinct
-line draws 36 of its words by MinHash, long words more often than short ones,
+line draws 24 of its words by MinHash, long words more often than short ones,
 so that common short words bring few lines together.  Lines that draw the same
-words three times in a row meet in a bucket.  Within a bucket, lines are
-compared by edit similarity until every two of them are either in one group
-or known to differ.  The first line of each group stays.
+three words in a row meet in one of 8 buckets.  Four bits of every drawn word
+make up a signature; only lines with enough equal fields are compared by edit
+similarity.  The first line of each
+group of similar lines stays.
 
-A pair is missed if it shares none of its 12 buckets.  That is rare where the
-edits change whole words, and more frequent where they are spread over most
-words of a line.
+A pair is missed if it shares no bucket.  That is rare where the edits change
+whole words, and more frequent where they are spread over most words of a line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.staging import staged
+from strata.llm.staging import discard, staged
 
-BANDS, ROWS = 12, 3  # buckets a line, and drawn words that two lines must share to meet in one
-CROWDED = 16  # lines in a bucket from which on groups are formed around leaders first
+BANDS, ROWS = 8, 3  # buckets a line, and drawn words that two lines must share to meet in one
+DRAWS = BANDS * ROWS
+ALIKE = 10  # equal signature fields from which on texts are compared; lines at a similarity of 0.8 have 16 on average
+NEAR = [((2 * i + 1) << 63) // DRAWS - (1 << 63) for i in range(DRAWS)]  # evenly spread over all hashes
+SIGNATURE = ["low_bits", "high_bits"]
 LEADER_ROUNDS = 3
+PLACE = ["doc_id", "version", "line_no"]  # where a line stands; the version tells rows with one id but different texts apart
 
 
-def normalised(line):
+def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, key, n_words, n_chars, b0, b1, ...) of every line that has a letter or digit.
+    """(doc_id, version, line_no, key, n_words, n_chars, low_bits, high_bits, b0, b1, ...) of every line that has a letter or digit.
 
     ``key`` identifies the normalised line, and the b columns its buckets.
-    Documents are dealt out by their id first, so the drawn words of a line
-    are found where the line is and never shuffled.
+    All words of a line are met in one task, so only one row a line is shuffled.
     """
-    lines = docs.select("doc_id", "text").repartition("doc_id").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    keyed = lines.select("doc_id", "line_no", normalised(F.col("line")).alias("norm")).where("norm != ''")
-    words = (keyed.select("doc_id", "line_no", F.xxhash64("norm").alias("key"), F.explode(F.split("norm", " ")).alias("word"))
-             .select("doc_id", "line_no", "key", F.xxhash64("word").alias("h"), F.length("word").alias("size")))
-    draws = [F.min(F.shiftrightunsigned(F.xxhash64("h", F.lit(i)), 1) / (F.col("size") * F.col("size"))).alias(f"m{i}") for i in range(BANDS * ROWS)]
-    drawn = words.groupBy("doc_id", "line_no", "key").agg(F.count("*").alias("n_words"), F.sum("size").alias("n_letters"), *draws)
+    # hashed before the lines are spread out, or every line would hash the whole text again
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    lines = hashed.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    keyed = lines.select(*PLACE, normalised(F.col("line")).alias("norm")).where("norm != ''")
+    words = (keyed.select(*PLACE, F.xxhash64("norm").alias("key"), F.explode(F.split("norm", " ")).alias("word"))
+             .select(*PLACE, "key", F.xxhash64("word").alias("h"), F.length("word").alias("size"))
+             .withColumn("weight", 1 / (F.col("size") * F.col("size"))))
+    # which hash is nearest to a fixed number is as random as the hashes are
+    draws = [F.min(F.shiftrightunsigned(F.col("h").bitwiseXOR(F.lit(NEAR[i])), 1) * F.col("weight")).alias(f"m{i}")
+             for i in range(DRAWS)]
+    drawn = words.groupBy(*PLACE, "key").agg(F.count("*").alias("n_words"), F.sum("size").alias("n_letters"), *draws)
+    fields = [F.shiftleft(F.xxhash64(f"m{i}").bitwiseAND(F.lit(15)), 4 * (i % 12)) for i in range(DRAWS)]
     buckets = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + i}" for i in range(ROWS))).alias(f"b{b}") for b in range(BANDS)]
     # a line's characters are its letters and the spaces between its words
-    return drawn.select("doc_id", "line_no", "key", "n_words", (F.col("n_letters") + F.col("n_words") - 1).alias("n_chars"), *buckets)
+    return drawn.select(*PLACE, "key", "n_words", (F.col("n_letters") + F.col("n_words") - 1).alias("n_chars"),
+                        reduce(Column.bitwiseOR, fields[:12]).alias("low_bits"), reduce(Column.bitwiseOR, fields[12:]).alias("high_bits"), *buckets)
+
+
+def alike() -> Column:
+    """Whether the signatures of a line and an ``other`` one have enough equal fields."""
+    def different(part: str) -> Column:
+        bits = F.col(part).bitwiseXOR(F.col(f"other_{part}"))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        return F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x1111111111111111)))
+    return DRAWS - different("low_bits") - different("high_bits") >= ALIKE
+
+
+def same_document(one: DataFrame, other: DataFrame) -> Column:
+    return one["doc_id"].eqNullSafe(other["doc_id"]) & one["version"].eqNullSafe(other["version"])
 
 
 def line_texts(keys: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
     """(key, norm) of the given distinct lines, read from the documents where they come first."""
-    places = keys.join(firsts.select("key", "doc_id", "line_no"), "key").groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "key")).alias("wanted"))
-    return (docs.join(places, "doc_id").select(F.explode("wanted").alias("w"), F.split("text", "\n").alias("lines"))
+    places = keys.join(firsts.select("key", *PLACE), "key").groupBy("doc_id", "version").agg(F.collect_list(F.struct("line_no", "key")).alias("wanted"))
+    known = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    return (known.join(places, same_document(known, places)).select(F.explode("wanted").alias("w"), F.split("text", "\n").alias("lines"))
             .select("w.key", normalised(F.get("lines", "w.line_no")).alias("norm")).dropDuplicates(["key"]))
 
 
@@ -59,86 +85,93 @@ def confirmed(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> Data
     pairs = pairs.join(texts, "key").join(texts.select(F.col("key").alias("other"), F.col("norm").alias("other_norm")), "other")
     longest = F.greatest(F.length("norm"), F.length("other_norm"))
     allowed = F.floor((1 - min_similarity) * longest + 1e-9).cast("int")
-    close = F.abs(F.length("norm") - F.length("other_norm")) <= allowed
     # replacing words place by place, and adding what one line has more, is one way to edit: where that is cheap enough, no
     # distance is computed; an added word brings a space with it
     cost = lambda x, y: F.greatest(F.length(x), F.length(y)) + (x.isNull() | y.isNull()).cast("int")
     replaced = F.aggregate(F.zip_with(F.split("norm", " "), F.split("other_norm", " "), lambda x, y: F.when(x == y, 0).otherwise(cost(x, y))),
                            F.lit(0), lambda total, n: total + n)
     within = (replaced <= F.col("allowed")) | F.expr("levenshtein(norm, other_norm, allowed) >= 0")
-    return pairs.withColumn("allowed", allowed).where(close).where(within).select("key", "other")
+    return pairs.withColumn("allowed", allowed).where(within).select("key", "other")
 
 
 def similar_keys(firsts: DataFrame, docs: DataFrame, min_similarity: float, min_words: int) -> DataFrame:
     """Confirmed links (key, other) that connect all similar lines of each bucket.
 
-    In crowded buckets the lines are first held against the smallest key, those
-    that are not similar to it against the smallest of them, and so on for a
-    few rounds.  Then all pairs of a bucket that the links found so far leave
-    in different groups are compared.  So near copies of one line cost a few
-    comparisons each, and no similar pair of a bucket is left out.
+    The lines of a bucket are first held against its smallest key, those that
+    are not similar to it against the smallest of them, and so on for a few
+    rounds; so near copies of one line cost a comparison each.  Then the
+    signatures of all pairs in a bucket that are not yet in one group are
+    compared, which leaves few texts to look at and no similar pair out.
     """
     rows = (firsts.where(F.col("n_words") >= min_words)
-            .select("key", "n_chars", F.explode(F.array(*(f"b{b}" for b in range(BANDS)))).alias("bucket")))
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    rows = staged(rows.join(sizes, "bucket"), "line-buckets")
+            .select("key", "n_chars", *SIGNATURE, F.explode(F.array(*(f"b{b}" for b in range(BANDS)))).alias("bucket")))
+    leader = [F.min("key").alias("other"), *(F.min_by(c, "key").alias(f"other_{c}") for c in ("n_chars", *SIGNATURE))]
+    shared = rows.groupBy("bucket").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader != last").drop("last")
+    rows = staged(rows.join(shared, "bucket"), "line-buckets")
     texts = staged(line_texts(rows.select("key").distinct(), firsts, docs), "line-texts")
     # a difference in length is a lower bound of the edits
-    fits = lambda a, b: F.abs(F.col(a) - F.col(b)) <= (1 - min_similarity) * F.greatest(a, b) + 1e-9
-    links = None
-    left = rows.where(F.col("n") > CROWDED).select("bucket", "key", "n_chars")
+    fits = F.abs(F.col("n_chars") - F.col("other_n_chars")) <= (1 - min_similarity) * F.greatest("n_chars", "other_n_chars") + 1e-9
+    fits = fits & alike()
+    links, left, used = None, rows.drop("leader"), []
     for _ in range(LEADER_ROUNDS):
-        leaders = left.groupBy("bucket").agg(F.min(F.struct("key", "n_chars")).alias("first"))
-        held = left.join(leaders, "bucket").where("key != first.key").select(
-            "bucket", "key", "n_chars", F.col("first.key").alias("other"), F.col("first.n_chars").alias("other_chars"))
-        found = staged(confirmed(held.where(fits("n_chars", "other_chars")).select("key", "other").distinct(), texts, min_similarity), "line-links")
+        held = left.join(left.groupBy("bucket").agg(*leader), "bucket").where("key != other")
+        found = staged(confirmed(held.where(fits).select("key", "other").distinct(), texts, min_similarity), "line-links")
         links = found if links is None else links.unionByName(found)
-        left = staged(held.join(found, ["key", "other"], "left_anti").select("bucket", "key", "n_chars"), "lines-left")
-    groups = connected_components(links, "key", "other")
-    grouped = staged(rows.join(groups.withColumnRenamed("node", "key"), "key", "left")
-                     .select("bucket", "key", "n_chars", F.coalesce("component", "key").alias("part")), "line-groups")
-    parts = grouped.select("bucket", "part").distinct()
-    apart = parts.join(parts.withColumnRenamed("part", "other_part"), "bucket").where("part < other_part")
-    others = grouped.select("bucket", F.col("key").alias("other"), F.col("n_chars").alias("other_chars"), F.col("part").alias("other_part"))
-    pairs = grouped.join(apart, ["bucket", "part"]).join(others, ["bucket", "other_part"]).where(fits("n_chars", "other_chars"))
+        left = staged(held.join(found, ["key", "other"], "left_anti").select("bucket", "key", "n_chars", *SIGNATURE), "lines-left")
+        used.append(left)
+    groups = staged(connected_components(links, "key", "other"), "line-groups")
+    part = lambda key, name: groups.select(F.col("node").alias(key), F.col("component").alias(name))
+    grouped = staged(rows.join(part("key", "part"), "key", "left").join(part("leader", "leader_part"), "leader", "left")
+                     .select("bucket", "key", "n_chars", *SIGNATURE, F.coalesce("part", "key").alias("part"),
+                             F.coalesce("leader_part", "leader").alias("leader_part")), "grouped-lines")
+    # every pair between two groups has a line outside the leader's group
+    outside = grouped.where("part != leader_part").select("bucket", F.col("key").alias("other"),
+                                                          *(F.col(c).alias(f"other_{c}") for c in ("n_chars", *SIGNATURE, "part")))
+    pairs = grouped.join(outside, (grouped["bucket"] == outside["bucket"]) & (F.col("part") != F.col("other_part")) & fits)
     pairs = pairs.select(F.greatest("key", "other").alias("key"), F.least("key", "other").alias("other")).distinct()
-    return links.unionByName(confirmed(pairs, texts, min_similarity))
+    links = staged(links.unionByName(confirmed(pairs, texts, min_similarity)), "similar-lines")
+    discard(rows, texts, groups, grouped, *used)
+    return links
 
 
 def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, min_words: int = 5) -> DataFrame:
-    """(doc_id, dropped): the 0-based numbers of the lines to remove from each document.
+    """(doc_id, version, dropped): the 0-based numbers of the lines to remove from each document.
 
     The first line of a group, by document id and line number, stays.  Lines
     of fewer than ``min_words`` words are only matched if equal after
     normalising; lines without letters and digits are never removed.
     """
     lines = staged(fingerprints(docs), "lines")
-    buckets = [F.min(f"b{b}").alias(f"b{b}") for b in range(BANDS)]
-    firsts = staged(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"),
-                                             F.min("n_words").alias("n_words"), F.min("n_chars").alias("n_chars"), *buckets)
-                    .select("key", "first.*", "copies", "n_words", "n_chars", *(f"b{b}" for b in range(BANDS))), "distinct-lines")
+    same = ["n_words", "n_chars", *SIGNATURE, *(f"b{b}" for b in range(BANDS))]
+    firsts = staged(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no", "version")).alias("first"), F.count("*").alias("copies"),
+                                             *(F.min(c).alias(c) for c in same)).select("key", "first.*", "copies", *same), "distinct-lines")
     groups = connected_components(similar_keys(firsts, docs, min_similarity, min_words), "key", "other")
     grouped = firsts.join(groups.withColumnRenamed("node", "key"), "key")
-    kept = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("keep"))
+    kept = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "line_no", "version")).alias("keep"))
     near = grouped.join(kept, "component").select("key", "keep")
-    again = firsts.where("copies > 1").join(near, "key", "left_anti").select("key", F.struct("doc_id", "line_no").alias("keep"))
-    extra = lines.join(near.unionByName(again), "key").where(F.struct("doc_id", "line_no") != F.col("keep"))
-    return extra.groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
+    again = firsts.where("copies > 1").join(near, "key", "left_anti").select("key", F.struct("doc_id", "line_no", "version").alias("keep"))
+    extra = lines.join(near.unionByName(again), "key").where(~F.struct("doc_id", "line_no", "version").eqNullSafe(F.col("keep")))
+    dropped = staged(extra.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("dropped")), "dropped-lines")
+    discard(lines, firsts)
+    return dropped
 
 
 def dedupe_lines(docs: DataFrame, min_similarity: float = 0.8, min_words: int = 5) -> DataFrame:
-    """Every document with its repeated lines removed.
-
-    Adds ``n_lines`` and ``n_dropped``; ``text`` holds the lines that stay,
-    in order.  A null text stays null with no lines, an empty text stays
-    empty.  Rows that repeat a document id count as one document.  Other
-    columns pass through.
+    """(doc, text, n_lines, n_dropped): every document without its repeated lines.
+
+    ``doc`` holds all columns of the document as they were, whatever their
+    names, and ``text`` the lines that stay, in order.  A null text stays null
+    with no lines, an empty text stays empty; an empty table gives an empty
+    result.  Rows that are equal in id and text count as one document and all
+    keep the same lines; rows with one id but different texts, and rows
+    without an id, are documents of their own.
     """
-    dropped = repeated_lines(docs, min_similarity, min_words).withColumnRenamed("doc_id", "_doc")
-    joined = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_doc"]), "left").drop("_doc")
+    dropped = repeated_lines(docs, min_similarity, min_words)
+    each = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", F.xxhash64("text").alias("version"), "text")
+    joined = each.join(dropped, same_document(each, dropped), "left").select("doc", "text", "dropped")
     lines = F.split("text", "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
     text = F.get(F.transform(F.array(lines), lambda x: F.array_join(F.transform(stay, lambda i: F.get(x, i)), "\n")), F.lit(0))
-    return (joined.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)))
-            .withColumn("n_dropped", F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")))
-            .withColumn("text", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(text)).drop("dropped"))
+    return joined.select("doc", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(text).alias("text"),
+                         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
+                         F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).alias("n_dropped"))

@@ -109,7 +109,7 @@ def test_token_files_keep_order(spark, docs):
 def test_fuzzy_lines(spark):
     line = "the quick brown fox jumps over the lazy dog near the river bank today and then goes home to sleep well"
     rows = [(1, f"{line}\nother"), (2, line.upper() + "!\nnew one\n---"), (3, None), (4, ""), (None, "other"), (6, "12\n13\nother\nOther.")]
-    found = {r["doc_id"]: r for r in fuzzy_lines.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = {r["doc"]["doc_id"]: r for r in fuzzy_lines.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[2]["text"] == "new one\n---" and found[2]["n_dropped"] == 1
     assert found[3]["text"] is None and found[4]["text"] == ""
     assert sum("other" in (r["text"] or "").lower() for r in found.values()) == 1
@@ -117,6 +117,32 @@ def test_fuzzy_lines(spark):
     assert fuzzy_lines.dedupe_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_lines_of_documents_with_repeated_or_missing_ids(spark):
+    line = "seven green lamps stand near the old bridge and nobody knows who lights them at night"
+    rows = [(1, "alpha\nonly here"), (1, "beta\nalpha"), (None, f"{line}\nmine"), (None, "alpha\nyours"), (5, line.replace("nobody", "somebody")),
+            (8, "twice"), (8, "twice")]
+    docs = spark.createDataFrame([(i, t, 7, 8, "x") for i, t in rows], "doc_id long, text string, dropped int, n_lines int, version string")
+    found = fuzzy_lines.dedupe_lines(docs).collect()
+    texts = sorted(((r["doc"]["doc_id"], r["text"]) for r in found), key=str)
+    assert sum("alpha" in t for _, t in texts) == 1 and all(any(w in t for _, t in texts) for w in ("only here", "beta", "mine", "yours"))
+    assert sum("green lamps" in t for _, t in texts) == 1 and [t for i, t in texts if i == 8] == ["twice", "twice"]
+    assert all((r["doc"]["dropped"], r["doc"]["n_lines"], r["doc"]["version"]) == (7, 8, "x") for r in found)
+
+
+def test_lines_with_edits_spread_over_them_are_found(spark):
+    draw = random.Random(23)
+    lines = []
+    for i in range(60):
+        line = list(prose(200 + i, 16))
+        lines.append("".join(line))
+        for at in draw.sample(range(len(line)), len(line) // 20):  # one letter in twenty, wherever it stands
+            line[at] = draw.choice("aeiou")
+        lines.append("".join(line))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = fuzzy_lines.dedupe_lines(docs).where("n_dropped = 0").count()
+    assert len(similar_groups(lines)) <= kept <= len(similar_groups(lines)) + 20  # of 60 edited lines; such edits change every third word
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
