@@ -27,10 +27,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that repeat earlier ones, and documents of which nothing is left."""
-    left = fuzzy_lines.dedupe_lines(docs).where("n_dropped = 0 or trim(text) != ''")
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(docs.columns)
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    left = fuzzy_lines.dedupe_lines(docs).where("n_dropped = 0 or trim(text) != ''")
+    return left.select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
