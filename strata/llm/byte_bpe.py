@@ -61,8 +61,12 @@ def share_file(docs: DataFrame, path: str) -> str:
 
 
 def boundaries(text: str, low: int, high: int) -> list[int]:
-    """Starts of the pre-tokens of ``text`` between two places."""
-    return [m.start() for m in regex.finditer(PATTERN, text) if low <= m.start() < high]
+    """Starts of the pre-tokens of ``text`` between two places, but for those behind white space.
+
+    How white space is split depends on what follows it, so no piece may end in it.
+    """
+    starts = (m.start() for m in regex.finditer(PATTERN, text))
+    return [at for at in starts if low <= at < high and not text[max(at - 1, 0):at].isspace()]
 
 
 def _encoded(pieces: DataFrame, name: str) -> DataFrame:
