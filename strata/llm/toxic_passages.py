@@ -28,7 +28,6 @@ WORD = re.compile(r"\w+")
 STEM = 4
 COST = 1.0  # what every further word of a passage has to make up for
 SAMPLE = 10_000  # labelled documents of each class that the model is fitted on, at most
-VOCABULARY = 50_000  # words, and stems, with the highest scores that the model keeps, at most
 STEM_PRIOR, WORD_PRIOR = 10.0, 5.0  # weights of the priors, in words seen
 REMEMBERED = 300_000  # words whose score a task keeps
 SIGNIFICANT = 0.05  # expected number of chance passages of that sum in a text
@@ -68,21 +67,25 @@ def best_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
     Only words with a positive score can start or end a run, so the scan steps
     from one to the next and takes what lies between from running totals.
+    Every run remembers the last earlier one with a lower total before it, so
+    none is passed twice.
     """
     totals = np.concatenate([[0.0], np.cumsum(scores)])
-    runs: list[tuple[int, int, float, float]] = []  # start, end, total before the start, total at the end
+    runs: list[tuple[int, int, float, float, int]] = []  # start, end, total before the start, total at the end, last lower run
     for at in np.flatnonzero(scores > 0).tolist():
         start, end, low, high = at, at + 1, float(totals[at]), float(totals[at + 1])
-        while True:
-            k = len(runs) - 1
-            while k >= 0 and runs[k][2] >= low:
-                k -= 1
-            if k < 0 or runs[k][3] >= high:
+        lower = len(runs) - 1
+        while lower >= 0:
+            if runs[lower][2] >= low:
+                lower = runs[lower][4]
+            elif runs[lower][3] < high:
+                start, _, low, _, before = runs[lower]
+                del runs[lower:]
+                lower = before
+            else:
                 break
-            start, low = runs[k][0], runs[k][2]
-            del runs[k:]
-        runs.append((start, end, low, high))
-    return [(a, b, high - low) for a, b, low, high in runs]
+        runs.append((start, end, low, high, lower))
+    return [(a, b, high - low) for a, b, low, high, _ in runs]
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -104,8 +107,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     stems = (counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
              .select("stem", share(STEM_PRIOR, F.lit(overall)).alias("stem_share")).withColumn("stem_score", score(F.col("stem_share"))))
     scored = staged(counts.join(stems, "stem").withColumn("score", score(share(WORD_PRIOR, F.col("stem_share")))), "word-scores")
-    telling = scored.where("score > 0 or stem_score > 0").orderBy(F.desc("seen"), "word").limit(VOCABULARY)
-    of_stems = stems.where("stem_score > 0").orderBy(F.desc("stem_score"), "stem").limit(VOCABULARY)
+    # all words that matter; the size of the labelled sample bounds them
+    telling = scored.where("score > 0 or stem_score > 0")
+    of_stems = stems.where("stem_score > 0")
     model = ToxicityModel({r["word"]: r["score"] for r in telling.select("word", "score").collect()},
                           {r["stem"]: r["stem_score"] for r in of_stems.select("stem", "stem_score").collect()})
     clean = scored.groupBy(F.round(F.when((F.col("score") > 0) | (F.col("stem_score") > 0), F.col("score")).otherwise(-COST), 1).alias("score")
