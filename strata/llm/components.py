@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.staging import staged
+from strata.llm.staging import discard, staged
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -27,7 +27,9 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         hung = _downward(both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
         lowest = hung.groupBy("u").agg(F.min("v").alias("m"))
         rest = hung.join(lowest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        before = edges
         edges, after = _measure(_downward(rest.unionByName(lowest.withColumnRenamed("m", "v"))))
+        discard(before)
         if after == state:
             break
         state = after

@@ -1,9 +1,9 @@
 """Removal of repeated and nearly repeated lines across a corpus.
 
 Lines are compared after lower-casing and dropping punctuation.  Each distinct
-line draws 24 of its words by MinHash, long words more often than short ones,
+line draws 16 of its words by MinHash, long words more often than short ones,
 so that common short words bring few lines together.  Lines that draw the same
-three words in a row meet in one of 8 buckets.  Four bits of every drawn word
+three words for one of 8 buckets meet there.  Four bits of every drawn word
 make up a signature; only lines with enough equal fields are compared by edit
 similarity.  The first line of each
 group of similar lines stays.
@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.staging import discard, staged
+from strata.operators.relational import join_checked
 
 BANDS, ROWS = 8, 3  # buckets a line, and drawn words that two lines must share to meet in one
-DRAWS = BANDS * ROWS
-ALIKE = 10  # equal signature fields from which on texts are compared; lines at a similarity of 0.8 have 16 on average
+DRAWS, STRIDE = 16, 5  # drawn words; bucket b is made of the draws b, b + 5 and b + 10
+ALIKE = 6  # equal signature fields from which on texts are compared; lines at a similarity of 0.8 have 11 on average
 NEAR = [((2 * i + 1) << 63) // DRAWS - (1 << 63) for i in range(DRAWS)]  # evenly spread over all hashes
-SIGNATURE = ["low_bits", "high_bits"]
 LEADER_ROUNDS = 3
 PLACE = ["doc_id", "version", "line_no"]  # where a line stands; the version tells rows with one id but different texts apart
 
@@ -35,49 +35,56 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """(doc_id, version, line_no, key, n_words, n_chars, low_bits, high_bits, b0, b1, ...) of every line that has a letter or digit.
-
-    ``key`` identifies the normalised line, and the b columns its buckets.
-    All words of a line are met in one task, so only one row a line is shuffled.
-    """
+def lines_of(docs: DataFrame) -> DataFrame:
+    """(doc_id, version, line_no, key, norm) of every line that has a letter or digit; ``key`` identifies the normalised line."""
     # hashed before the lines are spread out, or every line would hash the whole text again
     hashed = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
     lines = hashed.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    keyed = lines.select(*PLACE, normalised(F.col("line")).alias("norm")).where("norm != ''")
-    words = (keyed.select(*PLACE, F.xxhash64("norm").alias("key"), F.explode(F.split("norm", " ")).alias("word"))
-             .select(*PLACE, "key", F.xxhash64("word").alias("h"), F.length("word").alias("size"))
-             .withColumn("weight", 1 / (F.col("size") * F.col("size"))))
-    # which hash is nearest to a fixed number is as random as the hashes are
-    draws = [F.min(F.shiftrightunsigned(F.col("h").bitwiseXOR(F.lit(NEAR[i])), 1) * F.col("weight")).alias(f"m{i}")
-             for i in range(DRAWS)]
-    drawn = words.groupBy(*PLACE, "key").agg(F.count("*").alias("n_words"), F.sum("size").alias("n_letters"), *draws)
-    fields = [F.shiftleft(F.xxhash64(f"m{i}").bitwiseAND(F.lit(15)), 4 * (i % 12)) for i in range(DRAWS)]
-    buckets = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + i}" for i in range(ROWS))).alias(f"b{b}") for b in range(BANDS)]
-    # a line's characters are its letters and the spaces between its words
-    return drawn.select(*PLACE, "key", "n_words", (F.col("n_letters") + F.col("n_words") - 1).alias("n_chars"),
-                        reduce(Column.bitwiseOR, fields[:12]).alias("low_bits"), reduce(Column.bitwiseOR, fields[12:]).alias("high_bits"), *buckets)
-
-
-def alike() -> Column:
-    """Whether the signatures of a line and an ``other`` one have enough equal fields."""
-    def different(part: str) -> Column:
-        bits = F.col(part).bitwiseXOR(F.col(f"other_{part}"))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        return F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x1111111111111111)))
-    return DRAWS - different("low_bits") - different("high_bits") >= ALIKE
+    return lines.select(*PLACE, normalised(F.col("line")).alias("norm")).where("norm != ''").select(*PLACE, F.xxhash64("norm").alias("key"), "norm")
+
+
+def fingerprints(lines: DataFrame, min_words: int) -> DataFrame:
+    """(key, n_chars, signature, b0, b1, ...) of every distinct line of at least ``min_words`` words.
+
+    The b columns are its buckets.  Copies of a line draw the same words, so
+    they are merged where they are read, and one short row a line is shuffled.
+    """
+    words = (lines.select("key", F.length("norm").alias("n_chars"), F.split("norm", " ").alias("words")).where(F.size("words") >= min_words)
+             .select("key", "n_chars", F.explode("words").alias("word"))
+             .select("key", "n_chars", F.xxhash64("word").alias("h"), F.length("word").alias("size"))
+             .withColumn("weight", 0.5 / (F.col("size") * F.col("size"))))
+    # which hash is nearest to a fixed number is as random as the hashes are; 31 bits are enough to tell the words of two lines apart
+    near = lambda i: F.shiftrightunsigned(F.col("h").bitwiseXOR(F.lit(NEAR[i])), 32)
+    draws = [F.min((near(i) * F.col("weight")).cast("int")).alias(f"m{i}") for i in range(DRAWS)]
+    drawn = words.groupBy("key").agg(F.min("n_chars").alias("n_chars"), *draws)
+    fields = [F.shiftleft(F.xxhash64(f"m{i}").bitwiseAND(F.lit(15)), 4 * i) for i in range(DRAWS)]
+    buckets = [F.xxhash64(F.lit(b), *(f"m{(b + STRIDE * i) % DRAWS}" for i in range(ROWS))).alias(f"b{b}") for b in range(BANDS)]
+    return drawn.select("key", "n_chars", reduce(Column.bitwiseOR, fields).alias("signature"), *buckets)
+
+
+def alike(min_similarity: float) -> Column:
+    """Whether a line and an ``other`` one have lengths and signatures that leave them a chance to be similar."""
+    # a difference in length is a lower bound of the edits
+    fits = F.abs(F.col("n_chars") - F.col("other_n_chars")) <= (1 - min_similarity) * F.greatest("n_chars", "other_n_chars") + 1e-9
+    bits = F.col("signature").bitwiseXOR(F.col("other_signature"))
+    bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+    different = F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x1111111111111111)))
+    return fits & (DRAWS - different >= ALIKE)
 
 
 def same_document(one: DataFrame, other: DataFrame) -> Column:
     return one["doc_id"].eqNullSafe(other["doc_id"]) & one["version"].eqNullSafe(other["version"])
 
 
-def line_texts(keys: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
-    """(key, norm) of the given distinct lines, read from the documents where they come first."""
-    places = keys.join(firsts.select("key", *PLACE), "key").groupBy("doc_id", "version").agg(F.collect_list(F.struct("line_no", "key")).alias("wanted"))
+def line_texts(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
+    """(key, norm) of the lines in ``pairs``, read from the documents where they come first."""
+    keys = pairs.select("key").unionByName(pairs.select(F.col("other").alias("key"))).distinct()
+    places = staged(keys.join(firsts, "key").select("key", *PLACE), "wanted-lines")
     known = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    return (known.join(places, same_document(known, places)).select(F.explode("wanted").alias("w"), F.split("text", "\n").alias("lines"))
-            .select("w.key", normalised(F.get("lines", "w.line_no")).alias("norm")).dropDuplicates(["key"]))
+    found = join_checked(known, places, same_document(known, places), "inner", places.count())
+    texts = staged(found.select("key", normalised(F.get(F.split("text", "\n"), "line_no")).alias("norm")).dropDuplicates(["key"]), "line-texts")
+    discard(places)
+    return texts
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
@@ -94,43 +101,43 @@ def confirmed(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> Data
     return pairs.withColumn("allowed", allowed).where(within).select("key", "other")
 
 
-def similar_keys(firsts: DataFrame, docs: DataFrame, min_similarity: float, min_words: int) -> DataFrame:
+def similar_keys(signed: DataFrame, firsts: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
     """Confirmed links (key, other) that connect all similar lines of each bucket.
 
-    The lines of a bucket are first held against its smallest key, those that
-    are not similar to it against the smallest of them, and so on for a few
-    rounds; so near copies of one line cost a comparison each.  Then the
-    signatures of all pairs in a bucket that are not yet in one group are
-    compared, which leaves few texts to look at and no similar pair out.
+    The signatures in a bucket are first held against that of its smallest
+    key, those that are not alike against the smallest of them, and so on for
+    a few rounds; so near copies of one line cost a comparison each.  Once the
+    texts have confirmed these pairs, the signatures of all pairs in a bucket
+    that are not yet in one group are compared, so no similar pair is left out.
     """
-    rows = (firsts.where(F.col("n_words") >= min_words)
-            .select("key", "n_chars", *SIGNATURE, F.explode(F.array(*(f"b{b}" for b in range(BANDS)))).alias("bucket")))
-    leader = [F.min("key").alias("other"), *(F.min_by(c, "key").alias(f"other_{c}") for c in ("n_chars", *SIGNATURE))]
+    kept = ["n_chars", "signature"]
+    rows = signed.select("key", F.explode(F.array(*(f"b{b}" for b in range(BANDS)))).alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader != last").drop("last")
-    rows = staged(rows.join(shared, "bucket"), "line-buckets")
-    texts = staged(line_texts(rows.select("key").distinct(), firsts, docs), "line-texts")
-    # a difference in length is a lower bound of the edits
-    fits = F.abs(F.col("n_chars") - F.col("other_n_chars")) <= (1 - min_similarity) * F.greatest("n_chars", "other_n_chars") + 1e-9
-    fits = fits & alike()
-    links, left, used = None, rows.drop("leader"), []
+    rows = staged(rows.join(shared, "bucket").join(signed.select("key", *kept), "key"), "line-buckets")
+    pairs, left, used = None, rows.drop("leader"), []
     for _ in range(LEADER_ROUNDS):
-        held = left.join(left.groupBy("bucket").agg(*leader), "bucket").where("key != other")
-        found = staged(confirmed(held.where(fits).select("key", "other").distinct(), texts, min_similarity), "line-links")
-        links = found if links is None else links.unionByName(found)
-        left = staged(held.join(found, ["key", "other"], "left_anti").select("bucket", "key", "n_chars", *SIGNATURE), "lines-left")
-        used.append(left)
+        leaders = left.groupBy("bucket").agg(F.min("key").alias("other"), *(F.min_by(c, "key").alias(f"other_{c}") for c in kept))
+        held = staged(left.join(leaders, "bucket").where("key != other").withColumn("alike", alike(min_similarity)), "held-lines")
+        found = held.where("alike").select("key", "other")
+        pairs, left = found if pairs is None else pairs.unionByName(found), held.where("not alike").select("bucket", "key", *kept)
+        used.append(held)
+    pairs = staged(pairs.distinct(), "line-pairs")
+    texts = line_texts(pairs, firsts, docs)
+    links = staged(confirmed(pairs, texts, min_similarity), "line-links")
+    discard(texts, *used)
     groups = staged(connected_components(links, "key", "other"), "line-groups")
     part = lambda key, name: groups.select(F.col("node").alias(key), F.col("component").alias(name))
     grouped = staged(rows.join(part("key", "part"), "key", "left").join(part("leader", "leader_part"), "leader", "left")
-                     .select("bucket", "key", "n_chars", *SIGNATURE, F.coalesce("part", "key").alias("part"),
-                             F.coalesce("leader_part", "leader").alias("leader_part")), "grouped-lines")
+                     .select("bucket", "key", *kept, F.coalesce("part", "key").alias("part"), F.coalesce("leader_part", "leader").alias("leader_part")),
+                     "grouped-lines")
     # every pair between two groups has a line outside the leader's group
-    outside = grouped.where("part != leader_part").select("bucket", F.col("key").alias("other"),
-                                                          *(F.col(c).alias(f"other_{c}") for c in ("n_chars", *SIGNATURE, "part")))
-    pairs = grouped.join(outside, (grouped["bucket"] == outside["bucket"]) & (F.col("part") != F.col("other_part")) & fits)
-    pairs = pairs.select(F.greatest("key", "other").alias("key"), F.least("key", "other").alias("other")).distinct()
-    links = staged(links.unionByName(confirmed(pairs, texts, min_similarity)), "similar-lines")
-    discard(rows, texts, groups, grouped, *used)
+    outside = grouped.where("part != leader_part").select("bucket", F.col("key").alias("other"), *(F.col(c).alias(f"other_{c}") for c in (*kept, "part")))
+    apart = grouped.join(outside, (grouped["bucket"] == outside["bucket"]) & (F.col("part") != F.col("other_part")) & alike(min_similarity))
+    apart = apart.select(F.greatest("key", "other").alias("key"), F.least("key", "other").alias("other")).distinct()
+    apart = staged(apart.join(pairs, ["key", "other"], "left_anti"), "line-pairs")
+    texts = line_texts(apart, firsts, docs)
+    links = staged(links.unionByName(confirmed(apart, texts, min_similarity)), "similar-lines")
+    discard(rows, pairs, groups, grouped, apart, texts)
     return links
 
 
@@ -141,18 +148,20 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, min_words: int
     of fewer than ``min_words`` words are only matched if equal after
     normalising; lines without letters and digits are never removed.
     """
-    lines = staged(fingerprints(docs), "lines")
-    same = ["n_words", "n_chars", *SIGNATURE, *(f"b{b}" for b in range(BANDS))]
-    firsts = staged(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no", "version")).alias("first"), F.count("*").alias("copies"),
-                                             *(F.min(c).alias(c) for c in same)).select("key", "first.*", "copies", *same), "distinct-lines")
-    groups = connected_components(similar_keys(firsts, docs, min_similarity, min_words), "key", "other")
+    place = F.struct("doc_id", "line_no", "version")
+    lines = staged(lines_of(docs).drop("norm"), "lines")
+    firsts = staged(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("copies")).select("key", "first.*", "copies"), "distinct-lines")
+    signed = staged(fingerprints(lines_of(docs), min_words), "line-signatures")
+    links = similar_keys(signed, firsts, docs, min_similarity)
+    discard(signed)
+    groups = connected_components(links, "key", "other")
     grouped = firsts.join(groups.withColumnRenamed("node", "key"), "key")
-    kept = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "line_no", "version")).alias("keep"))
+    kept = grouped.groupBy("component").agg(F.min(place).alias("keep"))
     near = grouped.join(kept, "component").select("key", "keep")
-    again = firsts.where("copies > 1").join(near, "key", "left_anti").select("key", F.struct("doc_id", "line_no", "version").alias("keep"))
-    extra = lines.join(near.unionByName(again), "key").where(~F.struct("doc_id", "line_no", "version").eqNullSafe(F.col("keep")))
+    again = firsts.where("copies > 1").join(near, "key", "left_anti").select("key", place.alias("keep"))
+    extra = lines.join(near.unionByName(again), "key").where(~place.eqNullSafe(F.col("keep")))
     dropped = staged(extra.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("dropped")), "dropped-lines")
-    discard(lines, firsts)
+    discard(lines, firsts, links)
     return dropped
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -86,6 +87,15 @@ def test_bpe_chunks_and_round_trip(spark, docs):
     assert sorted((r["doc_id"], bytes(r["bytes"])) for r in back) == sorted((r["doc_id"], (r["text"] or "").encode()) for r in texts.collect())
 
 
+def test_white_space_around_cuts_is_split_as_in_the_whole_text(spark):
+    path = corpus_queries.tokenizer_file("byte_bpe_50k.tiktoken")
+    plain = byte_bpe.Vocabulary(open(path, "rb").read()).encoding
+    words = prose(77, 60)[:299].replace(" ", "_")
+    rows = [(at * 10 + n, words[:at] + gap + words[at:]) for at in range(85, 125) for n, gap in enumerate(["\n\n", "  ", " \n ", "\n\n\n"])]
+    encoded = byte_bpe.encode(spark.createDataFrame(rows, "doc_id long, text string"), path, chunk=100, overlap=20).collect()
+    assert {r["doc_id"]: r["ids"] for r in encoded} == {i: plain.encode_ordinary(t) for i, t in rows}
+
+
 @pytest.mark.parametrize("n", [0, 1, token_codec.BLOCK_IDS, token_codec.BLOCK_IDS * 2 + 3])
 def test_codec_round_trip_and_damage(n):
     ids = (np.random.default_rng(n).zipf(1.3, n) % 50_257).astype(np.uint32)
@@ -179,8 +189,9 @@ def test_short_lines_with_replaced_words_are_found(spark):
 def groups_of_one_bucket(spark, lines: list[str]) -> set[frozenset]:
     """The groups found among lines that all share one bucket."""
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-    firsts = fuzzy_lines.fingerprints(docs).withColumns({f"b{b}": F.lit(b).cast("long") for b in range(fuzzy_lines.BANDS)})
-    links = fuzzy_lines.similar_keys(firsts, docs, 0.8, 5)
+    firsts = fuzzy_lines.lines_of(docs).drop("norm")
+    signed = fuzzy_lines.fingerprints(fuzzy_lines.lines_of(docs), 5).withColumns({f"b{b}": F.lit(b).cast("long") for b in range(fuzzy_lines.BANDS)})
+    links = fuzzy_lines.similar_keys(signed, firsts, docs, 0.8)
     text = {r["key"]: lines[r["doc_id"]] for r in firsts.select("key", "doc_id").collect()}
     found = {}
     for node, component in connected_components(links, "key", "other").collect():
@@ -210,8 +221,8 @@ def test_copies_near_a_reordered_line_are_compared(spark):
 
 def test_hash_of_a_very_long_line_counts_every_word(spark):
     docs = spark.createDataFrame([(1, "word\n" + "word " * 70_000)], "doc_id long, text string")
-    found = {r["n_words"]: [r[f"b{b}"] for b in range(fuzzy_lines.BANDS)] for r in fuzzy_lines.fingerprints(docs).collect()}
-    assert set(found) == {1, 70_000} and found[1] == found[70_000]
+    found = {r["n_chars"]: [r[f"b{b}"] for b in range(fuzzy_lines.BANDS)] for r in fuzzy_lines.fingerprints(fuzzy_lines.lines_of(docs), 1).collect()}
+    assert set(found) == {4, 5 * 70_000 - 1} and found[4] == found[5 * 70_000 - 1]
 
 
 def test_quality_statistics_and_votes(spark, docs):
@@ -250,6 +261,17 @@ def test_best_segments_match_brute_force():
         assert max((s for _, _, s in found), default=0) == max((s for _, _, s in best(0, len(scores))), default=0)
 
 
+def test_segments_of_long_texts_take_linear_time():
+    # totals fall all the time, so every run looks for an earlier one below it
+    seconds = []
+    for n in (50_000, 200_000):
+        started = time.perf_counter()
+        found = toxic_passages.best_segments(np.tile([1.0, -2.0], n))
+        seconds.append(time.perf_counter() - started)
+        assert len(found) == n
+    assert seconds[1] < 12 * seconds[0]
+
+
 def test_toxicity_learns_and_survives_missing_labels(spark):
     # an invented insult stands for toxic words
     rows = [(i, prose(i, 80) + (" grumbleface you " * 3 if i % 4 == 0 else "")) for i in range(80)] + [(90, None), (91, "")]
