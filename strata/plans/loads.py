@@ -3,9 +3,10 @@
 * ``load_bronze``: parse every new landed file of every feed, reject files
   with any bad line, append the accepted rows as one batch per table and
   then the ledger rows that commit them.
-* ``load_silver``: per table, upsert the bronze rows past the cursor into
-  the current snapshot, store a new snapshot, then advance the cursor to the
-  newest bronze load consumed.  An empty delta writes nothing.
+* ``load_silver``: per table, upsert the rows of the bronze batches that
+  silver has not consumed yet into the parts that hold their keys, then append
+  the cursor row that names the parts and the batches.  An empty delta writes
+  nothing.
 * ``refresh_gold``: build the star schema once from the current silver
   tables, store it as one snapshot and publish it only if the fact grain is
   unique.
@@ -70,14 +71,15 @@ def load_bronze(wh: Warehouse, run_time: str = silver.DEFAULT_RUN_TIME, feeds: t
     ``sources.files.list_landing`` and ``sources.files.read_lines`` to load a
     folder of real files.  ``fail_before_ledger`` names a bronze table
     after whose batch the run stops, before any ledger row, to exercise
-    recovery.  Silver tells loads apart by their time, so a run whose time is
-    not after that of an earlier load is stamped one second after it.
+    recovery.  ``run_time`` may lie before earlier loads, as for files from an
+    archive; only if a load has that very time is the run stamped a second or
+    more later.
     """
     run = BronzeRun(new_tag())
     spark = wh.spark
-    newest = wh.appended_ledger().agg(F.max("ingestion_timestamp")).first()[0]
-    if newest is not None and _ts(run_time) <= newest:
-        run_time = (newest + dt.timedelta(seconds=1)).strftime("%Y-%m-%d %H:%M:%S")
+    taken = {r[0] for r in wh.appended_ledger().select("ingestion_timestamp").distinct().collect()}  # one per load
+    while _ts(run_time) in taken:
+        run_time = (_ts(run_time) + dt.timedelta(seconds=1)).strftime("%Y-%m-%d %H:%M:%S")
     landed = wh.seed["landed_files"] if landed is None else landed
     listing = landing.candidate_files(landed, wh.ledger(), feeds).collect()  # one row per new file
     if not listing:
@@ -157,42 +159,51 @@ def ledger_rows_of(wh: Warehouse, run: BronzeRun) -> DataFrame:
 # ------------------------------------------------------------------ silver
 
 def current_silver(wh: Warehouse, table: str, opts: silver.LoadOptions) -> DataFrame:
-    """The stored snapshot, or the state the bronze rows up to the cursor imply."""
-    watermark, snapshot = wh.watermark_of(table)
-    if snapshot:
-        return wh.silver_snapshot(snapshot, table)
+    """The stored table, or the state that the seed rows up to the cursor imply."""
+    watermark, parts = wh.watermark_of(table)
+    if parts is not None:
+        return wh.silver_snapshot(parts, table)
     wm = C.timestamp_ntz(watermark or silver.NEVER_LOADED)
-    return silver.INITIAL_LOADS[table](silver.rows_up_to(wh.bronze(table), wm), opts)
+    return silver.INITIAL_LOADS[table](silver.rows_up_to(wh.seed_bronze(table), wm), opts)
 
 
 @dataclass
 class SilverResult:
+    """What a run did to a table.  ``backdated_rows`` of the delta were stamped at or before the old cursor."""
+
     table_name: str
     last_loaded_timestamp: str | None
     delta_rows: int
-    snapshot: str | None
+    backdated_rows: int = 0
 
 
 def load_silver_table(wh: Warehouse, table: str, opts: silver.LoadOptions = silver.LoadOptions(),
                       fail_before_watermark: bool = False) -> SilverResult:
-    watermark, _ = wh.watermark_of(table)
+    """Upsert every bronze row that silver has not consumed, whatever its time, into the parts that hold its key."""
+    watermark, stored = wh.watermark_of(table)
     wm = watermark or silver.NEVER_LOADED
-    bronze = wh.bronze(table)
-    delta = silver.rows_after(bronze, C.timestamp_ntz(wm))
-    summary = delta.agg(F.count(F.lit(1)).alias("n"), F.max("ingestion_timestamp").alias("newest")).first()
+    delta, batches = wh.pending(table)
+    if delta is None:
+        return SilverResult(f"silver.{table}", wm, 0)
+    late = F.count_if(F.col("ingestion_timestamp") <= C.timestamp_ntz(wm))
+    summary = delta.agg(F.count(F.lit(1)).alias("n"), F.max("ingestion_timestamp").alias("newest"), late.alias("late")).first()
     if summary["n"] == 0:
-        return SilverResult(f"silver.{table}", wm, 0, None)
-    target = current_silver(wh, table, opts)
+        return SilverResult(f"silver.{table}", wm, 0)
+    touched = None
+    if stored is None:
+        target = current_silver(wh, table, opts)
+    else:
+        touched = wh.touched_parts(table, silver.reduced_delta(table, delta, opts))
+        target = wh.silver_snapshot([stored[i] for i in touched], table)
     # The bronze row count bounds the reduced delta, which is all the merge
     # strategy needs to know.
     result = silver.upsert_delta(table, target, delta, opts, delta_rows=summary["n"])
-    newest = summary["newest"].isoformat(sep=" ")
+    newest = max(summary["newest"].isoformat(sep=" "), wm)
     if fail_before_watermark:
-        target_path = wh.path("silver", table, f"run-{new_tag()}")
-        result.write.parquet(target_path)
+        wh.write_silver(table, result, new_tag())
         raise InjectedFailure(f"stopped before the watermark of {table}")
-    path = wh.commit_silver(table, result, newest, opts.run_time, new_tag())
-    return SilverResult(f"silver.{table}", newest, summary["n"], path)
+    wh.commit_silver(table, result, newest, opts.run_time, new_tag(), batches, touched)
+    return SilverResult(f"silver.{table}", newest, summary["n"], summary["late"])
 
 
 def load_silver_initial(wh: Warehouse, table: str, opts: silver.LoadOptions = silver.LoadOptions()) -> DataFrame:
@@ -200,9 +211,8 @@ def load_silver_initial(wh: Warehouse, table: str, opts: silver.LoadOptions = si
     bronze = wh.bronze(table)
     newest = bronze.agg(F.max("ingestion_timestamp")).first()[0]
     result = silver.INITIAL_LOADS[table](bronze, opts)
-    path = wh.commit_silver(table, result, newest.isoformat(sep=" ") if newest else silver.NEVER_LOADED,
-                            opts.run_time, new_tag())
-    return wh.silver_snapshot(path, table)
+    return wh.commit_silver(table, result, newest.isoformat(sep=" ") if newest else silver.NEVER_LOADED,
+                            opts.run_time, new_tag(), wh.all_batches(table))
 
 
 def reset_silver_table(wh: Warehouse, table: str, opts: silver.LoadOptions = silver.LoadOptions()) -> DataFrame:
@@ -241,13 +251,12 @@ def reset_silver(wh: Warehouse, tables: Sequence[str] = tuple(f.table for f in F
 def replay_silver(wh: Warehouse, table: str, up_to: str | None = None,
                   opts: silver.LoadOptions = silver.LoadOptions()) -> DataFrame:
     """Store the silver table that one run per bronze load, up to a time, leaves; its cursor is the last of these loads."""
-    bronze = wh.bronze(table)
+    bronze, batches = wh.bronze(table), wh.all_batches(table)
     if up_to is not None:
-        bronze = silver.rows_up_to(bronze, C.timestamp_ntz(up_to))
+        bronze, batches = silver.rows_up_to(bronze, C.timestamp_ntz(up_to)), wh.batch_paths(table, up_to)
     newest = bronze.agg(F.max("ingestion_timestamp")).first()[0]
     rows = silver.replayed_state(table, bronze, opts)
-    path = wh.commit_silver(table, rows, newest.isoformat(sep=" ") if newest else silver.NEVER_LOADED, opts.run_time, new_tag())
-    return wh.silver_snapshot(path, table)
+    return wh.commit_silver(table, rows, newest.isoformat(sep=" ") if newest else silver.NEVER_LOADED, opts.run_time, new_tag(), batches)
 
 
 def load_silver(wh: Warehouse, opts: silver.LoadOptions = silver.LoadOptions(),
@@ -259,6 +268,14 @@ def load_silver(wh: Warehouse, opts: silver.LoadOptions = silver.LoadOptions(),
     return results
 
 
+def backdated_status(wh: Warehouse, results: list[SilverResult], opts: silver.LoadOptions = silver.LoadOptions()) -> DataFrame:
+    """Per table of a silver run: delta rows before and after the old cursor, rows stored now, and the new cursor."""
+    rows = [(r.table_name, r.backdated_rows, r.delta_rows - r.backdated_rows,
+             current_silver(wh, r.table_name.removeprefix("silver."), opts).count(), r.last_loaded_timestamp) for r in results]
+    df = wh.spark.createDataFrame(rows, "table_name string, backdated_rows long, newer_rows long, stored_rows long, last_loaded_timestamp string")
+    return df.withColumn("last_loaded_timestamp", F.col("last_loaded_timestamp").cast("timestamp_ntz"))
+
+
 def silver_status(wh: Warehouse, results: list[SilverResult]) -> DataFrame:
     rows = [(r.table_name, r.last_loaded_timestamp, r.delta_rows) for r in results]
     df = wh.spark.createDataFrame(rows, "table_name string, last_loaded_timestamp string, delta_rows long")
@@ -318,11 +335,11 @@ def refresh_touched_sales(wh: Warehouse, opts: silver.LoadOptions = silver.LoadO
     the sales table is first stored with the stamp of its own last load.
     """
     table = "crm_sales_details"
-    watermark, snapshot = wh.watermark_of(table)
-    if snapshot is None:
+    watermark, parts = wh.watermark_of(table)
+    if parts is None:
         loaded = watermark or silver.NEVER_LOADED
         earlier = silver.LoadOptions(run_time=loaded, as_of=opts.as_of)
-        wh.commit_silver(table, current_silver(wh, table, earlier), loaded, loaded, new_tag())
+        wh.commit_silver(table, current_silver(wh, table, earlier), loaded, loaded, new_tag(), [])
     load_silver(wh, opts)
     refreshed = refresh_gold(wh, silver_tables(wh, opts), opts.run_time)
     rows = {r["table_name"]: r["row_count"] for r in refreshed.counts.collect()}

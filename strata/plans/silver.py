@@ -244,6 +244,11 @@ UPSERT_SPECS = {
 }
 
 
+def reduced_delta(table: str, bronze_delta: DataFrame, opts: LoadOptions = LoadOptions()) -> DataFrame:
+    """Silver rows of a bronze delta, one per key."""
+    return UPSERT_SPECS[table].reduce_delta(bronze_delta, opts).withColumn("dwh_create_date", opts.stamp).select(*SILVER_COLUMNS[table])
+
+
 def upsert_delta(table: str, target: DataFrame, bronze_delta: DataFrame,
                  opts: LoadOptions = LoadOptions(), delta_rows: int | None = None) -> DataFrame:
     """Apply one bronze delta to a silver table's state.
@@ -253,7 +258,7 @@ def upsert_delta(table: str, target: DataFrame, bronze_delta: DataFrame,
     """
     spec = UPSERT_SPECS[table]
     cols = SILVER_COLUMNS[table]
-    delta = spec.reduce_delta(bronze_delta, opts).withColumn("dwh_create_date", opts.stamp).select(*cols)
+    delta = reduced_delta(table, bronze_delta, opts)
     if table != "crm_prd_info":
         return upsert(target.select(*cols), delta, spec.keys, spec.update_cols, "dwh_create_date",
                       opts.stamp, delta_rows=delta_rows)

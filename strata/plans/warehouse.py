@@ -4,7 +4,7 @@ control tables that commit them.
 Layout below ``root``::
 
     bronze/<table>/load-<tag>/       one directory per bronze batch
-    silver/<table>/run-<tag>/        one directory per silver snapshot
+    silver/<table>/run-<tag>/part=N/ the parts of a silver table that one run wrote
     gold/run-<tag>/<table>/          one directory per gold snapshot
     quarantine/load-<tag>/           rejected lines of a bronze run
     control/file_processing_log/     ledger rows appended by bronze loads
@@ -15,25 +15,32 @@ Every load writes its data into a new directory first and then appends the
 control rows that name it, as one small file.  Readers only follow control
 rows, so a crash between the two steps leaves an unreferenced directory that
 no reader sees, and the retry simply writes a new one.  Nothing is ever
-overwritten or deleted.  The seed tables (the bronze tables and control
+overwritten or deleted.
+
+A silver table is divided into parts by a hash of its key.  Its cursor row
+lists the folder of every part, so a run writes only the parts that hold keys
+of its delta and goes on using the others where they are.  The row also lists
+the bronze batches that the run consumed; a run reads the batches that no
+earlier one lists, whatever time they are stamped with.  The seed tables (the bronze tables and control
 tables that existed before this warehouse) are read in place.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import cleanse as C
 from strata.operators.relational import latest_per_key
 from strata.plans.gold import GOLD_DDL
-from strata.plans.silver import SILVER_DDL
+from strata.plans.silver import NEVER_LOADED, SILVER_DDL, UPSERT_SPECS, rows_after
 from strata.sources.feeds import FEEDS_BY_TABLE
 from strata.sources.tables import TableSet
 
@@ -49,9 +56,10 @@ LEDGER_SCHEMA = T.StructType([
 ])
 WATERMARK_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("last_loaded_timestamp", T.TimestampNTZType()),
-    T.StructField("updated_at", T.TimestampNTZType()), T.StructField("snapshot_path", T.StringType()),
-    T.StructField("seq", T.LongType()),
+    T.StructField("updated_at", T.TimestampNTZType()), T.StructField("parts", T.ArrayType(T.StringType())),
+    T.StructField("batches", T.ArrayType(T.StringType())), T.StructField("seq", T.LongType()),
 ])
+SILVER_PARTS = 16  # parts of a silver table, unless the warehouse is opened with another number
 GOLD_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("snapshot_path", T.StringType()),
     T.StructField("published", T.BooleanType()), T.StructField("published_at", T.TimestampNTZType()),
@@ -59,6 +67,11 @@ GOLD_SCHEMA = T.StructType([
 ])
 
 
+def part_of(table: str, parts: int) -> Column:
+    """The part of a silver table that a row belongs to, by its key."""
+    return F.pmod(F.xxhash64(*UPSERT_SPECS[table].keys), F.lit(parts)).cast("int")
+
+
 def new_tag() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
@@ -75,6 +88,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     seed: TableSet
+    silver_parts: int = SILVER_PARTS
     _control: dict = field(default_factory=dict, repr=False)
 
     # ------------------------------------------------------------ helpers
@@ -91,22 +105,25 @@ class Warehouse:
         rows.coalesce(1).write.mode("append").parquet(self.path("control", name))
         self._control.clear()
 
-    def _batches_by_table(self) -> dict[str, list[str]]:
+    def _batches_by_table(self) -> dict[str, list[tuple]]:
+        """(folder, load time) of the committed batches of every bronze table."""
         if "batches" not in self._control:
             rows = (self.appended_ledger().where(F.col("batch_path").isNotNull())
-                    .select("table_name", "batch_path").distinct().collect())
-            found: dict[str, list[str]] = {}
+                    .select("table_name", "batch_path", "ingestion_timestamp").distinct().collect())
+            found: dict[str, list[tuple]] = {}
             for r in rows:
-                found.setdefault(r["table_name"], []).append(r["batch_path"])
+                found.setdefault(r["table_name"], []).append((r["batch_path"], r["ingestion_timestamp"]))
             self._control["batches"] = {k: sorted(v) for k, v in found.items()}
         return self._control["batches"]
 
-    def _cursors(self) -> dict[str, tuple]:
-        if "cursors" not in self._control:
-            rows = self.watermarks().collect()
-            self._control["cursors"] = {r["table_name"]: (r["last_loaded_timestamp"], r["snapshot_path"], r["seq"])
-                                        for r in rows}
-        return self._control["cursors"]
+    def _runs(self) -> dict[str, list]:
+        """Cursor rows appended here for every silver table, oldest first."""
+        if "runs" not in self._control:
+            found: dict[str, list] = {}
+            for r in sorted(self.appended_watermarks().collect(), key=lambda r: r["seq"]):
+                found.setdefault(r["table_name"], []).append(r)
+            self._control["runs"] = found
+        return self._control["runs"]
 
     # ------------------------------------------------------------- ledger
     def appended_ledger(self) -> DataFrame:
@@ -131,17 +148,42 @@ class Warehouse:
         self._append("file_processing_log", df.select(*LEDGER_SCHEMA.fieldNames()))
 
     # ------------------------------------------------------------- bronze
-    def batch_paths(self, table: str) -> list[str]:
-        return list(self._batches_by_table().get(f"bronze.{table}", []))
+    def batch_paths(self, table: str, up_to: str | None = None) -> list[str]:
+        """Folders of the committed batches of a table, those loaded after ``up_to`` left out."""
+        last = dt.datetime.max if up_to is None else dt.datetime.fromisoformat(up_to)
+        return [path for path, at in self._batches_by_table().get(f"bronze.{table}", []) if at <= last]
+
+    def bronze_batches(self, table: str, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(FEEDS_BY_TABLE[table].bronze_schema).parquet(*paths)
+
+    def seed_bronze(self, table: str) -> DataFrame:
+        """The bronze rows that were there before this warehouse."""
+        return self.seed[table].select(*FEEDS_BY_TABLE[table].bronze_schema.fieldNames())
 
     def bronze(self, table: str) -> DataFrame:
         """The seed bronze table plus every committed batch."""
-        schema = FEEDS_BY_TABLE[table].bronze_schema
-        frame = self.seed[table].select(*schema.fieldNames())
         paths = self.batch_paths(table)
-        if paths:
-            frame = frame.unionByName(self.spark.read.schema(schema).parquet(*paths))
-        return frame
+        rows = self.seed_bronze(table)
+        return rows.unionByName(self.bronze_batches(table, paths)) if paths else rows
+
+    def all_batches(self, table: str) -> list[str]:
+        """What a run that reads all of bronze consumes: the seed table and every batch."""
+        return [self.seed.path(table), *self.batch_paths(table)]
+
+    def pending(self, table: str) -> tuple[DataFrame | None, list[str]]:
+        """The bronze rows that silver has not consumed, and the batches they lie in.
+
+        No other batch is opened.  Of the seed table, silver has consumed the
+        rows up to the cursor it came with.
+        """
+        used = self.consumed(table)
+        new = [path for path in self.batch_paths(table) if path not in used]
+        rows = self.bronze_batches(table, new) if new else None
+        if self.seed.path(table) not in used:
+            after = C.timestamp_ntz(self.watermark_of(table)[0] or NEVER_LOADED)
+            late = rows_after(self.seed_bronze(table), after)
+            rows, new = late if rows is None else late.unionByName(rows), [self.seed.path(table), *new]
+        return rows, new
 
     def write_batch(self, table: str, rows: DataFrame, tag: str) -> str:
         target = self.path("bronze", table, f"load-{tag}")
@@ -166,55 +208,79 @@ class Warehouse:
 
     def watermarks(self) -> DataFrame:
         """The current cursor per silver table; rows appended here win over the seed."""
-        seed = (self.seed["etl_watermark"]
-                .select("table_name", "last_loaded_timestamp", "updated_at",
-                        F.lit(None).cast("string").alias("snapshot_path"), F.lit(0).cast("long").alias("seq")))
-        every = seed.unionByName(self.appended_watermarks())
+        seed = self.seed["etl_watermark"].select("table_name", "last_loaded_timestamp", "updated_at", F.lit(0).cast("long").alias("seq"))
+        every = seed.unionByName(self.appended_watermarks().select(*seed.columns))
         return latest_per_key(every, ["table_name"], [F.col("seq").desc()])
 
-    def watermark_of(self, table: str) -> tuple[str | None, str | None]:
-        found = self._cursors().get(f"silver.{table}")
-        if found is None:
-            return None, None
-        wm, snapshot, _ = found
-        return (wm.isoformat(sep=" ") if wm is not None else None), snapshot
+    def watermark_of(self, table: str) -> tuple[str | None, list[str] | None]:
+        """The cursor of a silver table and the folders of its parts, if it is stored here."""
+        run = self.newest_run(table)
+        if run is not None:
+            return run["last_loaded_timestamp"].isoformat(sep=" "), run["parts"]
+        if "seed" not in self._control:
+            self._control["seed"] = {r["table_name"]: r["last_loaded_timestamp"] for r in self.seed["etl_watermark"].collect()}
+        found = self._control["seed"].get(f"silver.{table}")
+        return (found.isoformat(sep=" ") if found is not None else None), None
+
+    def newest_run(self, table: str):
+        """The cursor row of the last run that stored a silver table here."""
+        return self._runs().get(f"silver.{table}", [None])[-1]
 
-    def own_cursor(self, table: str):
-        """The newest cursor row this warehouse appended for a table, as
-        (timestamp, snapshot path), ignoring the seed cursors."""
-        row = (self.appended_watermarks().where(F.col("table_name") == f"silver.{table}")
-               .orderBy(F.col("seq").desc()).first())
-        return (None, None) if row is None else (row["last_loaded_timestamp"], row["snapshot_path"])
+    def consumed(self, table: str) -> set[str]:
+        """The bronze batches that the stored silver table holds."""
+        return {path for run in self._runs().get(f"silver.{table}", []) for path in run["batches"]}
 
     def next_seq(self, frame: DataFrame) -> int:
         top = frame.agg(F.max("seq")).first()[0]
         return (top or 0) + 1
 
-    def commit_silver(self, table: str, rows: DataFrame, last_loaded: str, updated_at: str,
-                      tag: str) -> str:
-        """Write a silver snapshot, then advance the table's cursor to it."""
+    def part_count(self, table: str) -> int:
+        """How many parts a silver table has; products stay in one, because their versions end where others begin."""
+        run = self.newest_run(table)
+        return len(run["parts"]) if run is not None else 1 if table == "crm_prd_info" else self.silver_parts
+
+    def touched_parts(self, table: str, delta: DataFrame) -> list[int]:
+        """The parts that hold the keys of some silver rows."""
+        return sorted(r[0] for r in delta.select(part_of(table, self.part_count(table))).distinct().collect())
+
+    def write_silver(self, table: str, rows: DataFrame, tag: str) -> dict[int, str]:
+        """Store rows by part; the folder of each part that has any."""
         target = self.path("silver", table, f"run-{tag}")
-        rows.write.mode("errorifexists").parquet(target)
-        seq = max((v[2] for v in self._cursors().values()), default=0) + 1
+        # adaptive execution splits large parts over tasks and joins small ones
+        dealt = rows.withColumn("part", part_of(table, self.part_count(table))).hint("rebalance", "part")
+        dealt.write.mode("errorifexists").partitionBy("part").parquet(target)
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(target)
+        names = [f.getPath().getName() for f in folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(folder)]
+        return {int(name.removeprefix("part=")): f"{target}/{name}" for name in names if name.startswith("part=")}
+
+    def commit_silver(self, table: str, rows: DataFrame, last_loaded: str, updated_at: str, tag: str,
+                      batches: list[str], only_parts: list[int] | None = None) -> DataFrame:
+        """Write a silver table, or ``only_parts`` of it, then advance its cursor; the stored table.
+
+        ``batches`` are the bronze batches that the rows newly hold.
+        """
+        written = self.write_silver(table, rows, tag)
+        before = self.newest_run(table)
+        kept = before["parts"] if only_parts is not None else [None] * self.part_count(table)
+        parts = [written.get(i) if only_parts is None or i in only_parts else path for i, path in enumerate(kept)]
+        seq = self.silver_seq() + 1
         mark = self.spark.createDataFrame(
-            [(f"silver.{table}", last_loaded, updated_at, target, seq)],
-            "table_name string, last_loaded_timestamp string, updated_at string, snapshot_path string, seq long")
-        mark = mark.select("table_name", F.col("last_loaded_timestamp").cast("timestamp_ntz"),
-                           F.col("updated_at").cast("timestamp_ntz"), "snapshot_path", "seq")
-        self._append("etl_watermark", mark)
-        return target
-
-    def silver_snapshot(self, path: str, table: str) -> DataFrame:
-        return self.spark.read.schema(SILVER_DDL[table]).parquet(path)
+            [(f"silver.{table}", last_loaded, updated_at, parts, batches, seq)],
+            "table_name string, last_loaded_timestamp string, updated_at string, parts array<string>, batches array<string>, seq long")
+        self._append("etl_watermark", mark.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("last_loaded_timestamp", "updated_at")}))
+        return self.silver_snapshot(parts, table)
+
+    def silver_snapshot(self, parts: list[str | None], table: str) -> DataFrame:
+        """A silver table from the folders of its parts; a part without rows has none."""
+        stored = [path for path in parts if path]
+        if not stored:
+            return self.spark.createDataFrame([], SILVER_DDL[table])
+        return self.spark.read.schema(SILVER_DDL[table]).parquet(*stored)
 
     def silver_as_of(self, table: str, as_of: str) -> DataFrame:
-        """The stored snapshot of a table's last load at or before a time; no rows if there was none."""
-        row = (self.appended_watermarks()
-               .where((F.col("table_name") == f"silver.{table}") & (F.col("last_loaded_timestamp") <= C.timestamp_ntz(as_of)))
-               .orderBy(F.col("last_loaded_timestamp").desc(), F.col("seq").desc()).first())
-        if row is None:
-            return self.spark.createDataFrame([], SILVER_DDL[table])
-        return self.silver_snapshot(row["snapshot_path"], table)
+        """The stored state of a table after its last load at or before a time; no rows if there was none."""
+        runs = [r for r in self._runs().get(f"silver.{table}", []) if r["last_loaded_timestamp"] <= dt.datetime.fromisoformat(as_of)]
+        return self.silver_snapshot(max(runs, key=lambda r: (r["last_loaded_timestamp"], r["seq"]))["parts"] if runs else [], table)
 
     # --------------------------------------------------------------- gold
     def gold_snapshots(self) -> DataFrame:
@@ -228,7 +294,7 @@ class Warehouse:
 
     def silver_seq(self) -> int:
         """Number of the newest silver commit; 0 if this warehouse has none."""
-        return max((v[2] for v in self._cursors().values()), default=0)
+        return max((runs[-1]["seq"] for runs in self._runs().values()), default=0)
 
     def gold_is_current(self) -> bool:
         """Whether the newest gold snapshot was built from the newest silver commit."""
@@ -262,10 +328,9 @@ class Warehouse:
         return self.spark.read.schema(GOLD_DDL[name]).parquet(f"{snapshot}/{name}")
 
 
-def open_warehouse(spark: SparkSession, root: str, seed_dir: str) -> Warehouse:
-    return Warehouse(spark, root, TableSet(spark, seed_dir))
-
-
+def open_warehouse(spark: SparkSession, root: str, seed_dir: str, silver_parts: int = SILVER_PARTS) -> Warehouse:
+    """A warehouse below ``root``.  Take so many ``silver_parts`` that one holds a few gigabytes of the largest table."""
+    return Warehouse(spark, root, TableSet(spark, seed_dir), silver_parts)
 
 def register_views(wh: Warehouse, opts=None) -> list[str]:
     """Publish every table of the warehouse as a temporary view.

@@ -92,6 +92,18 @@ def silver_replay_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return union_all(reports)
 
 
+def silver_backdated_loads(spark: SparkSession, sf_dir: str, run_time: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Load files from an archive under an early time stamp and bring them into silver.
+
+    The stamp lies before most cursors, so a run that looked for newer rows
+    would never find them.  Per silver table: rows stamped at or before the
+    old cursor, other new rows, rows stored afterwards, and the new cursor.
+    """
+    wh = fresh_warehouse(spark, sf_dir)
+    loads.load_bronze(wh, run_time)
+    return loads.backdated_status(wh, loads.load_silver(wh))
+
+
 def silver_state_as_of(spark: SparkSession, sf_dir: str, table_name: str = "silver.crm_sales_details",
                        as_of: str = "2026-07-01 00:00:00") -> DataFrame:
     """A silver table as it stood after its last load at or before a time.

@@ -3,9 +3,8 @@
 The stream reads the ledger rows that commit bronze runs.  Each names the
 batch folder of one load, which is read whole, however many files it has,
 upserted into the current snapshot with the table's incremental rule and
-committed as a new snapshot, followed by its cursor row.  Loads have distinct
-times, so one at or before the stream's own stored cursor was already applied
-and a replayed micro-batch after a restart writes nothing.  The stream starts
+committed with a cursor row that lists the batch.  A listed batch is not
+applied again, so a replayed micro-batch after a restart writes nothing.  The stream starts
 from an empty table and ignores cursors it did not write.
 """
 
@@ -17,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans import silver
 from strata.plans.warehouse import LEDGER_SCHEMA, Warehouse, new_tag
-from strata.sources.feeds import FEEDS_BY_TABLE
 
 
 def committed_loads(wh: Warehouse, runs_per_batch: int = 1) -> DataFrame:
@@ -30,19 +28,16 @@ def committed_loads(wh: Warehouse, runs_per_batch: int = 1) -> DataFrame:
 def apply_loads(wh: Warehouse, table: str, ledger_rows: DataFrame, epoch_id: int,
                 opts: silver.LoadOptions = silver.LoadOptions()) -> int:
     """Upsert each load that the ledger rows name, oldest first; returns loads applied."""
-    schema = FEEDS_BY_TABLE[table].bronze_schema
     named = (ledger_rows.where((F.col("table_name") == f"bronze.{table}") & F.col("batch_path").isNotNull())
              .select("ingestion_timestamp", "batch_path").distinct().orderBy("ingestion_timestamp", "batch_path").collect())
     applied = 0
     for at, path in named:  # one row per load
-        watermark, snapshot = wh.own_cursor(table)
-        if watermark is not None and at <= watermark:
+        if path in wh.consumed(table):
             continue
-        delta = wh.spark.read.schema(schema).parquet(path)
-        target = (wh.silver_snapshot(snapshot, table) if snapshot
-                  else silver.INITIAL_LOADS[table](delta.where(F.lit(False)), opts))
-        state = silver.upsert_delta(table, target, delta, opts)
-        wh.commit_silver(table, state, at.isoformat(sep=" "), opts.run_time, f"stream-{epoch_id}-{new_tag()}")
+        delta = wh.bronze_batches(table, [path])
+        state = silver.upsert_delta(table, current(wh, table), delta, opts)
+        cursor = max(at.isoformat(sep=" "), wh.watermark_of(table)[0] if wh.newest_run(table) else "")
+        wh.commit_silver(table, state, cursor, opts.run_time, f"stream-{epoch_id}-{new_tag()}", [path])
         applied += 1
     return applied
 
@@ -60,9 +55,6 @@ def stream_silver(wh: Warehouse, table: str, stream: DataFrame, checkpoint: str,
 
 
 def current(wh: Warehouse, table: str) -> DataFrame:
-    """The newest snapshot the stream committed (empty before the first load)."""
-    _, snapshot = wh.own_cursor(table)
-    if snapshot is None:
-        empty = wh.spark.createDataFrame([], FEEDS_BY_TABLE[table].bronze_schema)
-        return silver.INITIAL_LOADS[table](empty, silver.LoadOptions())
-    return wh.silver_snapshot(snapshot, table)
+    """The table that the stream stored last (empty before the first load)."""
+    run = wh.newest_run(table)
+    return wh.silver_snapshot(run["parts"] if run is not None else [], table)
