@@ -29,21 +29,11 @@ def new_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return landing.candidate_files(t["landed_files"], t["file_processing_log"])
 
 
-def _parsed_candidates(t: TableSet, feed: FD.Feed) -> tuple[DataFrame, DataFrame]:
-    files = landing.feed_candidates(landing.candidate_files(t["landed_files"], t["file_processing_log"]), feed)
-    lines = t["feed_lines"].join(files.select("file_name"), "file_name", "left_semi")
-    return landing.parse_lines(lines, feed), files
-
-
 def file_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per candidate file: data lines, bad lines and the rows a load would store."""
     t = TableSet(spark, sf_dir)
-    frames = []
-    for feed in FD.FEEDS:
-        parsed, files = _parsed_candidates(t, feed)
-        frames.append(landing.file_stats(parsed, files)
-                      .select("table_name", "file_name", "data_lines", "bad_lines", "rows_loaded"))
-    return union_all(frames)
+    files = landing.candidate_files(t["landed_files"], t["file_processing_log"]).select("file_name", "table_name")
+    return landing.file_stats(landing.parse_files(t["feed_lines"], files, files.count(), FD.FEEDS), files)
 
 
 def rejected_feed_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,10 +67,8 @@ def ingest_feed(spark: SparkSession, sf_dir: str, feed: FD.Feed) -> DataFrame:
     """Load the new files of one feed; return the bronze rows appended."""
     wh = fresh_warehouse(spark, sf_dir)
     run = loads.load_bronze(wh, feeds=(feed,))
-    path = run.batches.get(feed.table)
-    if path is None:
-        return spark.createDataFrame([], feed.bronze_schema)
-    return spark.read.schema(feed.bronze_schema).parquet(path)
+    stored = run.batches.get(feed.table)
+    return wh.bronze_batches(feed.table, stored) if stored else spark.createDataFrame([], feed.bronze_schema)
 
 
 def ingest_cust_info(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Bronze, silver and gold runs against a ``Warehouse``.
 
-* ``load_bronze``: parse every new landed file of every feed, reject files
-  with any bad line, append the accepted rows as one batch per table and
-  then the ledger rows that commit them.
+* ``load_bronze``: parse every new landed file of every feed in one pass and
+  store its rows in a folder of its own, reject files with any bad line, then
+  append the ledger rows that commit the folders of the others.
 * ``load_silver``: per table, upsert the rows of the bronze batches that
   silver has not consumed yet into the parts that hold their keys, then append
   the cursor row that names the parts and the batches.  An empty delta writes
@@ -48,7 +48,7 @@ class BronzeRun:
     tag: str
     log_ids: list[int] = field(default_factory=list)
     rejected: list[tuple[str, str]] = field(default_factory=list)
-    batches: dict[str, str] = field(default_factory=dict)
+    batches: dict[str, list[str]] = field(default_factory=dict)  # folders of the accepted files by table
 
 
 def _ts(value: str) -> dt.datetime:
@@ -60,18 +60,16 @@ def load_bronze(wh: Warehouse, run_time: str = silver.DEFAULT_RUN_TIME, feeds: t
                 read_lines: Callable[[list[str]], DataFrame] | None = None) -> BronzeRun:
     """Load every new landed file of ``feeds`` once.
 
-    One job counts data and bad lines of every candidate file of every feed;
-    then each table with accepted rows gets one batch directory, the bad
-    lines of rejected files go to the quarantine (again only if their text
-    in a file sent anew differs),
+    The lines of all files are read and parsed once and stored by file; good
+    and bad lines are counted from there.  The bad lines of rejected files go
+    to the quarantine (again only if their text in a file sent anew differs),
     and a single ledger append commits all accepted files, empty ones
     included.  ``landed`` restricts the run to some listing rows (by default
     the seed listing), and ``read_lines`` reads the lines of the given file
     paths (by default from the seed line table); pass
     ``sources.files.list_landing`` and ``sources.files.read_lines`` to load a
     folder of real files.  ``fail_before_ledger`` names a bronze table
-    after whose batch the run stops, before any ledger row, to exercise
-    recovery.  ``run_time`` may lie before earlier loads, as for files from an
+    for which the run stops, before any ledger row, to exercise recovery.  ``run_time`` may lie before earlier loads, as for files from an
     archive; only if a load has that very time is the run stamped a second or
     more later.
     """
@@ -85,47 +83,38 @@ def load_bronze(wh: Warehouse, run_time: str = silver.DEFAULT_RUN_TIME, feeds: t
     if not listing:
         return run
     lines = wh.seed["feed_lines"] if read_lines is None else read_lines([r["file_path"] for r in listing])
-    files_df = spark.createDataFrame(
-        [(r["file_path"], r["source_system"], r["file_name"], r["table_name"]) for r in listing],
-        "file_path string, source_system string, file_name string, table_name string")
-    per_feed = {f.table: sum(1 for r in listing if r["table_name"] == f.bronze_table_name) for f in feeds}
-    parsed = {f.table: landing.parse_lines(
-        landing.lines_of(lines, landing.feed_candidates(files_df, f), per_feed[f.table]), f) for f in feeds}
-    stats_frames = [landing.file_stats(parsed[f.table], landing.feed_candidates(files_df, f)) for f in feeds]
-    stats = sorted(union_all(stats_frames).collect(), key=lambda r: r["file_name"])
+    files_df = spark.createDataFrame([(i, r["file_name"], r["table_name"]) for i, r in enumerate(listing)],
+                                     "file int, file_name string, table_name string")
     started = time.time()
-
-    bad_frames = []
-    for feed in feeds:
-        mine = [s for s in stats if s["table_name"] == feed.bronze_table_name]
-        rejected = [s for s in mine if s["bad_lines"] > 0]
-        if rejected:
-            bad_frames.append(landing.rejected_lines(parsed[feed.table], feed))
-            run.rejected += [(feed.bronze_table_name, s["file_name"]) for s in rejected]
-            log.warning("rejected %d file(s) of %s", len(rejected), feed.table)
-        accepted = [s for s in mine if s["bad_lines"] == 0 and s["rows_loaded"] > 0]
-        if accepted:
-            accepted_df = spark.createDataFrame([(s["file_name"],) for s in accepted], "file_name string")
-            rows = landing.bronze_rows(parsed[feed.table], accepted_df, feed, run_time, len(accepted))
-            run.batches[feed.table] = wh.write_batch(feed.table, rows, run.tag)
-        if fail_before_ledger == feed.table:
-            raise InjectedFailure(f"stopped before the ledger rows of {feed.table}")
-    if bad_frames:
-        known = wh.quarantine().select("file_name", "line_number", "line")
-        fresh = union_all(bad_frames).join(known, ["file_name", "line_number", "line"], "left_anti")
-        if not fresh.isEmpty():
-            wh.write_quarantine(fresh, run.tag)
+    parsed = landing.parse_files(lines, files_df, len(listing), feeds).drop("table_name").withColumnRenamed("file_name", "file_source")
+    target = wh.write_batch(parsed.withColumn("ingestion_timestamp", C.timestamp_ntz(run_time)), run.tag)
+    stored = spark.read.schema("file int, file_source string, line_number long, line string, reason string").parquet(target)
+    counts = {r["file"]: r for r in stored.groupBy("file").agg(F.count("*").alias("lines"), F.count("reason").alias("bad")).collect()}
+    if fail_before_ledger in {f.table for f in feeds}:
+        raise InjectedFailure(f"stopped before the ledger rows of {fail_before_ledger}")
 
     completed = _ts(run_time) + dt.timedelta(seconds=time.time() - started)
     next_id = wh.next_log_id()
     ledger_rows = []
-    for feed in feeds:
-        for s in (s for s in stats if s["table_name"] == feed.bronze_table_name and s["bad_lines"] == 0):
-            ledger_rows.append((next_id, feed.source_system, feed.bronze_table_name, s["file_name"],
-                                landing.SUCCESS, _ts(run_time), completed, s["rows_loaded"], None,
-                                run.batches.get(feed.table) if s["rows_loaded"] > 0 else None))
-            run.log_ids.append(next_id)
-            next_id += 1
+    order = {f.bronze_table_name: i for i, f in enumerate(feeds)}
+    for i, r in sorted(enumerate(listing), key=lambda x: (order[x[1]["table_name"]], x[1]["file_name"])):
+        table, rows = r["table_name"], counts[i]["lines"] if i in counts else 0
+        if i in counts and counts[i]["bad"]:
+            run.rejected.append((table, r["file_name"]))
+            log.warning("rejected %s of %s", r["file_name"], table)
+            continue
+        folder = f"{target}/file={i}" if rows else None
+        if folder:
+            run.batches.setdefault(table.removeprefix("bronze."), []).append(folder)
+        run.log_ids.append(next_id + len(ledger_rows))
+        ledger_rows.append((run.log_ids[-1], r["source_system"], table, r["file_name"], landing.SUCCESS, _ts(run_time), completed, rows, None, folder))
+    if run.rejected:
+        known = wh.quarantine().select("file_name", "line_number", "line")
+        bad = (stored.where("reason is not null").join(F.broadcast(files_df), "file")
+               .select("file_name", "line_number", "table_name", "reason", "line"))
+        fresh = bad.join(known, ["file_name", "line_number", "line"], "left_anti")
+        if not fresh.isEmpty():
+            wh.write_quarantine(fresh, run.tag)
     if ledger_rows:
         wh.record_files(ledger_rows, run_time)
     return run

@@ -3,7 +3,7 @@ control tables that commit them.
 
 Layout below ``root``::
 
-    bronze/<table>/load-<tag>/       one directory per bronze batch
+    bronze/load-<tag>/file=N/        the rows of each file that one bronze run read
     silver/<table>/run-<tag>/part=N/ the parts of a silver table that one run wrote
     gold/run-<tag>/<table>/          one directory per gold snapshot
     quarantine/load-<tag>/           rejected lines of a bronze run
@@ -185,9 +185,10 @@ class Warehouse:
             rows, new = late if rows is None else late.unionByName(rows), [self.seed.path(table), *new]
         return rows, new
 
-    def write_batch(self, table: str, rows: DataFrame, tag: str) -> str:
-        target = self.path("bronze", table, f"load-{tag}")
-        rows.write.mode("errorifexists").parquet(target)
+    def write_batch(self, rows: DataFrame, tag: str) -> str:
+        """Store parsed rows by the number of their ``file``; bronze reads the folders that the ledger names."""
+        target = self.path("bronze", f"load-{tag}")
+        rows.write.mode("errorifexists").partitionBy("file").parquet(target)
         return target
 
     def write_quarantine(self, rows: DataFrame, tag: str) -> str:

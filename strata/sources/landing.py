@@ -9,7 +9,7 @@ ever reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,38 +68,58 @@ def _any(conds: Sequence[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
 
 
-def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Parse the data lines of one feed's files.
+def _data_lines(lines: DataFrame, width: int) -> DataFrame:
+    """Lines behind the header that are not empty, with their number of fields and the fields by position.
 
-    Line 1 is the header; a trailing carriage return is not data and empty
-    lines are dropped.  Fields bind by position.  Each line gets ``reason``,
-    the first rule it breaks ('field_count', 'type', 'length') or NULL, and
-    the typed columns of the feed.
+    A trailing carriage return is not data.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
     data = lines.where(F.col("line_number") > 1).withColumn("_text", text).where(F.col("_text") != "")
     n_fields = F.size(F.split(F.regexp_replace(F.replace(F.col("_text"), F.lit('""'), F.lit("")), QUOTED_FIELD, "x"), ",", -1))
-    schema = ", ".join(f"`{name}` string" for name in feed.column_names)
-    parsed = data.withColumn("_f", F.from_csv(F.col("_text"), schema, CSV_OPTIONS))
-    raw = {name: F.col(f"_f.`{name}`") for name in feed.column_names}
+    schema = ", ".join(f"`{i}` string" for i in range(width))
+    return data.withColumn("_n_fields", n_fields).withColumn("_f", F.from_csv(F.col("_text"), schema, CSV_OPTIONS))
+
+
+def _typed_fields(feed: Feed) -> tuple[dict[str, Column], Column]:
+    """The typed columns of a feed, and the first rule that a line breaks ('field_count', 'type', 'length') or NULL."""
+    raw = {name: F.col(f"_f.`{i}`") for i, name in enumerate(feed.column_names)}
     typed = {name: _typed(raw[name], t) for name, t in feed.columns}
     type_bad = _any([raw[n].isNotNull() & typed[n].isNull() for n, t in feed.columns if t != "string"])
     length_bad = _any([F.length(raw[n]) > MAX_STRING_LENGTH for n, t in feed.columns if t == "string"])
-    reason = (F.when(n_fields != feed.width, F.lit("field_count"))
-               .when(type_bad, F.lit("type"))
-               .when(length_bad, F.lit("length")))
-    return parsed.select("file_name", "line_number", "line", reason.alias("reason"),
-                         *[typed[n].alias(n) for n in feed.column_names])
+    return typed, (F.when(F.col("_n_fields") != feed.width, F.lit("field_count"))
+                   .when(type_bad, F.lit("type"))
+                   .when(length_bad, F.lit("length")))
+
+
+def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Parse the data lines of one feed's files.
+
+    Line 1 is the header and fields bind by position.  Each line gets
+    ``reason``, the first rule it breaks, and the typed columns of the feed.
+    """
+    typed, reason = _typed_fields(feed)
+    return _data_lines(lines, feed.width).select("file_name", "line_number", "line", reason.alias("reason"),
+                                                 *[c.alias(name) for name, c in typed.items()])
 
 
-def feed_candidates(candidates: DataFrame, feed: Feed) -> DataFrame:
-    return candidates.where(F.col("table_name") == feed.bronze_table_name)
+def parse_files(lines: DataFrame, files: DataFrame, n_files: int, feeds: Sequence[Feed]) -> DataFrame:
+    """Parse the files of several feeds in one pass over their lines.
+
+    ``files`` has ``file_name`` and ``table_name``; its other columns are
+    kept.  A row has the columns of all feeds, those of other feeds NULL.
+    """
+    data = _data_lines(join_checked(lines, files, "file_name", "inner", n_files), max(f.width for f in feeds))
+    of_feed = {f: _typed_fields(f) for f in feeds}
 
+    def by_table(column: Callable[[Feed], Column | None]) -> Column:
+        found = [(f, column(f)) for f in feeds]
+        return reduce(lambda rest, x: F.when(F.col("table_name") == x[0].bronze_table_name, x[1]).otherwise(rest),
+                      [x for x in found if x[1] is not None], F.lit(None))
 
-def lines_of(lines: DataFrame, files: DataFrame, file_rows: int | None) -> DataFrame:
-    """The lines of the given files; the file list is broadcast when small."""
-    names = files.select("file_name").distinct()
-    return join_checked(lines, names, "file_name", "left_semi", file_rows)
+    names = dict.fromkeys(name for f in feeds for name in f.column_names)
+    reason = by_table(lambda f: of_feed[f][1])
+    return data.select(*files.columns, "line_number", "line", reason.alias("reason"),
+                       *[by_table(lambda f: of_feed[f][0].get(name)).alias(name) for name in names])
 
 
 def file_stats(parsed: DataFrame, files: DataFrame) -> DataFrame:
@@ -107,27 +127,12 @@ def file_stats(parsed: DataFrame, files: DataFrame) -> DataFrame:
 
     Files without any line (zero bytes) or with only a header count 0.
     """
-    counts = parsed.groupBy("file_name").agg(
+    keys = ["table_name", "file_name"]
+    counts = parsed.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(F.col("reason").isNotNull()).alias("bad_lines"))
-    stats = files.join(counts, "file_name", "left").select(
-        "file_path", "source_system", "table_name", "file_name",
-        F.coalesce("data_lines", F.lit(0)).cast("long").alias("data_lines"),
+    stats = files.select(*keys).join(counts, keys, "left").select(
+        *keys, F.coalesce("data_lines", F.lit(0)).cast("long").alias("data_lines"),
         F.coalesce("bad_lines", F.lit(0)).cast("long").alias("bad_lines"))
     return stats.withColumn("rows_loaded",
                             F.when(F.col("bad_lines") == 0, F.col("data_lines")).otherwise(F.lit(0)).cast("long"))
-
-
-def bronze_rows(parsed: DataFrame, accepted: DataFrame, feed: Feed, run_time: str,
-                accepted_rows: int | None) -> DataFrame:
-    """Typed rows of the accepted files, stamped with the load time and file name."""
-    rows = join_checked(parsed, accepted.select("file_name"), "file_name", "left_semi", accepted_rows)
-    return rows.select(*feed.column_names,
-                       C.timestamp_ntz(run_time).alias("ingestion_timestamp"),
-                       F.col("file_name").alias("file_source"))
-
-
-def rejected_lines(parsed: DataFrame, feed: Feed) -> DataFrame:
-    return (parsed.where(F.col("reason").isNotNull())
-                  .select("file_name", "line_number", F.lit(feed.bronze_table_name).alias("table_name"),
-                          "reason", "line"))

@@ -1,7 +1,7 @@
 """Streaming silver: apply every bronze load as an upsert as soon as it lands.
 
-The stream reads the ledger rows that commit bronze runs.  Each names the
-batch folder of one load, which is read whole, however many files it has,
+The stream reads the ledger rows that commit bronze runs.  They name the
+folders of a load's files, which are read together, however many there are,
 upserted into the current snapshot with the table's incremental rule and
 committed with a cursor row that lists the batch.  A listed batch is not
 applied again, so a replayed micro-batch after a restart writes nothing.  The stream starts
@@ -29,15 +29,15 @@ def apply_loads(wh: Warehouse, table: str, ledger_rows: DataFrame, epoch_id: int
                 opts: silver.LoadOptions = silver.LoadOptions()) -> int:
     """Upsert each load that the ledger rows name, oldest first; returns loads applied."""
     named = (ledger_rows.where((F.col("table_name") == f"bronze.{table}") & F.col("batch_path").isNotNull())
-             .select("ingestion_timestamp", "batch_path").distinct().orderBy("ingestion_timestamp", "batch_path").collect())
+             .groupBy("ingestion_timestamp").agg(F.collect_set("batch_path").alias("paths")).orderBy("ingestion_timestamp").collect())
     applied = 0
-    for at, path in named:  # one row per load
-        if path in wh.consumed(table):
+    for at, paths in named:  # one row per load, with the folders of its files
+        new = sorted(set(paths) - wh.consumed(table))
+        if not new:
             continue
-        delta = wh.bronze_batches(table, [path])
-        state = silver.upsert_delta(table, current(wh, table), delta, opts)
+        state = silver.upsert_delta(table, current(wh, table), wh.bronze_batches(table, new), opts)
         cursor = max(at.isoformat(sep=" "), wh.watermark_of(table)[0] if wh.newest_run(table) else "")
-        wh.commit_silver(table, state, cursor, opts.run_time, f"stream-{epoch_id}-{new_tag()}", [path])
+        wh.commit_silver(table, state, cursor, opts.run_time, f"stream-{epoch_id}-{new_tag()}", new)
         applied += 1
     return applied
 
