@@ -36,8 +36,9 @@ def weighted_average_price(fact: DataFrame) -> DataFrame:
     return fact.agg(_weighted_price().alias("weighted_average_price"))
 
 
-def sales_kpis(fact: DataFrame) -> DataFrame:
-    unmatched = F.col("product_key").isNull() | F.col("customer_key").isNull()
+def sales_kpis(fact: DataFrame, customer: Sequence[str] = ("customer_key",), product: Sequence[str] = ("product_key",)) -> DataFrame:
+    """All totals in one row.  The columns in ``customer`` and ``product`` together identify a dimension row."""
+    unmatched = F.col(product[-1]).isNull() | F.col(customer[-1]).isNull()
     return fact.agg(
         F.sum("sales_amount").cast("long").alias("total_sales"),
         F.sum("quantity").cast("long").alias("total_units_sold"),
@@ -45,8 +46,8 @@ def sales_kpis(fact: DataFrame) -> DataFrame:
         _weighted_price().alias("weighted_average_price"),
         F.count(F.lit(1)).alias("order_lines"),
         F.count_distinct("order_number").alias("orders"),
-        F.count_distinct("customer_key").alias("customers"),
-        F.count_distinct("product_key").alias("products"),
+        F.count_distinct(*customer).alias("customers"),
+        F.count_distinct(*product).alias("products"),
         F.count_if(unmatched).alias("unmatched_lines"))
 
 
@@ -62,12 +63,13 @@ def month_of(c: str) -> Column:
     return F.trunc(F.col(c), "month")
 
 
-def sales_monthly(fact: DataFrame) -> DataFrame:
+def sales_monthly(fact: DataFrame, customer: Sequence[str] = ("customer_key",)) -> DataFrame:
+    """Totals per order month.  The columns in ``customer`` together identify a customer row."""
     return fact.groupBy(month_of("order_date").alias("month")).agg(
         F.sum("sales_amount").cast("long").alias("total_sales"),
         F.sum("quantity").cast("long").alias("total_quantity"),
         F.count_distinct("order_number").alias("orders"),
-        F.count_distinct("customer_key").alias("customers"),
+        F.count_distinct(*customer).alias("customers"),
         F.count(F.lit(1)).alias("order_lines"))
 
 
@@ -145,11 +147,11 @@ def top_by_sales(star: DataFrame, n: int = 10) -> DataFrame:
         (F.col("total_sales") / F.lit(grand).cast("double")).alias("share"))
 
 
-def approx_customers_per_month(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    rows = fact.where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
+def approx_customers_per_month(fact: DataFrame, customer: Sequence[str] = ("customer_key",), rsd: float = 0.01) -> DataFrame:
+    rows = fact.where(F.col("order_date").isNotNull() & F.col(customer[-1]).isNotNull())
     return rows.groupBy(month_of("order_date").alias("month")).agg(
         F.count(F.lit(1)).alias("order_lines"),
-        F.approx_count_distinct("customer_key", rsd).cast("double").alias("approx_customers"))
+        F.approx_count_distinct(F.xxhash64(*customer), rsd).cast("double").alias("approx_customers"))
 
 
 def approx_order_value_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:

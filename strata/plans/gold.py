@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from strata.functions import cleanse as C
 from strata.operators.relational import Numbered, dense_key, join_checked
@@ -136,6 +137,12 @@ def build_model(silver: SilverTables) -> GoldModel:
     return GoldModel(customers, products, fact_sales(silver.sales, products, customers))
 
 
+def told_apart(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Number the rows of each key from 1, so that key and number stand for a row where a surrogate key would."""
+    rest = [F.col(c) for c in rows.columns if c != key]
+    return rows.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*rest)))
+
+
 def enriched_sales(silver: SilverTables, customer_cols: Sequence[str] = (), product_cols: Sequence[str] = (),
                    customers: str = "inner", products: str = "inner") -> DataFrame:
     """Order lines with attributes of their customers and products.
@@ -145,10 +152,14 @@ def enriched_sales(silver: SilverTables, customer_cols: Sequence[str] = (), prod
     ``customers`` and ``products`` say whether lines without a match drop out
     (``inner``) or stay (``left``).  Spark broadcasts a dimension if it turns
     out small at run time.
+
+    A business key can have several rows in a dimension.  ``customer_copy``
+    and ``product_copy``, if asked for, number them.
     """
-    c = customer_rows(silver.customers, silver.demographics, silver.locations).select(
-        F.col("customer_id").alias("_cid"), *customer_cols)
-    p = product_rows(silver.products, silver.categories).select(F.col("product_number").alias("_pn"), *product_cols)
+    c = told_apart(customer_rows(silver.customers, silver.demographics, silver.locations), "customer_id", "customer_copy")
+    p = told_apart(product_rows(silver.products, silver.categories), "product_number", "product_copy")
+    c = c.select(F.col("customer_id").alias("_cid"), *customer_cols)
+    p = p.select(F.col("product_number").alias("_pn"), *product_cols)
     lines = silver.sales.join(p, F.col("sls_prd_key") == F.col("_pn"), products)
     lines = lines.join(c, F.col("sls_cust_id") == F.col("_cid"), customers)
     return lines.select(*_measures(), *customer_cols, *product_cols)

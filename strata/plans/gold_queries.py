@@ -7,7 +7,7 @@ returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import analytics as A
@@ -55,6 +55,11 @@ def _all_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _sales(spark, sf_dir, customers="left", products="left")
 
 
+# A dimension row by its business key; nothing has to be numbered to count them.
+CUSTOMER = ("customer_id", "customer_copy")
+PRODUCT = ("product_number", "product_copy")
+
+
 # ------------------------------------------------------------------- KPIs
 
 def total_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,7 +79,7 @@ def weighted_average_price(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sales_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return A.sales_kpis(fact_sales(spark, sf_dir))
+    return A.sales_kpis(_sales(spark, sf_dir, CUSTOMER, PRODUCT, customers="left", products="left"), CUSTOMER, PRODUCT)
 
 
 # ---------------------------------------------------------------- reports
@@ -104,7 +109,7 @@ def sales_by_maintenance(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def report_sales_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return A.sales_monthly(fact_sales(spark, sf_dir))
+    return A.sales_monthly(_sales(spark, sf_dir, CUSTOMER, customers="left", products="left"), CUSTOMER)
 
 
 def report_customer_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -125,7 +130,7 @@ def top_products_by_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_customers_per_month(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return A.approx_customers_per_month(fact_sales(spark, sf_dir))
+    return A.approx_customers_per_month(_sales(spark, sf_dir, CUSTOMER, customers="left", products="left"), CUSTOMER)
 
 
 def approx_order_value_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -168,9 +173,9 @@ def _duplicate_key_checks(s: gold.SilverTables, model: gold.GoldModel) -> DataFr
     return Q.union_all([Q.duplicate_keys(df, keys, name) for name, df, keys in checks])
 
 
-def _missing_value_checks(model: gold.GoldModel) -> DataFrame:
+def _missing_value_checks(model: gold.GoldModel, names=tuple(REQUIRED_IDS)) -> DataFrame:
     tables = model.tables()
-    return Q.union_all([Q.missing_values(tables[t], t, list(cols)) for t, cols in REQUIRED_IDS.items()])
+    return Q.union_all([Q.missing_values(tables[t], t, list(REQUIRED_IDS[t])) for t in names])
 
 
 def _unexpected_value_checks(model: gold.GoldModel) -> DataFrame:
@@ -180,21 +185,26 @@ def _unexpected_value_checks(model: gold.GoldModel) -> DataFrame:
     return Q.union_all(frames)
 
 
-def _invalid_date_checks(model: gold.GoldModel) -> DataFrame:
-    f, c = model.fact_sales, model.dim_customers.df
-    fact_checks = Q.count_checks(f, {
+def _fact_date_checks() -> dict[str, Column]:
+    return {
         "order_date_null": F.col("order_date").isNull(),
         "shipping_date_null": F.col("shipping_date").isNull(),
         "due_date_null": F.col("due_date").isNull(),
         "ship_before_order": F.col("shipping_date") < F.col("order_date"),
         "due_before_order": F.col("due_date") < F.col("order_date"),
-    })
-    customer_checks = Q.count_checks(c, {
+    }
+
+
+def _customer_date_checks(model: gold.GoldModel) -> DataFrame:
+    return Q.count_checks(model.dim_customers.df, {
         "birthdate_null": F.col("birthdate").isNull(),
         "birthdate_after_create": F.col("birthdate") > F.col("create_date"),
         "birthdate_before_1900": F.col("birthdate") < F.lit("1900-01-01").cast("date"),
     })
-    return fact_checks.unionByName(customer_checks)
+
+
+def _invalid_date_checks(model: gold.GoldModel) -> DataFrame:
+    return Q.count_checks(model.fact_sales, _fact_date_checks()).unionByName(_customer_date_checks(model))
 
 
 def _orphan_sales(model: gold.GoldModel) -> DataFrame:
@@ -207,15 +217,19 @@ def _orphan_sales(model: gold.GoldModel) -> DataFrame:
                     missing.alias("missing")))
 
 
-def _invalid_measures(model: gold.GoldModel) -> DataFrame:
+def _bad_measure() -> Column:
+    """The first rule that a line's measures break, or NULL."""
     q, p, s = F.col("quantity"), F.col("price"), F.col("sales_amount")
-    reason = Q.first_reason([
+    return Q.first_reason([
         ("quantity", q.isNull() | (q <= 0)),
         ("price", p.isNull() | (p <= 0)),
         ("sales", s.isNull() | (s <= 0)),
         ("inconsistent", s.cast("long") != q.cast("long") * p.cast("long")),
     ])
-    return (model.fact_sales.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def _invalid_measures(model: gold.GoldModel) -> DataFrame:
+    return (model.fact_sales.withColumn("reason", _bad_measure()).where(F.col("reason").isNotNull())
             .select("order_number", "product_key", "quantity", "price", "sales_amount", "reason"))
 
 
@@ -249,18 +263,26 @@ def quality_invalid_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _invalid_measures(initial_model(spark, sf_dir))
 
 
+def _fact_findings(fact: DataFrame) -> DataFrame:
+    """Findings of all checks that look at single fact rows, from one pass over the fact."""
+    missing = [Q.is_missing(F.col(c), c == "order_number") for c in REQUIRED_IDS["fact_sales"]]
+    held = lambda conditions: sum((F.coalesce(c, F.lit(False)).cast("long") for c in conditions), F.lit(0).cast("long"))
+    found = {"missing_values": held(missing), "invalid_dates": held(_fact_date_checks().values()),
+             "orphan_sales": held([F.col("product_key").isNull() | F.col("customer_key").isNull()]),
+             "invalid_measures": held([_bad_measure().isNotNull()])}
+    sums = fact.agg(*[F.sum(c).alias(name) for name, c in found.items()])
+    return sums.unpivot([], list(found), "check_name", "findings")
+
+
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of findings of every check, from one shared model."""
     s, model = _checked_model(spark, sf_dir)
-    findings = [
+    dimensions = [
         ("duplicate_keys", _duplicate_key_checks(s, model).agg(F.count(F.lit(1)))),
-        ("missing_values", _missing_value_checks(model).agg(F.sum("missing"))),
+        ("missing_values", _missing_value_checks(model, ("dim_customers", "dim_products")).agg(F.sum("missing"))),
         ("unexpected_values", _unexpected_value_checks(model).agg(F.sum("row_count"))),
-        ("invalid_dates", _invalid_date_checks(model).agg(F.sum("row_count"))),
-        ("orphan_sales", _orphan_sales(model).agg(F.count(F.lit(1)))),
-        ("invalid_measures", _invalid_measures(model).agg(F.count(F.lit(1)))),
+        ("invalid_dates", _customer_date_checks(model).agg(F.sum("row_count"))),
     ]
-    rows = Q.union_all([df.select(F.lit(name).alias("check_name"),
-                                  F.coalesce(F.col(df.columns[0]).cast("long"), F.lit(0)).alias("findings"))
-                        for name, df in findings])
+    found = [df.select(F.lit(name).alias("check_name"), F.col(df.columns[0]).cast("long").alias("findings")) for name, df in dimensions]
+    rows = Q.union_all([_fact_findings(model.fact_sales), *found]).groupBy("check_name").agg(F.coalesce(F.sum("findings"), F.lit(0)).alias("findings"))
     return rows.withColumn("passed", F.col("findings") == 0)
