@@ -89,6 +89,9 @@ def line_texts(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFram
 
 def confirmed(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs (key, other) whose edit similarity reaches the threshold."""
+    # pairs take little space but much time, so they are dealt to many tasks
+    spark = pairs.sparkSession
+    pairs = pairs.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))), "key", "other")
     pairs = pairs.join(texts, "key").join(texts.select(F.col("key").alias("other"), F.col("norm").alias("other_norm")), "other")
     longest = F.greatest(F.length("norm"), F.length("other_norm"))
     allowed = F.floor((1 - min_similarity) * longest + 1e-9).cast("int")
