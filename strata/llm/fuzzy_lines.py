@@ -1,9 +1,9 @@
 """Removal of repeated and nearly repeated lines across a corpus.
 
 Lines are compared after lower-casing and dropping punctuation.  Each distinct
-line draws 16 of its words by MinHash, long words more often than short ones,
+line draws 24 of its words by MinHash, long words more often than short ones,
 so that common short words bring few lines together.  Lines that draw the same
-three words for one of 8 buckets meet there.  Four bits of every drawn word
+three words for one of 8 buckets meet there.  Four bits of 16 drawn words
 make up a signature; only lines with enough equal fields are compared by edit
 similarity.  The first line of each
 group of similar lines stays.
@@ -24,7 +24,8 @@ from strata.llm.staging import discard, staged
 from strata.operators.relational import join_checked
 
 BANDS, ROWS = 8, 3  # buckets a line, and drawn words that two lines must share to meet in one
-DRAWS, STRIDE = 16, 5  # drawn words; bucket b is made of the draws b, b + 5 and b + 10
+DRAWS = BANDS * ROWS  # drawn words
+FIELDS = 16  # draws that go into the signature
 ALIKE = 6  # equal signature fields from which on texts are compared; lines at a similarity of 0.8 have 11 on average
 NEAR = [((2 * i + 1) << 63) // DRAWS - (1 << 63) for i in range(DRAWS)]  # evenly spread over all hashes
 LEADER_ROUNDS = 3
@@ -57,8 +58,8 @@ def fingerprints(lines: DataFrame, min_words: int) -> DataFrame:
     near = lambda i: F.shiftrightunsigned(F.col("h").bitwiseXOR(F.lit(NEAR[i])), 32)
     draws = [F.min((near(i) * F.col("weight")).cast("int")).alias(f"m{i}") for i in range(DRAWS)]
     drawn = words.groupBy("key").agg(F.min("n_chars").alias("n_chars"), *draws)
-    fields = [F.shiftleft(F.xxhash64(f"m{i}").bitwiseAND(F.lit(15)), 4 * i) for i in range(DRAWS)]
-    buckets = [F.xxhash64(F.lit(b), *(f"m{(b + STRIDE * i) % DRAWS}" for i in range(ROWS))).alias(f"b{b}") for b in range(BANDS)]
+    fields = [F.shiftleft(F.xxhash64(f"m{i}").bitwiseAND(F.lit(15)), 4 * i) for i in range(FIELDS)]
+    buckets = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + i}" for i in range(ROWS))).alias(f"b{b}") for b in range(BANDS)]
     return drawn.select("key", "n_chars", reduce(Column.bitwiseOR, fields).alias("signature"), *buckets)
 
 
@@ -69,7 +70,7 @@ def alike(min_similarity: float) -> Column:
     bits = F.col("signature").bitwiseXOR(F.col("other_signature"))
     bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
     different = F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x1111111111111111)))
-    return fits & (DRAWS - different >= ALIKE)
+    return fits & (FIELDS - different >= ALIKE)
 
 
 def same_document(one: DataFrame, other: DataFrame) -> Column:
