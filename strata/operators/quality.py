@@ -10,13 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def duplicate_keys(df: DataFrame, keys: Sequence[str], check_name: str) -> DataFrame:
-    """Key values that occur more than once; rows with a NULL key column are skipped."""
-    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    key_text = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
-    return (df.where(present).groupBy(*keys).count().where(F.col("count") > 1)
-              .select(F.lit(check_name).alias("check_name"), key_text.alias("key_value"),
-                      F.col("count").alias("occurrences")))
+def duplicate_keys(tables: Sequence[tuple[DataFrame, dict[str, Sequence[str]]]]) -> DataFrame:
+    """Key values that occur more than once; rows with a NULL key column are skipped.
+
+    Takes tables with their keys (check name to columns).  Each table is read
+    once, whatever its number of keys, and one grouping serves all checks.
+    """
+    def labelled(df: DataFrame, checks: dict[str, Sequence[str]]) -> DataFrame:
+        keys = [F.struct(F.lit(name).alias("check_name"), F.array(*[F.col(c).cast("string") for c in columns]).alias("key"))
+                for name, columns in checks.items()]
+        return df.select(F.inline(F.array(*keys)))
+
+    present = union_all([labelled(df, checks) for df, checks in tables]).where(~F.exists("key", lambda part: part.isNull()))
+    return (present.groupBy("check_name", "key").count().where(F.col("count") > 1)
+            .select("check_name", F.array_join("key", "|").alias("key_value"), F.col("count").alias("occurrences")))
 
 
 def is_missing(c: Column, is_string: bool) -> Column:

@@ -156,21 +156,21 @@ REQUIRED_IDS = {
 }
 
 
-def _duplicate_key_checks(s: gold.SilverTables, model: gold.GoldModel) -> DataFrame:
-    checks = [
-        ("customers.cst_id", s.customers, ["cst_id"]),
-        ("products.prd_id", s.products, ["prd_id"]),
-        ("sales.order_line", s.sales, ["sls_ord_num", "sls_prd_key"]),
-        ("demographics.cid", s.demographics, ["cid"]),
-        ("locations.cid", s.locations, ["cid"]),
-        ("categories.id", s.categories, ["id"]),
-        ("dim_customers.customer_key", model.dim_customers.df, ["customer_key"]),
-        ("dim_products.product_key", model.dim_products.df, ["product_key"]),
-        ("dim_customers.customer_id", model.dim_customers.df, ["customer_id"]),
-        ("dim_products.product_number", model.dim_products.df, ["product_number"]),
-        ("fact_sales.grain", model.fact_sales, ["order_number", "product_key"]),
+FACT_GRAIN = ["order_number", "product_key"]
+
+
+def _stored_keys(s: gold.SilverTables, model: gold.GoldModel) -> list[tuple[DataFrame, dict[str, list[str]]]]:
+    """The tables below the fact, with the keys that shall be unique in each."""
+    return [
+        (s.customers, {"customers.cst_id": ["cst_id"]}),
+        (s.products, {"products.prd_id": ["prd_id"]}),
+        (s.sales, {"sales.order_line": ["sls_ord_num", "sls_prd_key"]}),
+        (s.demographics, {"demographics.cid": ["cid"]}),
+        (s.locations, {"locations.cid": ["cid"]}),
+        (s.categories, {"categories.id": ["id"]}),
+        (model.dim_customers.df, {"dim_customers.customer_key": ["customer_key"], "dim_customers.customer_id": ["customer_id"]}),
+        (model.dim_products.df, {"dim_products.product_key": ["product_key"], "dim_products.product_number": ["product_number"]}),
     ]
-    return Q.union_all([Q.duplicate_keys(df, keys, name) for name, df, keys in checks])
 
 
 def _missing_value_checks(model: gold.GoldModel, names=tuple(REQUIRED_IDS)) -> DataFrame:
@@ -240,7 +240,7 @@ def _checked_model(spark: SparkSession, sf_dir: str) -> tuple[gold.SilverTables,
 
 def quality_duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     s, model = _checked_model(spark, sf_dir)
-    return _duplicate_key_checks(s, model)
+    return Q.duplicate_keys([*_stored_keys(s, model), (model.fact_sales, {"fact_sales.grain": FACT_GRAIN})])
 
 
 def quality_missing_values(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -264,21 +264,23 @@ def quality_invalid_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _fact_findings(fact: DataFrame) -> DataFrame:
-    """Findings of all checks that look at single fact rows, from one pass over the fact."""
+    """Findings of all checks on the fact, from one pass: rows are checked one by one and added up by key, then the keys."""
     missing = [Q.is_missing(F.col(c), c == "order_number") for c in REQUIRED_IDS["fact_sales"]]
     held = lambda conditions: sum((F.coalesce(c, F.lit(False)).cast("long") for c in conditions), F.lit(0).cast("long"))
     found = {"missing_values": held(missing), "invalid_dates": held(_fact_date_checks().values()),
              "orphan_sales": held([F.col("product_key").isNull() | F.col("customer_key").isNull()]),
              "invalid_measures": held([_bad_measure().isNotNull()])}
-    sums = fact.agg(*[F.sum(c).alias(name) for name, c in found.items()])
-    return sums.unpivot([], list(found), "check_name", "findings")
+    by_key = fact.groupBy(*FACT_GRAIN).agg(F.count("*").alias("lines"), *[F.sum(c).alias(name) for name, c in found.items()])
+    repeated = (F.col("lines") > 1) & F.col("order_number").isNotNull() & F.col("product_key").isNotNull()
+    sums = by_key.agg(F.count_if(repeated).alias("duplicate_keys"), *[F.sum(name).alias(name) for name in found])
+    return sums.unpivot([], ["duplicate_keys", *found], "check_name", "findings")
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of findings of every check, from one shared model."""
     s, model = _checked_model(spark, sf_dir)
     dimensions = [
-        ("duplicate_keys", _duplicate_key_checks(s, model).agg(F.count(F.lit(1)))),
+        ("duplicate_keys", Q.duplicate_keys(_stored_keys(s, model)).agg(F.count(F.lit(1)))),
         ("missing_values", _missing_value_checks(model, ("dim_customers", "dim_products")).agg(F.sum("missing"))),
         ("unexpected_values", _unexpected_value_checks(model).agg(F.sum("row_count"))),
         ("invalid_dates", _customer_date_checks(model).agg(F.sum("row_count"))),
