@@ -6,7 +6,9 @@ block (order 2), what followed the last id (order 1), and how often each id
 occurs in the file (order 0).  How far the first two are trusted is learned as
 the block goes on, from how often they were right with the same record of
 success and in the block as a whole.  An id is coded as "order 2 is right",
-"order 1 is right", or neither and then by its order-0 frequency.
+"order 1 is right", or neither and then by its order-0 frequency.  If a file
+has more distinct ids than the frequencies can tell apart, neighbouring ids
+share one, and the id's place among them follows.
 
 All blocks of a file are coded side by side, one id of each at a time, so that
 numpy works on thousands of blocks at once.
@@ -66,12 +68,16 @@ class _Mixer:
         self.before[:m], self.last[:m] = self.last[:m], ids
 
 
+def place_bits(distinct: int) -> int:
+    """How many bits tell apart the ids that share a frequency."""
+    return 0 if distinct <= 1 << ID_BITS else (distinct - 1).bit_length() - ID_BITS + 1
+
+
 def frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids and their shares of 65,536, one at least."""
+    """The distinct ids, and the shares of 65,536, one at least, of each id or group of neighbouring ids."""
     known, counts = np.unique(ids, return_counts=True)
-    if len(known) > 1 << ID_BITS:
-        raise ValueError("more than 65,536 distinct ids")
-    share = 1 + (counts * ((1 << ID_BITS) - len(known)) // counts.sum())
+    counts = np.add.reduceat(counts, np.arange(0, len(known), 1 << place_bits(len(known))))
+    share = 1 + (counts * ((1 << ID_BITS) - len(counts)) // counts.sum())
     share[counts.argmax()] += (1 << ID_BITS) - share.sum()
     return known.astype(np.uint32), share.astype(np.uint32)
 
@@ -81,7 +87,7 @@ def encode(ids: np.ndarray) -> bytes:
     known, share = frequencies(ids) if len(ids) else (np.zeros(0, np.uint32), np.zeros(0, np.uint32))
     table = zlib.compress(known.astype("<u4").tobytes() + (share - (len(share) > 0)).astype("<u2").tobytes())
     lengths = np.diff(np.append(np.arange(0, len(ids), BLOCK_IDS), len(ids)))
-    lanes = len(lengths)
+    lanes, spare = len(lengths), place_bits(len(known))
     head = MAGIC + struct.pack("<QIII", len(ids), len(known), len(table), zlib.crc32(table)) + table
     if not lanes:
         return head
@@ -90,7 +96,7 @@ def encode(ids: np.ndarray) -> bytes:
     grid, places = np.zeros((lanes, BLOCK_IDS), np.int32), np.zeros((lanes, BLOCK_IDS), np.int32)
     grid.ravel()[:len(ids)], places.ravel()[:len(ids)] = ids, ranks
     grid, places = np.ascontiguousarray(grid.T), np.ascontiguousarray(places.T)
-    out, filled = np.zeros((lanes, 2 * BLOCK_IDS + 4), np.uint16), np.zeros(lanes, np.int64)
+    out, filled = np.zeros((lanes, (3 if spare else 2) * BLOCK_IDS + 4), np.uint16), np.zeros(lanes, np.int64)
     low, span = np.zeros(lanes, U), np.full(lanes, MASK, U)
     mixer, share = _Mixer(lanes), share.astype(U)
 
@@ -125,7 +131,9 @@ def encode(ids: np.ndarray) -> bytes:
         put(slice(0, m), start.astype(U), size.astype(U), FLAG_BITS)
         new = np.flatnonzero(~(right2 | right1))
         rank = places[t, new]
-        put(new, starts[rank], share[rank], ID_BITS)
+        put(new, starts[rank >> spare], share[rank >> spare], ID_BITS)
+        if spare:
+            put(new, (rank & (1 << spare) - 1).astype(U), np.ones(len(new), U), spare)
         mixer.learn(now, two, one)
     for k in (32, 16, 0):
         out[np.arange(lanes), filled] = (low >> U(k)).astype(np.uint16)
@@ -147,9 +155,9 @@ def decode(data: bytes) -> np.ndarray:
     if not total:
         return np.zeros(0, np.uint32)
     table = zlib.decompress(table)
-    known, share = np.frombuffer(table, "<u4", n), np.frombuffer(table, "<u2", n, 4 * n).astype(np.int64) + 1
+    known, share = np.frombuffer(table, "<u4", n), np.frombuffer(table, "<u2", -1, 4 * n).astype(np.int64) + 1
     starts = (np.cumsum(share) - share).astype(U)
-    rank_of = np.repeat(np.arange(n), share)
+    rank_of, spare = np.repeat(np.arange(len(share)), share), place_bits(n)
     lanes = -(-total // BLOCK_IDS)
     index = np.frombuffer(data, "<u4", 2 * lanes, 24 + size).reshape(-1, 2).astype(np.int64)
     words = np.append(np.frombuffer(data, "<u2", index[:, 0].sum(), 24 + size + 8 * lanes), np.zeros(4, np.uint16)).astype(U)
@@ -184,6 +192,11 @@ def decode(data: bytes) -> np.ndarray:
         part = span[new] >> U(ID_BITS)
         rank = rank_of[np.minimum(code[new] // part, U((1 << ID_BITS) - 1)).astype(np.int64)]
         take(new, starts[rank], share[rank], part)
+        if spare:
+            part = span[new] >> U(spare)
+            place_in = np.minimum(code[new] // part, U((1 << spare) - 1))
+            take(new, place_in, np.ones(len(new), U), part)
+            rank = np.minimum(rank << spare | place_in.astype(np.int64), n - 1)  # a damaged block may lead beyond the last id
         now[new] = known[rank]
         mixer.learn(now, two, one)
         grid[t, :m] = now

@@ -96,6 +96,13 @@ def test_white_space_around_cuts_is_split_as_in_the_whole_text(spark):
     assert {r["doc_id"]: r["ids"] for r in encoded} == {i: plain.encode_ordinary(t) for i, t in rows}
 
 
+@pytest.mark.parametrize("distinct", [65_536, 65_537, 100_000, 300_001])
+def test_token_ids_of_large_vocabularies_come_back(distinct):
+    draw = np.random.default_rng(distinct)
+    ids = np.concatenate([draw.permutation(distinct), (distinct * draw.random(50_000) ** 4).astype(int)]) * 7
+    assert (token_codec.decode(token_codec.encode(ids)) == ids).all()
+
+
 @pytest.mark.parametrize("n", [0, 1, token_codec.BLOCK_IDS, token_codec.BLOCK_IDS * 2 + 3])
 def test_codec_round_trip_and_damage(n):
     ids = (np.random.default_rng(n).zipf(1.3, n) % 50_257).astype(np.uint32)
