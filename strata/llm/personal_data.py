@@ -24,7 +24,7 @@ from strata.llm.batches import packed
 
 KINDS = ["email", "ip", "card", "phone"]
 LABELS = ["none", *KINDS]
-SAMPLE = 20_000  # documents with digits or @ that the field is fitted on, at most
+SAMPLE = 20_000  # different texts with digits or @ that the field is fitted on, at most
 
 HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -36,6 +36,7 @@ DOUBTFUL = re.compile(r"(?<![0-9+.])(?:\+?[0-9]{1,3}[ .-])?(?:\([0-9]{3}\)[ .-]?
                       r"|\+[0-9]{1,3}[ .-](?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
                       r"|(?<![0-9.])[0-9]{4}(?:[ -]?[0-9]{4}){3}[0-9]{0,3}(?![0-9])"
                       r"|(?<![0-9])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])")
+JOINT = re.compile(r"[ ().-]{1,2}")  # may stand between the digits of one number
 
 Span = tuple[int, int, int]  # start, end, label
 
@@ -75,9 +76,24 @@ def clear_spans(text: str) -> list[Span]:
     return found
 
 
+def repeats(text: str, numbers: set[str]) -> Iterator[tuple[int, int]]:
+    """Where numbers with one of these likenesses stand, however their digits are grouped."""
+    groups = [m.span() for m in re.finditer(r"[0-9]+", text)] if numbers else []
+    for i, (start, end) in enumerate(groups):
+        digits = ""
+        for a, b in groups[i:i + 8]:
+            if b - a > 19 or len(digits) > 19 or (digits and not JOINT.fullmatch(text, end, a)):
+                break
+            digits, end = digits + text[a:b], b
+            if len(digits) >= 8 and digits[-10:] in numbers:
+                yield start, end
+                break
+
+
 def doubtful_spans(text: str, clear: list[Span]) -> list[tuple[int, int]]:
     """Mentions outside the clear spans that may be personal data too."""
     found = [m.span() for m in DOUBTFUL.finditer(text)]
+    found += repeats(text, {likeness(text[a:b]) for a, b, kind in clear if kind > 2})
     for name in {text[a:b].partition("@")[0] for a, b, kind in clear if kind == 1}:
         if len(name) >= 5 and not name.isalpha():
             found += [m.span() for m in re.finditer(rf"(?<![\w.@]){re.escape(name)}(?![\w@])", text)]
@@ -112,7 +128,7 @@ class Field:
 
     unary: np.ndarray
     chain: np.ndarray
-    skip: float = 4.0
+    skip: float = 8.0  # outweighs what two neighbours and the form of a mention say
 
     def labels(self, mentions: list[str], known: list[int]) -> np.ndarray:
         """The label of each mention; ``known`` has those that are clear, 0 for the doubtful ones."""
@@ -156,7 +172,10 @@ def propagate(local: np.ndarray, edges: list[tuple[int, int, bool]], chain: np.n
 
 def fit(docs: DataFrame) -> Field:
     """Learn the field from clear spans, and as counter-examples from other numbers, of a bounded sample."""
-    rows = docs.select("text").where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("h")).orderBy("h").limit(SAMPLE).select("text")
+    # hashes are drawn first, so that only texts of the sample are moved, each once however often it is repeated
+    known = docs.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("h"))
+    last = known.select("h").distinct().orderBy("h").limit(SAMPLE).agg(F.max("h")).first()[0]
+    rows = known.where(F.col("h") <= F.lit(last).cast("long")).dropDuplicates(["h"]).select("text")
     schema = pa.schema([("label", pa.int32()), ("before", pa.int32()), ("features", pa.list_(pa.float64()))])
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

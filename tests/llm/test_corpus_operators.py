@@ -240,6 +240,15 @@ def test_quality_statistics_and_votes(spark, docs):
     assert sum(found[i]["kept"] for i in range(100, 160)) == 60 and not any(found[i]["kept"] for i in range(200, 208))
 
 
+def test_numbers_are_found_again_in_other_forms(spark):
+    forms = ["2695553296", "269 5553296", "1-269-555-3296", "(269)555.3296"]  # made-up numbers
+    text = "call +1 (269) 555-3296 or " + ", or ".join(forms) + ", not 2695553297 or 12695553296000"
+    known = [(i, f"reach me at +1 (269) 555-{1000 + i} or {i} times") for i in range(10, 60)]
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, text), *known, *known], "doc_id long, text string")).where("doc_id = 1").first()
+    assert [text[s["start"]:s["end"]].lstrip("(") for s in found["spans"]] == ["+1 (269) 555-3296", *(f.lstrip("(") for f in forms)]
+    assert {s["kind"] for s in found["spans"]} == {"phone"} and len(found["base"]) == 1
+
+
 def test_personal_data_in_run_together_numbers(spark):
     # invented contact details
     text = "write to ann.lee@mail.example.com or +1 (269) 555-3296 4524132264652876 now; ip 10.2.3.4 and 10.2.3.400"
