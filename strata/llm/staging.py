@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.session import scratch_path
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables that ``staged`` wrote
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)  # folders that the ``settled`` at work will delete
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -35,6 +38,25 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     df.write.parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _folders[table] = path
+    if (written := _written.get()) is not None:
+        written.append(path)
+    return table
+
+
+def settled(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Write the table that ``build`` returns, and delete all that ``build`` staged on the way to it."""
+    outer, written = _written.get(), []
+    mark = _written.set(written)
+    try:
+        table = staged(build(), label)
+    finally:
+        _written.reset(mark)
+    path = written.pop()
+    for used in written:
+        files, hadoop_path = _hadoop(table.sparkSession, used)
+        files.delete(hadoop_path, True)
+    if outer is not None:
+        outer.append(path)
     return table
 
 
