@@ -9,12 +9,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.relational import dealt
 
-def duplicate_keys(tables: Sequence[tuple[DataFrame, dict[str, Sequence[str]]]]) -> DataFrame:
+
+def duplicate_keys(tables: Sequence[tuple[DataFrame, dict[str, Sequence[str]]]], n_keys: int = 0) -> DataFrame:
     """Key values that occur more than once; rows with a NULL key column are skipped.
 
     Takes tables with their keys (check name to columns).  Each table is read
     once, whatever its number of keys, and one grouping serves all checks.
+    ``n_keys`` says about how many keys there are in all, so that large
+    tables are dealt to enough tasks.
     """
     def labelled(df: DataFrame, checks: dict[str, Sequence[str]]) -> DataFrame:
         keys = [F.struct(F.lit(name).alias("check_name"), F.array(*[F.col(c).cast("string") for c in columns]).alias("key"))
@@ -22,7 +26,7 @@ def duplicate_keys(tables: Sequence[tuple[DataFrame, dict[str, Sequence[str]]]])
         return df.select(F.inline(F.array(*keys)))
 
     present = union_all([labelled(df, checks) for df, checks in tables]).where(~F.exists("key", lambda part: part.isNull()))
-    return (present.groupBy("check_name", "key").count().where(F.col("count") > 1)
+    return (dealt(present, n_keys, ["check_name", "key"]).groupBy("check_name", "key").count().where(F.col("count") > 1)
             .select("check_name", F.array_join("key", "|").alias("key_value"), F.col("count").alias("occurrences")))
 
 

@@ -173,6 +173,11 @@ def _stored_keys(s: gold.SilverTables, model: gold.GoldModel) -> list[tuple[Data
     ]
 
 
+def _key_count(s: gold.SilverTables, model: gold.GoldModel, keys_a_line: int) -> int:
+    """About how many keys these checks look at: those of the order lines, and a few of each customer and product."""
+    return keys_a_line * s.sales.count() + 5 * (model.dim_customers.rows + model.dim_products.rows)
+
+
 def _missing_value_checks(model: gold.GoldModel, names=tuple(REQUIRED_IDS)) -> DataFrame:
     tables = model.tables()
     return Q.union_all([Q.missing_values(tables[t], t, list(REQUIRED_IDS[t])) for t in names])
@@ -240,7 +245,7 @@ def _checked_model(spark: SparkSession, sf_dir: str) -> tuple[gold.SilverTables,
 
 def quality_duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     s, model = _checked_model(spark, sf_dir)
-    return Q.duplicate_keys([*_stored_keys(s, model), (model.fact_sales, {"fact_sales.grain": FACT_GRAIN})])
+    return Q.duplicate_keys([*_stored_keys(s, model), (model.fact_sales, {"fact_sales.grain": FACT_GRAIN})], _key_count(s, model, 2))
 
 
 def quality_missing_values(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -280,7 +285,7 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of findings of every check, from one shared model."""
     s, model = _checked_model(spark, sf_dir)
     dimensions = [
-        ("duplicate_keys", Q.duplicate_keys(_stored_keys(s, model)).agg(F.count(F.lit(1)))),
+        ("duplicate_keys", Q.duplicate_keys(_stored_keys(s, model), _key_count(s, model, 1)).agg(F.count(F.lit(1)))),
         ("missing_values", _missing_value_checks(model, ("dim_customers", "dim_products")).agg(F.sum("missing"))),
         ("unexpected_values", _unexpected_value_checks(model).agg(F.sum("row_count"))),
         ("invalid_dates", _customer_date_checks(model).agg(F.sum("row_count"))),

@@ -8,6 +8,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import quality as Q
 from strata.operators.relational import dense_key, greatest_per_key, latest_per_key, upsert
 from strata.plans import gold_queries, silver
 from strata.sources.tables import TableSet
@@ -96,3 +97,10 @@ def test_first_load_equals_incremental_from_empty(spark, sf_small):
     first = silver.locations_initial(bronze).select("cid").distinct().count()
     incremental = silver.incremental("erp_loc_a101", bronze, None).count()
     assert incremental == first
+
+
+def test_many_keys_are_dealt_to_more_tasks_than_the_session_has(spark):
+    keys = spark.range(6).select((F.col("id") % 5).alias("id"))
+    plan = lambda n: Q.duplicate_keys([(keys, {"ids": ["id"]})], n)._jdf.queryExecution().executedPlan().toString()
+    assert ", 50), REPARTITION_BY_NUM" in plan(50_000_000) and "REPARTITION" not in plan(6)
+    assert [tuple(r) for r in Q.duplicate_keys([(keys, {"ids": ["id"]})], 50_000_000).collect()] == [("ids", "0", 2)]
