@@ -93,6 +93,12 @@ def test_replay_equals_one_run_after_the_other(spark, odd_dir, table):
     assert sorted(map(tuple, silver.replay_counts(table, bronze).collect())) == counts
 
 
+def test_replayed_order_lines_are_shuffled_once(spark, sf_small):
+    bronze = TableSet(spark, sf_small)["crm_sales_details"]
+    plan = silver.replayed_state("crm_sales_details", bronze)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_state_before_the_first_load_is_empty(spark, sf_small):
     assert silver_state_as_of(spark, sf_small, as_of="2000-01-01 00:00:00").isEmpty()
 
