@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import loads, silver, warehouse_queries
 from strata.plans.warehouse import open_warehouse
@@ -73,3 +74,10 @@ def test_archived_files_add_up(spark, sf_small):
         if old and old >= "2026-01-01":
             assert row["backdated_rows"] == stored.get(table, 0)
             assert str(row["last_loaded_timestamp"]) >= old
+
+
+def test_rows_shuffled_before_are_stored_from_the_tasks_they_lie_in(wh):
+    rows = silver.replayed_state(TABLE, wh.seed_bronze(TABLE)).repartition(3)
+    stored = wh.silver_snapshot(list(wh.write_silver(TABLE, rows, "given", shuffled=True).values()), TABLE)
+    tasks = stored.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)-", 1)).distinct()
+    assert tasks.count() == 3 and sorted(map(str, stored.collect())) == sorted(map(str, rows.collect()))
