@@ -81,3 +81,15 @@ def test_rows_shuffled_before_are_stored_from_the_tasks_they_lie_in(wh):
     stored = wh.silver_snapshot(list(wh.write_silver(TABLE, rows, "given", shuffled=True).values()), TABLE)
     tasks = stored.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)-", 1)).distinct()
     assert tasks.count() == 3 and sorted(map(str, stored.collect())) == sorted(map(str, rows.collect()))
+
+
+def test_merged_rows_are_stored_from_the_tasks_they_lie_in(wh):
+    loads.load_silver_initial(wh, TABLE)
+    known = loads.current_silver(wh, TABLE, silver.LoadOptions()).where("cid is not null").first()["cid"]
+    part = wh.touched_parts(TABLE, wh.spark.createDataFrame([(known,)], "cid string"))
+    new = next(f"ZZ{i}" for i in range(1000) if wh.touched_parts(TABLE, wh.spark.createDataFrame([(f"ZZ{i}",)], "cid string")) == part)
+    send(wh, "LOC_A101_both.csv", "2028-01-01 00:00:00", f"{known},DE", f"{new},US")
+    loads.load_silver(wh, tables=(TABLE,))
+    stored = wh.silver_snapshot([wh.watermark_of(TABLE)[1][part[0]]], TABLE)
+    # stored and inserted rows come from different tasks; a shuffle would have brought them together
+    assert stored.select(F.input_file_name()).distinct().count() > 1 and countries(wh) == {new: "United States"}
