@@ -109,6 +109,11 @@ def test_reset_reports_every_table(spark, sf_small):
     assert all(r["rows_after"] == r["rows_before"] - r["removed_rows"] + r["added_rows"] for r in rows)
 
 
+def test_reset_groups_rows_only_where_equal_ones_meet(spark, sf_small):
+    plan = reset_silver(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 6
+
+
 def test_touched_lines_are_those_of_the_new_loads(spark, sf_small):
     t = TableSet(spark, sf_small)
     cursor = t["etl_watermark"].where("table_name = 'silver.crm_sales_details'").first()["last_loaded_timestamp"]
