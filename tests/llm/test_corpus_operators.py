@@ -226,6 +226,15 @@ def test_copies_near_a_reordered_line_are_compared(spark):
     assert found == similar_groups(lines) and sorted(map(len, found)) == [1] * 12 + [2] * 12
 
 
+def test_one_long_word_in_common_does_not_make_lines_alike(spark):
+    # made-up lines that share their longest word and nothing else
+    lines = [" ".join([*(f"w{i:02}{j}" for j in range(10)), "incomprehensibilities"]) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    signed = fuzzy_lines.fingerprints(fuzzy_lines.lines_of(docs), 5).select("key", "n_chars", *fuzzy_lines.ALIKE)
+    others = signed.select(*(F.col(c).alias(f"other_{c}") for c in signed.columns))
+    assert signed.join(others, F.col("key") < F.col("other_key")).where(fuzzy_lines.alike(0.8)).count() < 80  # of 780 pairs
+
+
 def test_hash_of_a_very_long_line_counts_every_word(spark):
     docs = spark.createDataFrame([(1, "word\n" + "word " * 70_000)], "doc_id long, text string")
     found = {r["n_chars"]: [r[f"b{b}"] for b in range(fuzzy_lines.BANDS)] for r in fuzzy_lines.fingerprints(fuzzy_lines.lines_of(docs), 1).collect()}
