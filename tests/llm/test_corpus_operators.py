@@ -123,6 +123,14 @@ def test_token_files_keep_order(spark, docs):
     assert [r["start"] for r in rows] == [0, *np.cumsum([len(x) for _, x in want])[:-1]]
 
 
+def test_tasks_of_a_worker_share_one_tokenizer():
+    path = corpus_queries.tokenizer_file("byte_bpe_50k.json")
+    tokenizer = token_files.worker_tokenizer(path)
+    texts = ["two lamps, two lamps", "", "naïve 12"]
+    assert token_files.worker_tokenizer(path) is tokenizer
+    assert [x.tolist() for x in tokenizer.encode(texts)] == [tokenizer.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_fuzzy_lines(spark):
     line = "the quick brown fox jumps over the lazy dog near the river bank today and then goes home to sleep well"
     rows = [(1, f"{line}\nother"), (2, line.upper() + "!\nnew one\n---"), (3, None), (4, ""), (None, "other"), (6, "12\n13\nother\nOther.")]
