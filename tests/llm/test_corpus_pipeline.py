@@ -3,12 +3,15 @@
 import glob
 import os
 import random
+import time
 
 import pytest
+from pyspark.sql import functions as F
 from tiktoken.load import load_tiktoken_bpe
 
 import corpus_pipeline
 from strata.llm.corpus_queries import tokenizer_file
+from strata.llm.staging import SHUFFLE_CLEANUP, staged
 from strata.session import checkpoint_dir
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -69,3 +72,16 @@ def test_whole_pipeline_leaves_clean_documents_and_their_ids(spark, folder):
     assert all(b"".join(text[i] for i in found[d]["ids"]).decode() == CLEAN[d] for d in CLEAN)
     made = {os.path.basename(p).rsplit("-", 1)[0] for p in set(glob.glob(os.path.join(checkpoint_dir(spark).removeprefix("file:"), "*"))) - before}
     assert made == {"tokens"}
+
+
+def test_staging_deletes_what_it_shuffled(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {name for name in str(disk.getAllFiles().mkString(" ")).split() if "shuffle_" in name}
+    before, setting = files(), spark.conf.get(SHUFFLE_CLEANUP, None)
+    table = staged(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count(), "counts")
+    for _ in range(50):  # they are deleted in the background
+        if not files() - before:
+            break
+        time.sleep(0.2)
+    assert not files() - before
+    assert table.count() == 10 and spark.conf.get(SHUFFLE_CLEANUP, None) == setting
