@@ -93,3 +93,13 @@ def test_merged_rows_are_stored_from_the_tasks_they_lie_in(wh):
     stored = wh.silver_snapshot([wh.watermark_of(TABLE)[1][part[0]]], TABLE)
     # stored and inserted rows come from different tasks; a shuffle would have brought them together
     assert stored.select(F.input_file_name()).distinct().count() > 1 and countries(wh) == {new: "United States"}
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, wh):
+    send(wh, "LOC_A101_one.csv", "2028-01-01 00:00:00", "ZZ-1,DE")
+    loads.load_silver_initial(wh, TABLE)
+    gold = wh.write_gold({"fact_sales": spark.range(3)}, "made-up")
+    stored = [wh.bronze_batches(TABLE, wh.batch_paths(TABLE)), loads.current_silver(wh, TABLE, silver.LoadOptions()),
+              spark.read.parquet(f"{gold}/fact_sales")]
+    for table in stored:
+        assert table.inputFiles() and all(path.endswith(".zstd.parquet") for path in table.inputFiles())
